@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _MICROS_PER_MINUTE = 60 * 1_000_000
 _MICROS_PER_HOUR = 3600 * 1_000_000
 _MICROS_PER_DAY = 86400 * 1_000_000
@@ -35,7 +34,7 @@ def epoch_to_utc_text(seconds: Column) -> Column:
     Only call on values in range (see ``epoch_in_range``); others give null.
     """
     whole = F.when(epoch_in_range(seconds), F.floor(seconds))
-    wall = F.timestamp_add("SECOND", whole, _EPOCH_NTZ)
+    wall = F.timestamp_add("SECOND", whole, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.concat(wall.cast("string"), F.lit("+0000"))
 
 

@@ -185,7 +185,7 @@ def encode_sessions(enriched: DataFrame, extras: str | None = "_extras") -> Data
     Decoding the text again gives the same values. Extras are spliced in as JSON text,
     so nested values pass through without a schema.
     """
-    core = F.to_json(F.struct(*[F.col(c) for c in SESSION_COLUMNS]), {"ignoreNullFields": "false"})
+    core = _bare_non_finite(F.to_json(F.struct(*[F.col(c) for c in SESSION_COLUMNS]), {"ignoreNullFields": "false"}))
     if extras is None or extras not in enriched.columns:
         return enriched.withColumn("value", core)
     extra_json = F.to_json(F.col(extras))
@@ -201,6 +201,18 @@ def encode_sessions(enriched: DataFrame, extras: str | None = "_extras") -> Data
     )
 
 
+def _bare_non_finite(core: Column) -> Column:
+    """``to_json`` quotes NaN and infinite coordinates ("NaN"); write them as bare
+    tokens, as JSON writers that allow them do, so that they decode as numbers again.
+    Only rows with such a coordinate pay for the rewrite."""
+    odd = F.lit(False)
+    for c in ("latitude", "longitude"):
+        x = F.col(c)
+        odd = odd | F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(False))
+    fixed = F.regexp_replace(core, r'"(latitude|longitude)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    return F.when(odd, fixed).otherwise(core)
+
+
 # ---------------------------------------------------------------- archive rows
 
 # Archive table columns and types.
