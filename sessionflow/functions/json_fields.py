@@ -76,6 +76,18 @@ def json_double(v: Column) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
+def json_double_exact(v: Column, value: Column, name: str) -> Column:
+    """``json_double`` that also keeps the sign of a negative zero.
+
+    Variant parsing stores ``-0.0`` as the decimal 0 and loses its sign. Only for a value
+    equal to zero is the field read again through a typed DOUBLE parse, which keeps it;
+    every other row pays nothing extra.
+    """
+    d = json_double(v)
+    typed = F.from_json(value, f"`{name}` DOUBLE", JSON_OPTIONS)[name]
+    return F.when(d == 0, F.coalesce(typed, d)).otherwise(d)
+
+
 def json_text(v: Column) -> Column:
     """Text as is and a number as its decimal text; null for any other type."""
     return F.when(is_json_text(v) | is_json_number(v), F.try_variant_get(v, "$", "string"))

@@ -16,6 +16,7 @@ from sessionflow.functions.json_fields import (
     is_json_number,
     is_object,
     json_double,
+    json_double_exact,
     json_kind,
     json_text,
     parse_object,
@@ -54,7 +55,7 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(messages)
     ok = is_object(F.col(_PARSED))
     cols = [F.when(ok, json_text(_field(c))).alias(c) for c in ("session_id", "user_id", "device_type")]
-    cols += [F.when(ok, json_double(_field(c))).alias(c) for c in ("latitude", "longitude", "timestamp")]
+    cols += [F.when(ok, _number(c)).alias(c) for c in ("latitude", "longitude", "timestamp")]
     return parsed.select(
         *[c for c in messages.columns],
         *cols,
@@ -65,6 +66,10 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
     )
 
 
+def _number(name: str) -> Column:
+    return json_double_exact(_field(name), F.col("value"), name)
+
+
 def _lat_ok(ok: Column) -> Column:
     return ok & is_json_number(_field("latitude"))
 
@@ -235,7 +240,7 @@ def archive_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = parsed.where(ok).select(
         *[c for c in messages.columns if c != "value"],
         *[json_text(_field(c)).alias(c) for c in ("session_id", "user_id", "device_type")],
-        *[json_double(_field(c)).alias(c) for c in ("latitude", "longitude")],
+        *[_number(c).alias(c) for c in ("latitude", "longitude")],
         json_text(_field("timestamp")).alias("timestamp"),
         *[json_text(_field(c)).alias(c) for c in ENRICHED_FIELDS],
     )
@@ -256,7 +261,7 @@ def enriched_fields(messages: DataFrame) -> DataFrame:
         ok.alias("_object"),
         (ok & is_json_number(_field("latitude")) & is_json_number(_field("longitude"))).alias("_coords_ok"),
         json_text(_field("session_id")).alias("session_id"),
-        json_double(_field("latitude")).alias("latitude"),
-        json_double(_field("longitude")).alias("longitude"),
+        _number("latitude").alias("latitude"),
+        _number("longitude").alias("longitude"),
         *[json_text_only(_field(c)).alias("stored_" + c) for c in ENRICHED_FIELDS],
     )
