@@ -36,8 +36,15 @@ _PARSED = "_parsed"
 
 
 def parse_messages(messages: DataFrame, fields=CORE_FIELDS) -> DataFrame:
-    """Add ``_parsed``: the value parsed into a struct of VARIANT fields."""
-    return messages.withColumn(_PARSED, parse_object(F.col("value"), fields))
+    """Add ``_parsed``: the value parsed into a struct of VARIANT fields.
+
+    The parse sits under a one-row generator (``inline`` of a one-element array). A
+    filter on parsed fields cannot be pushed below a generator, so the optimizer cannot
+    copy the parse into the filter and run it twice per message; each value is parsed
+    once.
+    """
+    row = F.struct(*[F.col(c) for c in messages.columns], parse_object(F.col("value"), fields).alias(_PARSED))
+    return messages.select(F.inline(F.array(row)))
 
 
 def _field(name: str) -> Column:

@@ -10,13 +10,13 @@ from sessionflow.functions.json_fields import JSON_OPTIONS, json_kind
 from sessionflow.operators.enrich import lookup_country, status_of
 from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_table
+from sessionflow.sources.tables import read_table, spread
 
 _COLUMNS = ["msg_offset", "msg_partition", "msg_time", "value"]
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "enriched_messages").select(*_COLUMNS)
+    return spread(read_table(spark, data_dir, "enriched_messages").select(*_COLUMNS))
 
 
 def archive_rows_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:

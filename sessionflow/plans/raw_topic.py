@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.coordinates import join_key, quantize
-from sessionflow.functions.json_fields import is_object, json_text, json_text_only, parse_object
+from sessionflow.functions.json_fields import is_object, json_text, json_text_only
 from sessionflow.functions.times import epoch_to_instant, utc_date
 from sessionflow.operators import analytics as A
 from sessionflow.operators.enrich import enrich_sessions, geo_keys, lookup_country, prepare_geo, sized_broadcast
@@ -21,18 +21,19 @@ from sessionflow.operators.messages import (
     encode_sessions,
     extra_fields,
     field_inventory,
+    parse_messages,
     preserve_extra_fields,
     valid_sessions,
     validate_sessions,
 )
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_table
+from sessionflow.sources.tables import read_table, spread
 
 _COLUMNS = ["msg_offset", "msg_partition", "msg_time", "value"]
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "session_messages").select(*_COLUMNS)
+    return spread(read_table(spark, data_dir, "session_messages").select(*_COLUMNS))
 
 
 def decode_session_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +158,8 @@ def extra_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ids(spark: SparkSession, data_dir: str, fields=("session_id", "user_id")) -> DataFrame:
-    m = messages(spark, data_dir)
-    return m.withColumn("_p", parse_object(F.col("value"), fields)).where(is_object(F.col("_p")))
+    parsed = parse_messages(messages(spark, data_dir), fields).withColumnRenamed("_parsed", "_p")
+    return parsed.where(is_object(F.col("_p")))
 
 
 def duplicate_session_report(spark: SparkSession, data_dir: str) -> DataFrame:

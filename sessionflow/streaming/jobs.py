@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sessionflow.functions.json_fields import is_object, json_text_only, parse_object
+from sessionflow.functions.json_fields import is_object, json_text_only
 from sessionflow.functions.times import offset_text_to_instant, utc_date, utc_minute_start, utc_text_to_instant
 from sessionflow.operators.enrich import HOME_MARKET, enrich_sessions, lookup_country, status_of
 from sessionflow.operators.messages import (
@@ -27,6 +27,7 @@ from sessionflow.operators.messages import (
     archive_rows,
     encode_sessions,
     extra_fields,
+    parse_messages,
     valid_sessions,
     validate_sessions,
 )
@@ -241,8 +242,7 @@ def start_aggregate(agg: DataFrame, path: str, checkpoint: str, available_now: b
 def minute_status_counts(processed: DataFrame) -> DataFrame:
     """Per UTC minute of the processed messages' event time and status text: sessions.
     Messages that are not objects or whose timestamp is not UTC text are left out."""
-    p = parse_object(F.col("value"), ("timestamp", "status"))
-    parsed = processed.select(p.alias("_p"))
+    parsed = parse_messages(processed.select("value"), ("timestamp", "status")).select(F.col("_parsed").alias("_p"))
     ts = utc_text_to_instant(json_text_only(F.col("_p")["timestamp"]))
     rows = parsed.where(is_object(F.col("_p"))).select(
         ts.alias("event_time"), json_text_only(F.col("_p")["status"]).alias("status")
