@@ -71,6 +71,23 @@ def is_json_text(v: Column) -> Column:
     return F.coalesce(json_type(v) == "STRING", F.lit(False))
 
 
+# Codes of ``json_kind_code``.
+ABSENT, TEXT, NUMBER, OTHER = 0, 1, 2, 3
+
+
+def json_kind_code(v: Column) -> Column:
+    """One small integer per value: ABSENT (missing or JSON null), TEXT, NUMBER or OTHER
+    (object, array, boolean). Computing it once per field lets every later test reuse
+    it instead of asking for the variant's type again."""
+    t = json_type(v)
+    return (
+        F.when(t.isNull() | (t == "VOID"), F.lit(ABSENT))
+        .when(t == "STRING", F.lit(TEXT))
+        .when(t.isin(*_INTEGRAL_TYPES) | t.startswith("DECIMAL"), F.lit(NUMBER))
+        .otherwise(F.lit(OTHER))
+    )
+
+
 def json_double(v: Column) -> Column:
     """The JSON number as a DOUBLE; null for every other type, absent or null."""
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))

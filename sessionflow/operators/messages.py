@@ -18,8 +18,11 @@ from sessionflow.functions.json_fields import (
     json_double,
     json_double_exact,
     json_kind,
+    json_kind_code,
     json_text,
     parse_object,
+    NUMBER,
+    TEXT,
 )
 from sessionflow.functions.times import epoch_in_range
 
@@ -58,35 +61,42 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
     column is null. Otherwise ids and device are the JSON text (a number as its decimal
     text), coordinates and timestamp the JSON number as a DOUBLE (NaN kept); any other
     JSON type gives null. The topic columns are kept.
+
+    Each field's JSON type is computed once (``_k_<field>``) and reused by every test.
     """
     parsed = parse_messages(messages)
-    ok = is_object(F.col(_PARSED))
-    cols = [F.when(ok, json_text(_field(c))).alias(c) for c in ("session_id", "user_id", "device_type")]
-    cols += [F.when(ok, _number(c)).alias(c) for c in ("latitude", "longitude", "timestamp")]
-    return parsed.select(
-        *[c for c in messages.columns],
-        *cols,
-        (~ok).alias("corrupt"),
-        _lat_ok(ok).alias("_lat_ok"),
-        _lon_ok(ok).alias("_lon_ok"),
-        _ts_ok(ok).alias("_ts_ok"),
+    kinds = parsed.select(
+        "*",
+        is_object(F.col(_PARSED)).alias("_ok"),
+        *[json_kind_code(_field(c)).alias(f"_k_{c}") for c in CORE_FIELDS],
     )
+    ok = F.col("_ok")
 
+    def kind(c):
+        return F.col(f"_k_{c}")
 
-def _number(name: str) -> Column:
-    return json_double_exact(_field(name), F.col("value"), name)
-
-
-def _lat_ok(ok: Column) -> Column:
-    return ok & is_json_number(_field("latitude"))
+    def text(c):
+        return F.when(ok & kind(c).isin(TEXT, NUMBER), F.try_variant_get(_field(c), "$", "string"))
 
+    def number(c):
+        d = F.when(ok & (kind(c) == NUMBER), F.try_variant_get(_field(c), "$", "double"))
+        typed = F.from_json(F.col("value"), f"`{c}` DOUBLE", JSON_OPTIONS)[c]
+        return F.when(d == 0, F.coalesce(typed, d)).otherwise(d)
 
-def _lon_ok(ok: Column) -> Column:
-    return ok & is_json_number(_field("longitude"))
+    ts = F.when(ok & (kind("timestamp") == NUMBER), F.try_variant_get(_field("timestamp"), "$", "double"))
+    return kinds.select(
+        *[c for c in messages.columns],
+        *[text(c).alias(c) for c in ("session_id", "user_id", "device_type")],
+        *[number(c).alias(c) for c in ("latitude", "longitude", "timestamp")],
+        (~ok).alias("corrupt"),
+        (ok & (kind("latitude") == NUMBER)).alias("_lat_ok"),
+        (ok & (kind("longitude") == NUMBER)).alias("_lon_ok"),
+        (ok & (kind("timestamp") == NUMBER) & epoch_in_range(ts)).alias("_ts_ok"),
+    )
 
 
-def _ts_ok(ok: Column) -> Column:
-    return ok & is_json_number(_field("timestamp")) & epoch_in_range(json_double(_field("timestamp")))
+def _number(name: str) -> Column:
+    return json_double_exact(_field(name), F.col("value"), name)
 
 
 def rejection_reason(decoded: DataFrame) -> Column:

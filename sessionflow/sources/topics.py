@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 # Columns of a topic row.
-TOPIC_SCHEMA = StructType.fromDDL(
-    "msg_offset BIGINT, msg_partition INT, msg_time TIMESTAMP, value STRING"
-)
+TOPIC_SCHEMA = StructType([
+    StructField("msg_offset", LongType()),
+    StructField("msg_partition", IntegerType()),
+    StructField("msg_time", TimestampType()),
+    StructField("value", StringType()),
+])
 
 
 def _exact_glob(path: str) -> str:
