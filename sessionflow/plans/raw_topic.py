@@ -59,6 +59,38 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the enrichment: every raw message it cannot enrich, with its
+    offset, partition, time, text and first rejection reason."""
+    bad = validate_sessions(messages(spark, data_dir)).where(F.col("reason").isNotNull())
+    return bad.select("msg_offset", "msg_partition", "msg_time", "value", "reason")
+
+
+# Characters stripped when comparing device spellings: ASCII white space and no-break space.
+_DEVICE_SPACE = "^[\\s\\u00a0]+|[\\s\\u00a0]+$"
+
+
+def device_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device spellings on the raw topic grouped by their normalised form (outer white
+    space and no-break spaces trimmed, case folded): each spelling with its messages and
+    the share of its normalised device, to see which producers send dirty values."""
+    d = decode_sessions(messages(spark, data_dir)).where(~F.col("corrupt") & F.col("device_type").isNotNull())
+    norm = F.lower(F.regexp_replace(F.col("device_type"), _DEVICE_SPACE, ""))
+    counts = d.groupBy(norm.alias("device"), F.col("device_type").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    return _spelling_share(counts)
+
+
+def _spelling_share(counts: DataFrame) -> DataFrame:
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("device")
+    return counts.select(
+        "device", "spelling", "messages",
+        (F.col("messages") / F.sum("messages").over(w)).alias("share"),
+    )
+
+
 def quantize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-decimal lookup keys of every message with numeric coordinates."""
     d = decode_sessions(messages(spark, data_dir)).where(F.col("_lat_ok") & F.col("_lon_ok"))
