@@ -1,0 +1,127 @@
+"""Session event generator: a distributed dataset builder and a paced stream.
+
+Each event draws from an MD5 hash of (seed, row id, field name) instead of ``rand``, so a
+row's values depend only on the seed and its id, not on how rows fall into partitions:
+generating with 1 or 1,000 partitions gives the same rows. The home market's place gets
+``home_share`` of the events, every other place of the lookup an even share of the rest,
+devices are uniform, ids are fresh random-looking UUIDs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sessionflow.operators.enrich import HOME_MARKET, geo_keys, sized_broadcast
+from sessionflow.operators.messages import CORE_FIELDS
+
+# Device types the producer fleet sends.
+DEVICES = ("Android", "iOS", "Windows", "MacOS", "Linux")
+
+# Events per second of the original producer.
+DEFAULT_RATE = 333
+
+
+def _draw(seed: int, row_id: Column, field: str) -> Column:
+    """A uniform 32-bit integer from MD5(seed:row_id:field)."""
+    key = F.concat(F.lit(f"{seed}:"), row_id.cast("string"), F.lit(f":{field}"))
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
+
+
+def _uuid(seed: int, row_id: Column, field: str) -> Column:
+    """A version-4-shaped UUID text from MD5(seed:row_id:field)."""
+    h = F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string"), F.lit(f":{field}")))
+    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    return F.concat_ws(
+        "-",
+        F.substring(h, 1, 8),
+        F.substring(h, 9, 4),
+        F.concat(F.lit("4"), F.substring(h, 14, 3)),
+        F.concat(variant, F.substring(h, 18, 3)),
+        F.substring(h, 21, 12),
+    )
+
+
+def _places(geo: DataFrame, accept: Sequence[str]) -> DataFrame:
+    """Unique lookup places with ``home`` flag and a dense index within home / others."""
+    keys = geo_keys(geo)
+    home = F.lit(False)
+    for name in accept:
+        home = home | F.coalesce(F.col("g_country").contains(name), F.lit(False))
+    flagged = keys.withColumn("home", home)
+    w = Window.partitionBy("home").orderBy("place_id")
+    return flagged.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint"))
+
+
+def session_events(ids: DataFrame, id_col: str, epoch_seconds: Column, geo: DataFrame, seed: int = 42,
+                   home_share: float = 0.5, accept: Sequence[str] = HOME_MARKET,
+                   max_places: int = 100_000) -> DataFrame:
+    """Add the six session fields to a DataFrame of row ids (batch or stream)."""
+    places = _places(geo, accept)
+    counts = places.groupBy().agg(
+        F.count_if(F.col("home")).alias("n_home"), F.count_if(~F.col("home")).alias("n_other")
+    ).first()
+    n_home, n_other = int(counts["n_home"]), int(counts["n_other"])
+    if n_home == 0 or n_other == 0:
+        raise ValueError("the lookup needs a home-market place and at least one other place")
+    rid = F.col(id_col)
+    unit = _draw(seed, rid, "home") / F.lit(float(2 ** 32))
+    is_home = unit < F.lit(float(home_share))
+    idx = F.when(is_home, F.pmod(_draw(seed, rid, "home_place"), F.lit(n_home))).otherwise(
+        F.pmod(_draw(seed, rid, "place"), F.lit(n_other)))
+    devices = F.array(*[F.lit(d) for d in DEVICES])
+    events = ids.select(
+        rid.alias("_rid"),
+        _uuid(seed, rid, "session").alias("session_id"),
+        _uuid(seed, rid, "user").alias("user_id"),
+        F.element_at(devices, (F.pmod(_draw(seed, rid, "device"), F.lit(len(DEVICES))) + 1).cast("int"))
+        .alias("device_type"),
+        is_home.alias("_home"),
+        idx.alias("_idx"),
+        epoch_seconds.cast("bigint").alias("timestamp"),
+    )
+    table = sized_broadcast(places.select("home", "idx", "_g_lat", "_g_lon"), max_places)
+    joined = events.join(table, (F.col("_home") == F.col("home")) & (F.col("_idx") == F.col("idx")), "left")
+    return joined.select(
+        "_rid", "session_id", "user_id", "device_type",
+        F.col("_g_lat").alias("latitude"), F.col("_g_lon").alias("longitude"), "timestamp",
+    )
+
+
+def generate_sessions(spark: SparkSession, n: int, geo: DataFrame, seed: int = 42, home_share: float = 0.5,
+                      start_epoch: int = 1773532800, rate: int = DEFAULT_RATE,
+                      partitions: int | None = None) -> DataFrame:
+    """``n`` generated raw session events, ``rate`` per second from ``start_epoch``.
+
+    Columns: ``msg_offset`` (the row id) and the six session fields.
+    """
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(n)
+    ts = F.lit(start_epoch) + F.floor(F.col("id") / F.lit(rate))
+    ev = session_events(ids, "id", ts, geo, seed, home_share)
+    return ev.withColumnRenamed("_rid", "msg_offset").select("msg_offset", *CORE_FIELDS)
+
+
+def generate_session_stream(spark: SparkSession, geo: DataFrame, rate: int = DEFAULT_RATE, seed: int = 42,
+                            home_share: float = 0.5) -> DataFrame:
+    """An unbounded stream of generated events as raw-topic rows, ``rate`` per second,
+    each stamped with the second the rate source emitted it."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", rate).load()
+    ev = session_events(ticks, "value", F.unix_seconds(F.col("timestamp")), geo, seed, home_share)
+    return to_raw_messages(ev.withColumnRenamed("_rid", "msg_offset"))
+
+
+def to_raw_messages(events: DataFrame) -> DataFrame:
+    """Generated events as raw-topic rows: ``msg_offset``, ``msg_partition`` 0,
+    ``msg_time`` (the event second) and the JSON ``value`` of the six fields."""
+    value = F.to_json(F.struct(*[F.col(c) for c in CORE_FIELDS]), {"ignoreNullFields": "false"})
+    return events.select(
+        F.col("msg_offset").cast("bigint").alias("msg_offset"),
+        F.lit(0).alias("msg_partition"),
+        F.timestamp_seconds(F.col("timestamp")).alias("msg_time"),
+        value.alias("value"),
+    )
+
+
+__all__ = ["DEVICES", "generate_session_stream", "generate_sessions", "session_events", "to_raw_messages"]

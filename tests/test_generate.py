@@ -1,0 +1,60 @@
+"""The session generator: distribution, determinism across partitionings, stream form."""
+
+import collections
+
+from sessionflow.operators.enrich import enrich_sessions
+from sessionflow.operators.messages import valid_sessions
+from sessionflow.sources.generate import DEVICES, generate_session_stream, generate_sessions, to_raw_messages
+from sessionflow.sources.geo import default_geo
+
+
+def test_distribution_and_ids(spark):
+    geo = default_geo(spark)
+    n = 40_000
+    rows = generate_sessions(spark, n, geo, seed=7).collect()
+    assert len(rows) == n
+    assert len({r.session_id for r in rows}) == n and len({r.user_id for r in rows}) == n
+    assert all(len(r.session_id) == 36 and r.session_id[14] == "4" for r in rows)
+    places = collections.Counter((r.latitude, r.longitude) for r in rows)
+    assert abs(places[(39.0, 22.0)] / n - 0.5) < 0.01
+    others = [c for k, c in places.items() if k != (39.0, 22.0)]
+    assert len(others) == 20 and all(abs(c / n - 0.025) < 0.005 for c in others)
+    devices = collections.Counter(r.device_type for r in rows)
+    assert set(devices) == set(DEVICES) and all(abs(c / n - 0.2) < 0.01 for c in devices.values())
+
+
+def test_same_rows_for_any_partitioning(spark):
+    geo = default_geo(spark)
+    a = generate_sessions(spark, 5_000, geo, seed=3, partitions=1).collect()
+    b = generate_sessions(spark, 5_000, geo, seed=3, partitions=13).collect()
+    assert sorted(a) == sorted(b)
+
+
+def test_generated_messages_enrich_cleanly(spark):
+    geo = default_geo(spark)
+    raw = to_raw_messages(generate_sessions(spark, 2_000, geo))
+    v = valid_sessions(raw)
+    assert v.count() == 2_000
+    out = enrich_sessions(v, geo).collect()
+    assert {r.country for r in out} - {"Unknown"} and "Unknown" not in {r.country for r in out}
+    accepted = sum(r.status == "accepted" for r in out)
+    assert 900 < accepted < 1100
+
+
+def test_stream_form(spark, scratch):
+    geo = default_geo(spark)
+    stream = generate_session_stream(spark, geo, rate=50)
+    q = stream.writeStream.format("memory").queryName("generated").start()
+    try:
+        q.processAllAvailable()
+        import time
+
+        deadline = time.time() + 60
+        while spark.table("generated").count() < 20 and time.time() < deadline:
+            time.sleep(0.5)
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    got = spark.table("generated")
+    assert got.count() >= 20
+    assert valid_sessions(got).count() == got.count()
