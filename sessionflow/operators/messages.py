@@ -46,8 +46,14 @@ def parse_messages(messages: DataFrame, fields=CORE_FIELDS) -> DataFrame:
     copy the parse into the filter and run it twice per message; each value is parsed
     once.
     """
-    row = F.struct(*[F.col(c) for c in messages.columns], parse_object(F.col("value"), fields).alias(_PARSED))
-    return messages.select(F.inline(F.array(row)))
+    return _fenced(messages, [*[F.col(c) for c in messages.columns],
+                              parse_object(F.col("value"), fields).alias(_PARSED)])
+
+
+def _fenced(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """``df.select(*cols)`` under a one-row generator, which filters above cannot be
+    pushed through: expensive columns are computed once, then filtered."""
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def _field(name: str) -> Column:
@@ -84,15 +90,15 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
         return F.when(d == 0, F.coalesce(typed, d)).otherwise(d)
 
     ts = F.when(ok & (kind("timestamp") == NUMBER), F.try_variant_get(_field("timestamp"), "$", "double"))
-    return kinds.select(
-        *[c for c in messages.columns],
+    return _fenced(kinds, [
+        *[F.col(c) for c in messages.columns],
         *[text(c).alias(c) for c in ("session_id", "user_id", "device_type")],
         *[number(c).alias(c) for c in ("latitude", "longitude", "timestamp")],
         (~ok).alias("corrupt"),
         (ok & (kind("latitude") == NUMBER)).alias("_lat_ok"),
         (ok & (kind("longitude") == NUMBER)).alias("_lon_ok"),
         (ok & (kind("timestamp") == NUMBER) & epoch_in_range(ts)).alias("_ts_ok"),
-    )
+    ])
 
 
 def _number(name: str) -> Column:

@@ -35,17 +35,17 @@ def new_sessions(archive: DataFrame, rows: DataFrame) -> DataFrame:
     """Archive rows from ``rows`` (with ``msg_offset``) for sessions the archive lacks:
     per session id the row with the smallest offset; rows without a session id all.
 
-    Both sides are reduced to one row per session id before the anti join (partial
-    aggregation first), so a hot id never reaches the join as many rows.
+    One aggregation does both: rows without an id get a unique second grouping key, so
+    each is a group of its own. Partial aggregation keeps one row per id per task before
+    the shuffle, so a hot id never reaches the anti join as many rows, and the topic is
+    parsed once.
     """
-    keyed = rows.where(F.col("session_id").isNotNull())
-    first = keyed.groupBy("session_id").agg(
+    solo = F.when(F.col("session_id").isNull(), F.monotonically_increasing_id())
+    first = rows.groupBy(F.col("session_id"), solo.alias("_solo")).agg(
         F.min_by(F.struct(*[F.col(c) for c in ARCHIVE_COLUMNS]), F.col("msg_offset")).alias("_r")
     )
     held = archive.select("session_id").where(F.col("session_id").isNotNull()).distinct()
-    fresh = first.join(held, "session_id", "left_anti").select("_r.*")
-    no_id = rows.where(F.col("session_id").isNull()).select(*ARCHIVE_COLUMNS)
-    return fresh.unionByName(no_id)
+    return first.join(held, "session_id", "left_anti").select("_r.*")
 
 
 def archive_merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def merge_into_archive(spark: SparkSession, archive_path: str, messages: DataFra
     """
     archive = spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
     rows, _ = archive_rows(messages)
-    with_id = new_sessions(archive, rows.where(F.col("session_id").isNotNull()))
+    with_id = new_sessions(archive, rows).where(F.col("session_id").isNotNull())
     no_id = rows.where(F.col("session_id").isNull()).select(*ARCHIVE_COLUMNS).exceptAll(
         archive.where(F.col("session_id").isNull())
     )

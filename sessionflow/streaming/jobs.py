@@ -31,7 +31,7 @@ from sessionflow.operators.messages import (
     valid_sessions,
     validate_sessions,
 )
-from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table
+from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, spread
 from sessionflow.sources.topics import TOPIC_SCHEMA, read_topic, tap, write_topic
 
 # Schema of the processed topic's JSON messages, as the enrichment writes them.
@@ -99,7 +99,7 @@ class EnrichBatch:
         self.accept = tuple(accept)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staged = validate_sessions(extra_fields(batch.select(*TOPIC_SCHEMA.fieldNames()))).persist()
+        staged = validate_sessions(extra_fields(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))).persist()
         try:
             bad = staged.where(~F.col("valid")).select(*TOPIC_SCHEMA.fieldNames(), "reason")
             if self.on_error == "fail":
@@ -158,7 +158,7 @@ class ArchiveBatch:
         self.quarantine = ReplaySafeAppend(quarantine_path, writer_id, QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows, bad = archive_rows(batch.select(*TOPIC_SCHEMA.fieldNames()))
+        rows, bad = archive_rows(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))
         self.archive(rows.select("msg_offset", *ARCHIVE_COLUMNS), batch_id)
         self.quarantine(bad, batch_id)
 
