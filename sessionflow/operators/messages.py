@@ -60,6 +60,26 @@ def _field(name: str) -> Column:
     return F.col(_PARSED)[name]
 
 
+def typed_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their parse (``_parsed``), ``_ok`` (one JSON object), each core
+    field's JSON type code (``_k_<field>``) and the timestamp as a number (``_ts``).
+
+    These are fenced under a generator: filters on validity stop above it and read the
+    small type columns, while the decoded values are computed above the fence only for
+    the rows and columns a job keeps.
+    """
+    parsed = parse_messages(messages)
+    ok = is_object(F.col(_PARSED))
+    ts = F.when(ok & (json_kind_code(_field("timestamp")) == NUMBER),
+                F.try_variant_get(_field("timestamp"), "$", "double"))
+    return _fenced(parsed, [
+        *[F.col(c) for c in parsed.columns],
+        ok.alias("_ok"),
+        *[json_kind_code(_field(c)).alias(f"_k_{c}") for c in CORE_FIELDS],
+        ts.alias("_ts"),
+    ])
+
+
 def decode_sessions(messages: DataFrame) -> DataFrame:
     """Typed columns of raw session messages (one row per message, repeats kept).
 
@@ -67,15 +87,8 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
     column is null. Otherwise ids and device are the JSON text (a number as its decimal
     text), coordinates and timestamp the JSON number as a DOUBLE (NaN kept); any other
     JSON type gives null. The topic columns are kept.
-
-    Each field's JSON type is computed once (``_k_<field>``) and reused by every test.
     """
-    parsed = parse_messages(messages)
-    kinds = parsed.select(
-        "*",
-        is_object(F.col(_PARSED)).alias("_ok"),
-        *[json_kind_code(_field(c)).alias(f"_k_{c}") for c in CORE_FIELDS],
-    )
+    typed = typed_messages(messages)
     ok = F.col("_ok")
 
     def kind(c):
@@ -86,19 +99,18 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
 
     def number(c):
         d = F.when(ok & (kind(c) == NUMBER), F.try_variant_get(_field(c), "$", "double"))
-        typed = F.from_json(F.col("value"), f"`{c}` DOUBLE", JSON_OPTIONS)[c]
-        return F.when(d == 0, F.coalesce(typed, d)).otherwise(d)
+        typed_double = F.from_json(F.col("value"), f"`{c}` DOUBLE", JSON_OPTIONS)[c]
+        return F.when(d == 0, F.coalesce(typed_double, d)).otherwise(d)
 
-    ts = F.when(ok & (kind("timestamp") == NUMBER), F.try_variant_get(_field("timestamp"), "$", "double"))
-    return _fenced(kinds, [
-        *[F.col(c) for c in messages.columns],
+    return typed.select(
+        *[c for c in messages.columns],
         *[text(c).alias(c) for c in ("session_id", "user_id", "device_type")],
         *[number(c).alias(c) for c in ("latitude", "longitude", "timestamp")],
         (~ok).alias("corrupt"),
         (ok & (kind("latitude") == NUMBER)).alias("_lat_ok"),
         (ok & (kind("longitude") == NUMBER)).alias("_lon_ok"),
-        (ok & (kind("timestamp") == NUMBER) & epoch_in_range(ts)).alias("_ts_ok"),
-    ])
+        (ok & (kind("timestamp") == NUMBER) & epoch_in_range(F.col("_ts"))).alias("_ts_ok"),
+    )
 
 
 def _number(name: str) -> Column:
