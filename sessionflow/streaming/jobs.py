@@ -239,14 +239,25 @@ def start_aggregate(agg: DataFrame, path: str, checkpoint: str, available_now: b
     return w.start()
 
 
-def minute_status_counts(processed: DataFrame) -> DataFrame:
+def minute_status_counts(processed: DataFrame, watermark: str | None = None) -> DataFrame:
     """Per UTC minute of the processed messages' event time and status text: sessions.
-    Messages that are not objects or whose timestamp is not UTC text are left out."""
+    Messages that are not objects or whose timestamp is not UTC text are left out.
+
+    Without ``watermark`` every row counts however late it arrives, and the state keeps
+    one row per (minute, status) ever seen. With a delay such as ``"2 days"``, minutes
+    older than the watermark are finalised and their state dropped; rows later than that
+    are then left out.
+    """
     parsed = parse_messages(processed.select("value"), ("timestamp", "status")).select(F.col("_parsed").alias("_p"))
     ts = utc_text_to_instant(json_text_only(F.col("_p")["timestamp"]))
     rows = parsed.where(is_object(F.col("_p"))).select(
         ts.alias("event_time"), json_text_only(F.col("_p")["status"]).alias("status")
     ).where(F.col("event_time").isNotNull())
+    if watermark is not None:
+        rows = rows.withWatermark("event_time", watermark)
+        return rows.groupBy(F.window("event_time", "1 minute").alias("_w"), "status").agg(
+            F.count(F.lit(1)).alias("sessions")
+        ).select(F.col("_w.start").alias("minute_start"), "status", "sessions")
     return rows.groupBy(utc_minute_start(F.col("event_time")).alias("minute_start"), "status").agg(
         F.count(F.lit(1)).alias("sessions")
     )

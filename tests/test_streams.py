@@ -218,3 +218,15 @@ def test_geo_lookup_is_broadcast_without_python(spark, small_dir):
 
     v = valid_sessions(rt.messages(spark, small_dir))
     assert lookup_country(v, doubled).count() == v.count()
+
+
+def test_live_minutes_with_watermark_finalise(spark, odd_dir, scratch):
+    src = f"{odd_dir}/enriched_messages.parquet"
+    agg = J.minute_status_counts(read_topic(spark, src, stream=True), watermark="1 minute")
+    q = (agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start(f"{scratch}/out"))
+    J.await_stream(q, 300)
+    final = {(r.minute_start, r.status): r.sessions for r in spark.read.parquet(f"{scratch}/out").collect()}
+    full = {(r.minute_start, r.status): r.sessions for r in st.live_timeseries_stream(spark, odd_dir).collect()}
+    assert final and set(final) <= set(full)
+    assert all(full[k] == v for k, v in final.items())
