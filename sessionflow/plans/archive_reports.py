@@ -165,15 +165,19 @@ def compact(rows: DataFrame) -> DataFrame:
     return rows.select(*ARCHIVE_COLUMNS).distinct()
 
 
-def compact_table(spark: SparkSession, path: str) -> int:
-    """Replace the Parquet archive at ``path`` with its distinct rows; returns the row count.
+def compact_table(spark: SparkSession, table: str) -> str:
+    """Replace the catalog table ``table`` with its distinct rows; returns the new location.
 
-    The distinct rows are checkpointed to the shared checkpoint folder first, which cuts
-    the plan's dependency on the files about to be replaced.
+    The distinct rows are written to a fresh folder under the shared folder and the table
+    is pointed at it. Nothing is deleted: the old files stay where they were for their
+    owner to remove once no reader needs them, and readers never see a half-written
+    table.
     """
-    rows = compact(spark.read.parquet(path)).checkpoint(eager=True)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).count()
+    location = work_dir(spark, "compacted") + "/" + table.replace(".", "_")
+    spark.table(table).distinct().write.parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return location
 
 
 def relabel_archive(spark: SparkSession, data_dir: str) -> DataFrame:

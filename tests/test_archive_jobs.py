@@ -122,12 +122,18 @@ def test_compaction_law(spark, folder, archive_rows):
     assert_same_rows(got, list({tuple(r.values()) for r in archive_rows}))
 
 
-def test_compact_table_in_place(spark, folder, scratch):
+def test_compact_table_swaps_location(spark, folder, scratch):
     path = f"{scratch}/archive"
-    spark.read.parquet(f"{folder}/session_archive.parquet").write.parquet(path)
-    n = ar.compact_table(spark, path)
-    assert n == spark.read.parquet(f"{folder}/session_archive.parquet").distinct().count()
-    assert ar.compact_table(spark, path) == n
+    src = spark.read.parquet(f"{folder}/session_archive.parquet")
+    src.write.parquet(path)
+    name = f"sessionflow_test_ns.archive_{os.path.basename(scratch).replace('-', '_')}"
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS sessionflow_test_ns")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    location = ar.compact_table(spark, name)
+    assert spark.table(name).count() == src.distinct().count()
+    assert location != path and spark.read.parquet(path).count() == src.count()
+    ar.compact_table(spark, name)
+    assert spark.table(name).count() == src.distinct().count()
 
 
 def test_merge_adds_only_new_sessions_once(spark, folder, scratch):
