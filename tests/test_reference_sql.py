@@ -74,3 +74,13 @@ def test_session_zone_does_not_move_buckets(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(after, before)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_ignores_session_zone(spark, name, small_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in JOBS[name](spark, small_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, duckdb_rows(small_dir, reference_sql()[name]))
