@@ -80,8 +80,8 @@ def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per top-level field: its Spark type merged over every message holding it
     (``timestamp`` forced to STRING, JSON numbers widened to DOUBLE when they mix),
-    how many messages hold it and the offset of the first one, which fixed the table in
-    the original service. Fields are exploded per message and merged with partial
+    how many messages hold it and the offset of the first one (a table created from the
+    first message alone would take that message's types). Fields are exploded per message and merged with partial
     aggregation; no message is collected.
     """
     m = processed(spark, data_dir)

@@ -20,7 +20,7 @@ from sessionflow.operators.messages import CORE_FIELDS
 # Device types the producer fleet sends.
 DEVICES = ("Android", "iOS", "Windows", "MacOS", "Linux")
 
-# Events per second of the original producer.
+# Default events per second of the paced generator.
 DEFAULT_RATE = 333
 
 

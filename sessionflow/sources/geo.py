@@ -1,8 +1,8 @@
 """The coordinate lookup (geo dimension).
 
 A lookup has ``place_id``, ``country_code``, ``country``, ``lat`` and ``lon``. Normally it
-is read from a table; ``default_geo`` builds the built-in lookup of the original service,
-keyed by coordinates with at most four decimals.
+is read from a table; ``default_geo`` builds the built-in lookup of 21 places, keyed by
+coordinates with at most four decimals.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.sources.tables import read_table
 
-# Built-in lookup of the original service: (lat, lon) -> (country, country_code).
+# Built-in lookup: (lat, lon) -> (country, country_code).
 DEFAULT_PLACES = [
     (39.0, 22.0, "Greece", "GR"),
     (43.0, 25.0, "Bulgaria", "BG"),
