@@ -21,6 +21,10 @@ TOPIC_SCHEMA = StructType([
 ])
 
 
+# Files read per micro-batch from a file topic, unless the caller sets another bound.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _exact_glob(path: str) -> str:
     """A glob that matches exactly ``path``. The file stream source needs a folder or a
     glob; a glob also lets it read a single-file topic dump."""
@@ -53,6 +57,9 @@ def read_topic(spark: SparkSession, path: str, stream: bool = False, fmt: str =
         )
     options.setdefault("recursiveFileLookup", "true")
     if stream:
+        # A first run over a large backlog is cut into micro-batches of bounded size
+        # instead of one batch holding the whole topic.
+        options.setdefault("maxFilesPerTrigger", str(MAX_FILES_PER_TRIGGER))
         return spark.readStream.schema(TOPIC_SCHEMA).options(**options).format(fmt).load(_exact_glob(path))
     return spark.read.options(**options).format(fmt).load(path).select(*TOPIC_SCHEMA.fieldNames())
 
