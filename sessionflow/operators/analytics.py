@@ -216,6 +216,31 @@ def label_audit(sessions: DataFrame, accept: Sequence[str] = HOME_MARKET) -> Dat
     )
 
 
+def new_and_returning_users(sessions: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Per UTC day: distinct users, those seen for the first time that day, and those
+    seen on an earlier day too.
+
+    Both sides are reduced before they meet: (user, day) pairs and each user's first day
+    (one row per user), joined on the user. A user sending a large share of the traffic
+    is one row on each side.
+    """
+    days = (
+        sessions.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull())
+        .select("user_id", utc_date(F.col(time_col)).alias("event_date"))
+        .distinct()
+    )
+    first = days.groupBy("user_id").agg(F.min("event_date").alias("first_date"))
+    return (
+        days.join(first, "user_id")
+        .groupBy("event_date")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count_if(F.col("event_date") == F.col("first_date")).cast("bigint").alias("new_users"),
+            F.count_if(F.col("event_date") > F.col("first_date")).cast("bigint").alias("returning_users"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- distinct users
 
 # HyperLogLog precision: 2^14 registers, about 0.8% standard error.

@@ -144,6 +144,11 @@ def daily_distinct_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame
     return A.daily_users_rollup(timed_archive(spark, data_dir))
 
 
+def daily_new_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: distinct users, first-time users and returning users."""
+    return A.new_and_returning_users(timed_archive(spark, data_dir))
+
+
 def traffic_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
     """Hourly sessions per status forecast for the day after the archive ends."""
     return A.hourly_forecast(timed_archive(spark, data_dir), history_days)

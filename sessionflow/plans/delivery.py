@@ -62,3 +62,16 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("issue") == "no_report", F.col("msg_time")).alias("msg_time"),
         F.when(F.col("issue") == "missing_message", F.col("reported_at")).alias("reported_at"),
     )
+
+
+def producer_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer instance: delivery reports, failures, failure rate and the time span
+    its reports cover, to spot a failing producer."""
+    r = reports(spark, data_dir)
+    agg = r.groupBy("producer_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(F.col("error").isNotNull()).cast("bigint").alias("failures"),
+        F.min("reported_at").alias("first_at"),
+        F.max("reported_at").alias("last_at"),
+    )
+    return agg.withColumn("failure_rate", F.col("failures") / F.col("reports"))

@@ -184,6 +184,24 @@ GROUP BY lat + 0.0, lon + 0.0 HAVING count(*) >= 2
 """
 
 
+DAILY_NEW_RETURNING_USERS = f"""
+WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS event_date
+           FROM {_TIMED} WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+f AS (SELECT user_id, min(event_date) AS first_date FROM d GROUP BY user_id)
+SELECT event_date, count(*) AS users,
+       count(*) FILTER (WHERE event_date = first_date) AS new_users,
+       count(*) FILTER (WHERE event_date > first_date) AS returning_users
+FROM d JOIN f USING (user_id) GROUP BY event_date
+"""
+
+PRODUCER_FAILURE_RATE = """
+SELECT producer_id, count(*) AS reports, count(*) FILTER (WHERE error IS NOT NULL) AS failures,
+       min(reported_at AT TIME ZONE 'UTC') AS first_at, max(reported_at AT TIME ZONE 'UTC') AS last_at,
+       (count(*) FILTER (WHERE error IS NOT NULL))::DOUBLE / count(*) AS failure_rate
+FROM delivery_reports GROUP BY producer_id
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -212,4 +230,6 @@ def reference_sql() -> dict[str, str]:
         "delivery_error_breakdown": DELIVERY_ERROR_BREAKDOWN,
         "delivery_reconciliation": DELIVERY_RECONCILIATION,
         "geo_key_duplicates": GEO_KEY_DUPLICATES,
+        "daily_new_returning_users": DAILY_NEW_RETURNING_USERS,
+        "producer_failure_rate": PRODUCER_FAILURE_RATE,
     }

@@ -36,6 +36,8 @@ JOBS = {
     "delivery_error_breakdown": dl.delivery_error_breakdown,
     "delivery_reconciliation": dl.delivery_reconciliation,
     "geo_key_duplicates": rt.geo_key_duplicates,
+    "daily_new_returning_users": ar.daily_new_returning_users,
+    "producer_failure_rate": dl.producer_failure_rate,
 }
 
 TABLES = ("session_archive", "delivery_reports", "session_messages", "geo_points")
