@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.json_fields import JSON_OPTIONS, json_kind
+from sessionflow.functions.json_fields import JSON_OPTIONS
 from sessionflow.operators.enrich import lookup_country, status_of
 from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields
 from sessionflow.sources.geo import read_geo
@@ -78,33 +78,49 @@ def merge_into_archive(spark: SparkSession, archive_path: str, messages: DataFra
 def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive table schema inferred from the processed messages.
 
-    One row per top-level field: its Spark type merged over every message holding it
-    (``timestamp`` forced to STRING, JSON numbers widened to DOUBLE when they mix),
-    how many messages hold it and the offset of the first one (a table created from the
-    first message alone would take that message's types). Fields are exploded per message and merged with partial
-    aggregation; no message is collected.
+    One row per top-level field of the messages that are JSON objects:
+
+    * ``first_type``: its type in the first message (smallest offset) holding it, which
+      is the type a table created from that message alone would fix;
+    * ``data_type``: the type merged over every message (``schema_of_variant_agg``
+      widens mixed numbers, mixed kinds become STRING);
+    * ``in_first_message``: whether the very first message holds the field;
+    * ``messages``, ``first_offset``, ``position`` (its place in the first message).
+
+    ``timestamp`` is forced to STRING, JSON numbers with a fraction are DOUBLE and
+    objects are STRUCT. Fields are exploded per message and merged with partial
+    aggregation; only the first offset (one number) comes back to the driver.
     """
     m = processed(spark, data_dir)
     parsed = m.select("msg_offset", F.from_json(F.col("value"), "map<string,variant>", JSON_OPTIONS).alias("_m"))
-    fields = parsed.select("msg_offset", F.posexplode("_m").alias("position", "field", "_v"))
-    fields = fields.select("msg_offset", "position", "field", F.schema_of_variant("_v").alias("_t"),
-                           json_kind(F.col("_v")).alias("_kind"))
+    objects = parsed.where(F.col("_m").isNotNull())
+    first = objects.agg(F.min("msg_offset")).first()[0]
+    fields = objects.select("msg_offset", F.posexplode("_m").alias("position", "field", "_v"))
     merged = fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("msg_offset").alias("first_offset"),
         F.min_by("position", "msg_offset").alias("position"),
-        F.collect_set("_t").alias("_types"),
-        F.collect_set("_kind").alias("_kinds"),
+        F.min_by(F.schema_of_variant("_v"), "msg_offset").alias("_first"),
+        F.schema_of_variant_agg("_v").alias("_merged"),
+    )
+    return merged.select(
+        "field",
+        _spark_type(F.col("field"), F.col("_merged")).alias("data_type"),
+        _spark_type(F.col("field"), F.col("_first")).alias("first_type"),
+        (F.col("first_offset") == F.lit(first)).alias("in_first_message"),
+        "messages", "first_offset", "position",
     )
-    spark_type = (
-        F.when(F.col("field") == "timestamp", F.lit("STRING"))
-        .when(F.size("_types") == 1, F.col("_types")[0])
-        .when(F.forall("_kinds", lambda k: k.isin("number", "null")), F.lit("DOUBLE"))
-        .otherwise(F.lit("STRING"))
+
+
+def _spark_type(field, variant_type):
+    """A variant type name as the archive column type."""
+    t = F.regexp_replace(F.regexp_replace(variant_type, "OBJECT<", "STRUCT<"), r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE")
+    return (
+        F.when(field == "timestamp", F.lit("STRING"))
+        .when(t.isin("VOID", "VARIANT"), F.lit("STRING"))
+        .when(t.rlike("^DECIMAL"), F.lit("DOUBLE"))
+        .otherwise(t)
     )
-    spark_type = F.when(spark_type.startswith("DECIMAL"), F.lit("DOUBLE")).when(
-        spark_type == "VOID", F.lit("STRING")).otherwise(spark_type)
-    return merged.select("field", spark_type.alias("data_type"), "messages", "first_offset", "position")
 
 
 def enriched_topic_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,23 @@ def test_forecast_shape(spark, folder):
 def test_sessions_sql_runs_any_query(spark, folder):
     out = ar.sessions_sql(spark, folder, "SELECT status, count(*) AS n FROM sessions GROUP BY status").collect()
     assert sum(r.n for r in out) == spark.read.parquet(f"{folder}/session_archive.parquet").count()
+
+
+def test_infer_archive_schema(spark, folder):
+    import json
+
+    counts = collections.Counter()
+    first_offset = None
+    for m in sorted(pq.read_table(f"{folder}/enriched_messages.parquet").to_pylist(), key=lambda m: m["msg_offset"]):
+        try:
+            o = json.loads(m["value"])
+        except ValueError:
+            continue
+        if isinstance(o, dict):
+            first_offset = m["msg_offset"] if first_offset is None else first_offset
+            counts.update(set(o))
+    got = {r.field: r for r in pt.infer_archive_schema(spark, folder).collect()}
+    assert {k: r.messages for k, r in got.items()} == dict(counts)
+    assert got["timestamp"].data_type == "STRING" and got["timestamp"].first_type == "STRING"
+    assert got["latitude"].data_type == "DOUBLE" and got["session_id"].data_type == "STRING"
+    assert all(r.in_first_message == (r.first_offset == first_offset) for r in got.values())
