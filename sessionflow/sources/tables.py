@@ -25,13 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` (default: the cluster's parallelism)
-    when its scan yields fewer partitions, so per-message parsing of a small topic dump
-    in one unsplittable file does not run in one task. A large input already has more
-    splits than cores and is returned as is, with no shuffle."""
+def spread(df: DataFrame, min_partitions: int | None = None, max_source_partitions: int = 64) -> DataFrame:
+    """Round-robin a small input over the cluster's cores before per-message parsing.
+
+    A topic dump in one unsplittable file scans as one task; parsing it there leaves the
+    other cores idle. When the scan yields at most ``max_source_partitions`` partitions
+    and fewer than half of ``min_partitions`` (default: the cluster's parallelism), the
+    rows are spread over ``min_partitions``. Inputs with more splits, which is every
+    input at scale, are returned as is and never pay for the shuffle.
+    """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    have = df.rdd.getNumPartitions()
+    if have > max_source_partitions or 2 * have >= want:
         return df
     return df.repartition(want)
 

@@ -8,3 +8,13 @@ def test_scale_settings_grow_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 81920
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(big["spark.sql.files.maxPartitionBytes"]) <= 128 * 1024 * 1024
+
+
+def test_spread_only_small_inputs(spark):
+    from sessionflow.sources.tables import spread
+
+    one = spark.range(1000).coalesce(1)
+    assert spread(one, 8).rdd.getNumPartitions() == 8
+    many = spark.range(1000).repartition(100)
+    assert spread(many, 8).rdd.getNumPartitions() == 100
+    assert spread(many, 10_000).rdd.getNumPartitions() == 100
