@@ -187,9 +187,33 @@ def extra_fields(messages: DataFrame, keep_enriched: bool = False) -> DataFrame:
     return messages.withColumn("_extras", F.map_filter(m, lambda k, v: ~F.array_contains(owned_list, k)))
 
 
+def _value_json(v: Column) -> Column:
+    """JSON text of a variant; a NaN or infinite number is written as a bare token (as
+    Python's json module writes it), not as the quoted string ``to_json`` gives."""
+    is_double = F.coalesce(F.schema_of_variant(v) == "DOUBLE", F.lit(False))
+    d = F.try_variant_get(v, "$", "double")
+    return (
+        F.when(is_double & F.isnan(d), F.lit("NaN"))
+        .when(is_double & (d == F.lit(float("inf"))), F.lit("Infinity"))
+        .when(is_double & (d == F.lit(float("-inf"))), F.lit("-Infinity"))
+        .otherwise(F.to_json(v))
+    )
+
+
 def extras_as_json(extras: Column) -> Column:
     """MAP<STRING, VARIANT> to MAP<STRING, STRING> of JSON texts."""
-    return F.transform_values(extras, lambda k, v: F.to_json(v))
+    return F.transform_values(extras, lambda k, v: _value_json(v))
+
+
+def extras_members(extras: Column) -> Column:
+    """The members of a MAP<STRING, VARIANT> as JSON object text without braces,
+    ``"key":value,...``; keys are escaped by the JSON writer."""
+    def member(e):
+        quoted = F.to_json(F.array(e["key"]))
+        key = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+        return F.concat(key, F.lit(":"), _value_json(e["value"]))
+
+    return F.array_join(F.transform(F.map_entries(extras), member), ",")
 
 
 def preserve_extra_fields(valid: DataFrame) -> DataFrame:
@@ -228,16 +252,14 @@ def encode_sessions(enriched: DataFrame, extras: str | None = "_extras") -> Data
     core = _bare_non_finite(F.to_json(F.struct(*[F.col(c) for c in SESSION_COLUMNS]), {"ignoreNullFields": "false"}))
     if extras is None or extras not in enriched.columns:
         return enriched.withColumn("value", core)
-    extra_json = F.to_json(F.col(extras))
+    members = extras_members(F.col(extras))
     has_extras = F.coalesce(F.size(F.col(extras)) > 0, F.lit(False))
-    spliced = F.concat(
-        F.expr("substring(_core, 1, length(_core) - 1)"), F.lit(","), F.expr("substring(_extra_json, 2)")
-    )
+    spliced = F.concat(F.expr("substring(_core, 1, length(_core) - 1)"), F.lit(","), F.col("_members"), F.lit("}"))
     return (
         enriched.withColumn("_core", core)
-        .withColumn("_extra_json", extra_json)
+        .withColumn("_members", members)
         .withColumn("value", F.when(has_extras, spliced).otherwise(F.col("_core")))
-        .drop("_core", "_extra_json")
+        .drop("_core", "_members")
     )
 
 

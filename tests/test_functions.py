@@ -140,3 +140,20 @@ def test_open_record_keeps_extras_and_overwrites_owned(spark):
     o = json.loads(enc)
     assert o["app"] == {"tags": [1, 2]} and o["status"] == "accepted" and o["country"] == "Greece"
     assert o["session_id"] is None and o["timestamp"] == "1970-01-01 00:00:00+0000"
+
+
+def test_extras_keep_non_finite_numbers_and_odd_keys(spark):
+    from sessionflow.operators.messages import encode_sessions, extra_fields, preserve_extra_fields
+    import json
+
+    # made-up message: a NaN extra, a key with a quote and a non-ASCII key
+    value = ('{"latitude": 39.0, "longitude": 22.0, "timestamp": 0, "score": NaN, "hi": -Infinity, '
+             '"say \\"x\\"": "\\u00e9t\\u00e9", "place_label": "Αθήνα", "n": 1.50}')
+    v = validate_sessions(extra_fields(_messages(spark, [value]))).where("valid")
+    row = preserve_extra_fields(v.drop("_extras")).collect()[0]
+    extras = {k: json.loads(x) for k, x in row.extras.items()}
+    assert math.isnan(extras["score"]) and extras["hi"] == float("-inf")
+    assert extras['say "x"'] == "été" and extras["place_label"] == "Αθήνα"
+    assert extras["n"] == 1.5
+    o = json.loads(encode_sessions(enrich_sessions(v, default_geo(spark))).collect()[0].value)
+    assert math.isnan(o["score"]) and o['say "x"'] == "été" and o["country"] == "Greece"
