@@ -53,7 +53,7 @@ def archive_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = J.start_archive(spark, _processed(data_dir), f"{base}/archive", f"{base}/quarantine",
                         f"{base}/_checkpoint", table=table)
     J.await_stream(q, STREAM_TIMEOUT_S)
-    return read_appended(spark, f"{base}/archive", ["msg_offset", *ARCHIVE_COLUMNS], J.ARCHIVE_TABLE_SCHEMA)
+    return spark.table(table).select("msg_offset", *ARCHIVE_COLUMNS)
 
 
 def ingest_analytics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,19 +104,24 @@ def ensure_table(spark: SparkSession, name: str, schema: str | StructType, locat
 class ReplaySafeAppend:
     """``foreachBatch`` writer that appends each micro-batch to a Parquet table once.
 
-    Each batch goes to the partition ``writer_id=<id>/batch_id=<n>`` with dynamic
-    partition overwrite, so replaying batch ``n`` after a crash replaces its own rows.
-    The writer id must be tied to the stream's checkpoint: a new checkpoint needs a new
-    writer id, or its batch ids would overwrite the old stream's. A batch whose columns
-    do not fit ``schema`` is refused.
+    Each batch goes to the partition ``writer_id=<id>/batch_id=<n>``, so replaying batch
+    ``n`` after a crash replaces its own rows. The writer id must be tied to the stream's
+    checkpoint: a new checkpoint needs a new writer id, or its batch ids would overwrite
+    the old stream's. A batch whose columns do not fit ``schema`` is refused.
+
+    With ``table`` (a catalog table partitioned by ``writer_id, batch_id``, see
+    ``ensure_table``) each batch is written by ``INSERT OVERWRITE`` of its one partition,
+    which also registers the partition in the catalog; without it, the batch is written
+    to ``path`` with dynamic partition overwrite.
     """
 
     def __init__(self, path: str, writer_id: str, schema: StructType | str | None = None,
-                 partition_by: tuple[str, ...] = ()):
+                 partition_by: tuple[str, ...] = (), table: str | None = None):
         self.path = path
         self.writer_id = writer_id
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
+        self.table = table
 
     def check(self, batch: DataFrame) -> None:
         if self.schema is None:
@@ -130,6 +135,19 @@ class ReplaySafeAppend:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.check(batch)
         cols = [f.name for f in self.schema.fields] if self.schema is not None else batch.columns
+        if self.table is not None and not self.partition_by:
+            view = f"_batch_{self.writer_id}_{int(batch_id)}"
+            batch.select(*cols).createOrReplaceTempView(view)
+            try:
+                listed = ", ".join(f"`{c}`" for c in cols)
+                batch.sparkSession.sql(
+                    f"INSERT OVERWRITE TABLE {self.table} "
+                    f"PARTITION (writer_id = '{self.writer_id}', batch_id = {int(batch_id)}) "
+                    f"SELECT {listed} FROM {view}"
+                )
+            finally:
+                batch.sparkSession.catalog.dropTempView(view)
+            return
         out = batch.select(*cols).withColumn("writer_id", F.lit(self.writer_id)).withColumn(
             "batch_id", F.lit(int(batch_id)).cast("bigint")
         )

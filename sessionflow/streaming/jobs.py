@@ -153,8 +153,8 @@ class ArchiveBatch:
     """``foreachBatch`` body of the archive stage: processed messages to archive rows
     appended once per batch; unparseable messages to quarantine."""
 
-    def __init__(self, archive_path: str, quarantine_path: str, writer_id: str):
-        self.archive = ReplaySafeAppend(archive_path, writer_id, ARCHIVE_TABLE_SCHEMA)
+    def __init__(self, archive_path: str, quarantine_path: str, writer_id: str, table: str | None = None):
+        self.archive = ReplaySafeAppend(archive_path, writer_id, ARCHIVE_TABLE_SCHEMA, table=table)
         self.quarantine = ReplaySafeAppend(quarantine_path, writer_id, QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -172,7 +172,7 @@ def start_archive(spark: SparkSession, source: str, archive_path: str, quarantin
         ensure_table(spark, table, ARCHIVE_TABLE_SCHEMA + ", writer_id STRING, batch_id BIGINT", archive_path,
                      partition_by=("writer_id", "batch_id"))
     stream = read_topic(spark, source, stream=True, fmt=source_fmt)
-    body = ArchiveBatch(archive_path, quarantine_path, writer_id_for(checkpoint))
+    body = ArchiveBatch(archive_path, quarantine_path, writer_id_for(checkpoint), table)
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()

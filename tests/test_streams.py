@@ -114,7 +114,9 @@ def test_archive_stream_creates_and_reuses_table(spark, odd_dir, scratch):
     got = read_appended(spark, path, ["msg_offset", *SESSION_COLUMNS]).collect()
     from sessionflow.plans import processed_topic as pt
 
-    assert_same_rows(got, pt.archive_rows_from_messages(spark, odd_dir).collect())
+    expected = pt.archive_rows_from_messages(spark, odd_dir).collect()
+    assert_same_rows(got, expected)
+    assert_same_rows(spark.table(table).select("msg_offset", *SESSION_COLUMNS).collect(), expected)
     from sessionflow.sources.tables import ensure_table
 
     with pytest.raises(SchemaMismatch):
