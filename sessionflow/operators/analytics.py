@@ -220,24 +220,21 @@ def new_and_returning_users(sessions: DataFrame, time_col: str = "event_time") -
     """Per UTC day: distinct users, those seen for the first time that day, and those
     seen on an earlier day too.
 
-    Both sides are reduced before they meet: (user, day) pairs and each user's first day
-    (one row per user), joined on the user. A user sending a large share of the traffic
-    is one row on each side.
+    One aggregation per user collects the set of days it was seen (map-side combined,
+    at most one entry per day of the span however much traffic the user sends); its
+    smallest day is the first day. Exploding the sets and counting per day is the second
+    and last shuffle; no join is needed.
     """
-    days = (
+    per_user = (
         sessions.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull())
-        .select("user_id", utc_date(F.col(time_col)).alias("event_date"))
-        .distinct()
+        .groupBy("user_id")
+        .agg(F.collect_set(utc_date(F.col(time_col))).alias("days"))
     )
-    first = days.groupBy("user_id").agg(F.min("event_date").alias("first_date"))
-    return (
-        days.join(first, "user_id")
-        .groupBy("event_date")
-        .agg(
-            F.count(F.lit(1)).alias("users"),
-            F.count_if(F.col("event_date") == F.col("first_date")).cast("bigint").alias("new_users"),
-            F.count_if(F.col("event_date") > F.col("first_date")).cast("bigint").alias("returning_users"),
-        )
+    days = per_user.select(F.array_min("days").alias("first_date"), F.explode("days").alias("event_date"))
+    return days.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("event_date") == F.col("first_date")).cast("bigint").alias("new_users"),
+        F.count_if(F.col("event_date") > F.col("first_date")).cast("bigint").alias("returning_users"),
     )
 
 
