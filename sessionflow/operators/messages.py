@@ -15,7 +15,6 @@ from sessionflow.functions.json_fields import (
     JSON_OPTIONS,
     is_json_number,
     is_object,
-    json_double,
     json_double_exact,
     json_kind,
     json_kind_code,

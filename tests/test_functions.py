@@ -157,3 +157,17 @@ def test_extras_keep_non_finite_numbers_and_odd_keys(spark):
     assert extras["n"] == 1.5
     o = json.loads(encode_sessions(enrich_sessions(v, default_geo(spark))).collect()[0].value)
     assert math.isnan(o["score"]) and o['say "x"'] == "été" and o["country"] == "Greece"
+
+
+def test_split_valid_modes(spark):
+    from sessionflow.operators.messages import split_valid
+
+    values = [v for v, _ in INVALID[:9]] + ['{"latitude": 39.0, "longitude": 22.0, "timestamp": 0}']
+    good, bad = split_valid(_messages(spark, values))
+    assert good.count() == 1 and bad.count() == 9
+    assert set(bad.columns) == {"msg_offset", "msg_partition", "msg_time", "value", "reason"}
+    good, _ = split_valid(_messages(spark, values), on_error="fail")
+    with pytest.raises(Exception, match="invalid session message at offset"):
+        good.count()
+    with pytest.raises(ValueError):
+        split_valid(_messages(spark, values), on_error="ignore")
