@@ -10,7 +10,7 @@ from sessionflow.functions.json_fields import JSON_OPTIONS
 from sessionflow.operators.enrich import lookup_country, status_of
 from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_table, spread
+from sessionflow.sources.tables import ensure_checkpoint_dir, read_table, spread
 
 _COLUMNS = ["msg_offset", "msg_partition", "msg_time", "value"]
 
@@ -62,6 +62,7 @@ def merge_into_archive(spark: SparkSession, archive_path: str, messages: DataFra
     Archive rows without a session id cannot be matched, so they are added only once:
     messages whose value text is already archived under a null id are skipped.
     """
+    ensure_checkpoint_dir(spark)
     archive = spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
     rows, _ = archive_rows(messages)
     with_id = new_sessions(archive, rows).where(F.col("session_id").isNotNull())
