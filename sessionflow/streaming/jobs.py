@@ -48,6 +48,9 @@ ARCHIVE_TABLE_SCHEMA = "msg_offset BIGINT, " + (
 QUARANTINE_SCHEMA = "msg_offset BIGINT, msg_partition INT, msg_time TIMESTAMP, value STRING, reason STRING"
 AUDIT_SCHEMA = "batch_id BIGINT, rows_in BIGINT, rows_out BIGINT, rows_bad BIGINT"
 
+# Name of the observed input metrics of the enrichment stream.
+INPUT_METRICS = "enrich_input"
+
 
 def writer_id_for(checkpoint: str) -> str:
     """A stable writer id for the stream whose checkpoint is at ``checkpoint``."""
@@ -138,6 +141,9 @@ def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str,
     ``out_dir/topic``, quarantine ``out_dir/quarantine`` (plus ``out_dir/archive`` and
     ``out_dir/audit`` when asked). ``geo`` should be a prepared lookup (``prepare_geo``)."""
     stream = read_topic(spark, source, stream=True, fmt=source_fmt, options=source_options)
+    # Per-batch input counts in the query's progress (``observedMetrics``) for monitoring.
+    stream = stream.observe(INPUT_METRICS, F.count(F.lit(1)).alias("rows_in"),
+                            F.max("msg_offset").alias("last_offset"))
     body = EnrichBatch(
         geo, f"{out_dir}/topic", f"{out_dir}/quarantine", writer_id_for(checkpoint), topic_fmt,
         archive_path=f"{out_dir}/archive" if archive else None,

@@ -232,3 +232,21 @@ def test_live_minutes_with_watermark_finalise(spark, odd_dir, scratch):
     full = {(r.minute_start, r.status): r.sessions for r in st.live_timeseries_stream(spark, odd_dir).collect()}
     assert final and set(final) <= set(full)
     assert all(full[k] == v for k, v in final.items())
+
+
+def test_enrich_progress_reports_input(spark, scratch):
+    landing = f"{scratch}/landing"
+    _write_messages(spark, landing, 0, 40, bad_every=8)
+    q = J.start_enrich(spark, landing, prepare_geo(default_geo(spark)), f"{scratch}/out", f"{scratch}/ck")
+    J.await_stream(q, 300)
+    metrics = [p["observedMetrics"][J.INPUT_METRICS] for p in q.recentProgress if p["numInputRows"]]
+    assert sum(m["rows_in"] for m in metrics) == 40 and max(m["last_offset"] for m in metrics) == 39
+
+
+def test_ingest_restart_adds_nothing(spark, odd_dir, scratch):
+    src = f"{odd_dir}/enriched_messages.parquet"
+    for _ in range(2):
+        J.await_stream(J.start_ingest(spark, src, f"{scratch}/t", f"{scratch}/ck"), 300)
+    from sessionflow.plans import processed_topic as pt
+
+    assert spark.read.parquet(f"{scratch}/t").count() == pt.archive_rows_from_messages(spark, odd_dir).count()
