@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import offset_text_to_instant, utc_date
+from sessionflow.functions.times import offset_text_to_instant, utc_date, utc_hour_start
 from sessionflow.operators import analytics as A
 from sessionflow.operators.enrich import HOME_MARKET, relabel, status_of
 from sessionflow.operators.messages import ARCHIVE_COLUMNS
@@ -149,6 +149,17 @@ def daily_new_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.new_and_returning_users(timed_archive(spark, data_dir))
 
 
+def unknown_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: sessions, sessions whose place the lookup did not know (country
+    ``Unknown``) and their share, to watch the lookup's coverage over time."""
+    timed = timed_archive(spark, data_dir).where(F.col("event_time").isNotNull())
+    hourly = timed.groupBy(utc_hour_start(F.col("event_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("country") == F.lit("Unknown")).cast("bigint").alias("unknown"),
+    )
+    return hourly.withColumn("unknown_share", F.col("unknown") / F.col("sessions"))
+
+
 def traffic_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
     """Hourly sessions per status forecast for the day after the archive ends."""
     return A.hourly_forecast(timed_archive(spark, data_dir), history_days)

@@ -202,6 +202,14 @@ FROM delivery_reports GROUP BY producer_id
 """
 
 
+UNKNOWN_SHARE_HOURLY = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS sessions,
+       count(*) FILTER (WHERE country = 'Unknown') AS unknown,
+       (count(*) FILTER (WHERE country = 'Unknown'))::DOUBLE / count(*) AS unknown_share
+FROM {_TIMED} WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -232,4 +240,5 @@ def reference_sql() -> dict[str, str]:
         "geo_key_duplicates": GEO_KEY_DUPLICATES,
         "daily_new_returning_users": DAILY_NEW_RETURNING_USERS,
         "producer_failure_rate": PRODUCER_FAILURE_RATE,
+        "unknown_share_hourly": UNKNOWN_SHARE_HOURLY,
     }

@@ -38,6 +38,7 @@ JOBS = {
     "geo_key_duplicates": rt.geo_key_duplicates,
     "daily_new_returning_users": ar.daily_new_returning_users,
     "producer_failure_rate": dl.producer_failure_rate,
+    "unknown_share_hourly": ar.unknown_share_hourly,
 }
 
 TABLES = ("session_archive", "delivery_reports", "session_messages", "geo_points")
