@@ -188,3 +188,24 @@ def test_infer_archive_schema(spark, folder):
     assert got["timestamp"].data_type == "STRING" and got["timestamp"].first_type == "STRING"
     assert got["latitude"].data_type == "DOUBLE" and got["session_id"].data_type == "STRING"
     assert all(r.in_first_message == (r.first_offset == first_offset) for r in got.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_flat_mean_on_held_out_day(spark, data_root, scale):
+    from sessionflow.functions.times import utc_date, utc_hour_start
+    from sessionflow.operators import analytics as A
+
+    rows = A.with_event_time(spark.read.parquet(f"{data_root}/{scale}/session_archive.parquet"))
+    rows = rows.where("event_time IS NOT NULL").withColumn("d", utc_date(F.col("event_time")))
+    last = rows.agg(F.max("d")).first()[0]
+    history = rows.where(F.col("d") < F.lit(last))
+    forecast = {(r.hour_start, r.status): r.forecast_sessions for r in A.hourly_forecast(history).collect()}
+    actual = {(r.h, r.status): r.n for r in rows.where(F.col("d") == F.lit(last))
+              .groupBy(utc_hour_start(F.col("event_time")).alias("h"), "status").count()
+              .withColumnRenamed("count", "n").collect()}
+    days = history.select("d").distinct().count()
+    flat = {r.status: r["count"] / days / 24 for r in history.groupBy("status").count().collect()}
+    keys = set(forecast) | set(actual)
+    mae = sum(abs(forecast.get(k, 0) - actual.get(k, 0)) for k in keys) / len(keys)
+    mae_flat = sum(abs(flat.get(k[1], 0) - actual.get(k, 0)) for k in keys) / len(keys)
+    assert mae <= mae_flat
