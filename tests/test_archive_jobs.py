@@ -209,3 +209,11 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, data_root, scale):
     mae = sum(abs(forecast.get(k, 0) - actual.get(k, 0)) for k in keys) / len(keys)
     mae_flat = sum(abs(flat.get(k[1], 0) - actual.get(k, 0)) for k in keys) / len(keys)
     assert mae <= mae_flat
+
+
+def test_write_relabelled_table(spark, folder, scratch):
+    target = f"{scratch}/relabelled"
+    ar.write_relabelled(spark, folder, target)
+    assert_same_rows(spark.read.parquet(target).collect(), ar.relabel_archive(spark, folder).collect())
+    with pytest.raises(Exception):
+        ar.write_relabelled(spark, folder, target)
