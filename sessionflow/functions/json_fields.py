@@ -49,6 +49,22 @@ def parse_object(value: Column, fields: Iterable[str] = CORE_FIELDS) -> Column:
     return F.from_json(value, object_schema(fields), JSON_OPTIONS)
 
 
+def parse_object_map(value: Column) -> Column:
+    """Parse JSON text into a MAP<STRING, VARIANT> of its top-level fields, a repeated
+    key keeping only its last value; null when the text is not one JSON object.
+
+    The JSON reader keeps every occurrence of a repeated key in a map, and a map lookup
+    would find the first; entries followed by a later one with the same key are dropped.
+    """
+    m = F.from_json(value, "map<string,variant>", JSON_OPTIONS)
+    keys = F.map_keys(m)
+    kept = F.filter(
+        F.map_entries(m),
+        lambda e, i: ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k == e["key"]),
+    )
+    return F.map_from_entries(kept)
+
+
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was exactly one JSON object; never null."""
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.json_fields import (
     CORE_FIELDS,
+    CORRUPT_FIELD,
     JSON_OPTIONS,
     is_json_number,
     is_object,
@@ -20,6 +21,7 @@ from sessionflow.functions.json_fields import (
     json_kind_code,
     json_text,
     parse_object,
+    parse_object_map,
     NUMBER,
     TEXT,
 )
@@ -35,6 +37,7 @@ SESSION_COLUMNS = CORE_FIELDS + ENRICHED_FIELDS
 REASONS = ("not_object", "bad_latitude", "bad_longitude", "bad_timestamp")
 
 _PARSED = "_parsed"
+_MAP = "_map"
 
 
 def parse_messages(messages: DataFrame, fields=CORE_FIELDS) -> DataFrame:
@@ -43,8 +46,16 @@ def parse_messages(messages: DataFrame, fields=CORE_FIELDS) -> DataFrame:
     The parse sits under a one-row generator (``inline`` of a one-element array). A
     filter on parsed fields cannot be pushed below a generator, so the optimizer cannot
     copy the parse into the filter and run it twice per message; each value is parsed
-    once.
+    once. Messages that already carry their whole object as a map (``extra_fields``)
+    are not parsed again: the struct is taken from the map.
     """
+    if _MAP in messages.columns:
+        m = F.col(_MAP)
+        parsed = F.struct(
+            *[m[f].alias(f) for f in fields],
+            F.when(m.isNull(), F.lit("not an object")).alias(CORRUPT_FIELD),
+        )
+        return messages.withColumn(_PARSED, parsed)
     return _fenced(messages, [*[F.col(c) for c in messages.columns],
                               parse_object(F.col("value"), fields).alias(_PARSED)])
 
@@ -102,7 +113,7 @@ def decode_sessions(messages: DataFrame) -> DataFrame:
         return F.when(d == 0, F.coalesce(typed_double, d)).otherwise(d)
 
     return typed.select(
-        *[c for c in messages.columns],
+        *[c for c in messages.columns if c != _MAP],
         *[text(c).alias(c) for c in ("session_id", "user_id", "device_type")],
         *[number(c).alias(c) for c in ("latitude", "longitude", "timestamp")],
         (~ok).alias("corrupt"),
@@ -173,17 +184,21 @@ def split_valid(messages: DataFrame, on_error: str = "quarantine") -> tuple[Data
 
 # ---------------------------------------------------------------- extra fields
 
-_EXTRAS_SCHEMA = "map<string,variant>"
 
 
 def extra_fields(messages: DataFrame, keep_enriched: bool = False) -> DataFrame:
     """Add ``_extras``: top-level fields other than the session's own, as a
     MAP<STRING, VARIANT> (last duplicate wins). Fields the enrichment owns are dropped
-    unless ``keep_enriched``. Null when the value is not a JSON object."""
+    unless ``keep_enriched``. Null when the value is not a JSON object.
+
+    The whole object is parsed once into ``_map``; decoding and validation later read
+    the session fields from it instead of parsing the text again.
+    """
     owned = CORE_FIELDS if keep_enriched else SESSION_COLUMNS
     owned_list = F.array(*[F.lit(c) for c in owned])
-    m = F.from_json(F.col("value"), _EXTRAS_SCHEMA, JSON_OPTIONS)
-    return messages.withColumn("_extras", F.map_filter(m, lambda k, v: ~F.array_contains(owned_list, k)))
+    m = parse_object_map(F.col("value"))
+    with_map = _fenced(messages, [*[F.col(c) for c in messages.columns], m.alias(_MAP)])
+    return with_map.withColumn("_extras", F.map_filter(F.col(_MAP), lambda k, v: ~F.array_contains(owned_list, k)))
 
 
 def _value_json(v: Column) -> Column:
@@ -221,7 +236,8 @@ def preserve_extra_fields(valid: DataFrame) -> DataFrame:
     Incoming ``country``, ``country_code`` and ``status`` are left out: enrichment owns
     them. A message without extras gets an empty map.
     """
-    return extra_fields(valid).withColumn("extras", extras_as_json(F.col("_extras"))).drop("_extras")
+    with_extras = valid if "_extras" in valid.columns else extra_fields(valid)
+    return with_extras.withColumn("extras", extras_as_json(F.col("_extras"))).drop("_extras", _MAP)
 
 
 def field_inventory(messages: DataFrame) -> DataFrame:
@@ -230,7 +246,7 @@ def field_inventory(messages: DataFrame) -> DataFrame:
     Only JSON objects count; the six session fields are left out; a name repeated in one
     object appears once, with its last value.
     """
-    m = F.from_json(F.col("value"), _EXTRAS_SCHEMA, JSON_OPTIONS)
+    m = parse_object_map(F.col("value"))
     core = F.array(*[F.lit(c) for c in CORE_FIELDS])
     return (
         messages.select(F.map_filter(m, lambda k, v: ~F.array_contains(core, k)).alias("_m"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.json_fields import JSON_OPTIONS
+from sessionflow.functions.json_fields import parse_object_map
 from sessionflow.operators.enrich import lookup_country, status_of
 from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields
 from sessionflow.sources.geo import read_geo
@@ -93,7 +93,7 @@ def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation; only the first offset (one number) comes back to the driver.
     """
     m = processed(spark, data_dir)
-    parsed = m.select("msg_offset", F.from_json(F.col("value"), "map<string,variant>", JSON_OPTIONS).alias("_m"))
+    parsed = m.select("msg_offset", parse_object_map(F.col("value")).alias("_m"))
     objects = parsed.where(F.col("_m").isNotNull())
     first = objects.agg(F.min("msg_offset")).first()[0]
     fields = objects.select("msg_offset", F.posexplode("_m").alias("position", "field", "_v"))

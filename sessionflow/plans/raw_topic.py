@@ -120,7 +120,7 @@ def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preserve_extra_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undeclared fields of each valid message as JSON texts."""
-    v = valid_sessions(messages(spark, data_dir))
+    v = valid_sessions(extra_fields(messages(spark, data_dir)))
     return preserve_extra_fields(v).select("msg_offset", "extras")
 
 
@@ -132,7 +132,7 @@ def enrich_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed-topic JSON messages of every valid message, extras carried along."""
-    v = extra_fields(valid_sessions(messages(spark, data_dir)))
+    v = valid_sessions(extra_fields(messages(spark, data_dir)))
     enriched = enrich_sessions(v, read_geo(spark, data_dir))
     return encode_sessions(enriched).select("msg_offset", "value")
 

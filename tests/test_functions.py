@@ -171,3 +171,23 @@ def test_split_valid_modes(spark):
         good.count()
     with pytest.raises(ValueError):
         split_valid(_messages(spark, values), on_error="ignore")
+
+
+def test_repeated_keys_keep_last_value(spark):
+    import json
+
+    from sessionflow.operators.messages import encode_sessions, extra_fields, field_inventory, preserve_extra_fields
+
+    # made-up message repeating a core key and an extra key
+    value = ('{"latitude": 0.5, "app": 1, "longitude": 22.0, "timestamp": 0, "latitude": 39.0, '
+             '"app": {"x": [1, 2]}}')
+    msgs = _messages(spark, [value])
+    v = validate_sessions(extra_fields(msgs)).where("valid").collect()
+    assert len(v) == 1 and v[0].latitude == 39.0
+    ex = preserve_extra_fields(validate_sessions(msgs).where("valid")).collect()[0].extras
+    assert list(ex) == ["app"] and json.loads(ex["app"]) == {"x": [1, 2]}
+    inv = field_inventory(msgs).collect()
+    assert [(r.field, r.kind) for r in inv] == [("app", "object")]
+    enriched = enrich_sessions(validate_sessions(extra_fields(msgs)).where("valid"), default_geo(spark))
+    enc = json.loads(encode_sessions(enriched).collect()[0].value)
+    assert enc["country"] == "Greece" and enc["app"] == {"x": [1, 2]}
