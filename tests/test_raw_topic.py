@@ -98,6 +98,11 @@ def test_format_event_time(spark, folder, tables):
 
 
 def test_extras(spark, folder, tables):
+    from pyspark.sql import functions as F
+
+    job = rt.preserve_extra_fields_job(spark, folder)
+    keys = F.map_keys("extras")
+    assert job.where(F.size(keys) != F.size(F.array_distinct(keys))).count() == 0
     got = [(r.msg_offset, tuple(sorted((k, json.dumps(json.loads(v), sort_keys=True)) for k, v in r.extras.items())))
            for r in rt.preserve_extra_fields_job(spark, folder).collect()]
     expected = [(m["msg_offset"], tuple(sorted((k, json.dumps(v, sort_keys=True))
