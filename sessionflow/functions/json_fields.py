@@ -54,7 +54,9 @@ def parse_object_map(value: Column) -> Column:
     key keeping only its last value; null when the text is not one JSON object.
 
     The JSON reader keeps every occurrence of a repeated key in a map, and a map lookup
-    would find the first; entries followed by a later one with the same key are dropped.
+    would find the first. Maps whose keys repeat (rare) have the entries followed by a
+    later one with the same key dropped; the others pass through untouched, so the
+    lambda-based clean-up costs nothing on ordinary messages.
     """
     m = F.from_json(value, "map<string,variant>", JSON_OPTIONS)
     keys = F.map_keys(m)
@@ -62,7 +64,7 @@ def parse_object_map(value: Column) -> Column:
         F.map_entries(m),
         lambda e, i: ~F.exists(F.slice(keys, i + 2, F.size(keys)), lambda k: k == e["key"]),
     )
-    return F.map_from_entries(kept)
+    return F.when(F.size(keys) == F.size(F.array_distinct(keys)), m).otherwise(F.map_from_entries(kept))
 
 
 def is_object(parsed: Column) -> Column:
