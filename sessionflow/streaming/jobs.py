@@ -78,16 +78,22 @@ def decode_enriched(topic: DataFrame) -> DataFrame:
 class EnrichBatch:
     """``foreachBatch`` body of the enrichment stage.
 
-    Per micro-batch: validate once (cached), write enriched JSON messages with their
-    extra fields to the processed topic, quarantine invalid messages with their reason,
-    and optionally append enriched rows to an archive table, append an audit row and
-    print a console tap. Every write is replay-safe. With ``on_error="fail"`` a batch
-    holding an invalid message fails the query instead.
+    Per micro-batch: write enriched JSON messages with their extra fields to the
+    processed topic, quarantine invalid messages with their reason, and optionally
+    append enriched rows to an archive table, append an audit row and print a console
+    tap. Every write is replay-safe. With ``on_error="fail"`` a batch holding an invalid
+    message fails the query instead.
+
+    With ``cache_batch`` (the default) the validated batch is persisted once and every
+    sink reads it, so the source is read and parsed once per batch. Without it each sink
+    recomputes its part from the source, which gives the same rows; that can pay off
+    for cheap-to-read file topics whose parsed rows are bulky to cache.
     """
 
     def __init__(self, geo: DataFrame, topic_path: str | None, quarantine_path: str, writer_id: str,
                  topic_fmt: str = "parquet", archive_path: str | None = None, audit_path: str | None = None,
-                 tap_rows: int = 0, on_error: str = "quarantine", accept: Sequence[str] = HOME_MARKET):
+                 tap_rows: int = 0, on_error: str = "quarantine", accept: Sequence[str] = HOME_MARKET,
+                 cache_batch: bool = True):
         if on_error not in ("quarantine", "fail"):
             raise ValueError("on_error must be 'quarantine' or 'fail'")
         self.geo = geo
@@ -100,9 +106,14 @@ class EnrichBatch:
         self.tap_rows = tap_rows
         self.on_error = on_error
         self.accept = tuple(accept)
+        self.cache_batch = cache_batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staged = validate_sessions(extra_fields(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))).persist()
+        checked = validate_sessions(extra_fields(spread(batch.select(*TOPIC_SCHEMA.fieldNames()))))
+        # Only quarantined messages need their text again.
+        staged = checked.withColumn("value", F.when(~F.col("valid"), F.col("value")))
+        if self.cache_batch:
+            staged = staged.persist()
         try:
             bad = staged.where(~F.col("valid")).select(*TOPIC_SCHEMA.fieldNames(), "reason")
             if self.on_error == "fail":
@@ -129,14 +140,15 @@ class EnrichBatch:
             if self.tap_rows:
                 tap(enriched.select("msg_offset", *SESSION_COLUMNS), self.tap_rows)
         finally:
-            staged.unpersist()
+            if self.cache_batch:
+                staged.unpersist()
 
 
 def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str, checkpoint: str,
                  source_fmt: str = "parquet", topic_fmt: str = "parquet", available_now: bool = True,
                  trigger_interval: str = "1 second", archive: bool = False, audit: bool = False,
                  tap_rows: int = 0, on_error: str = "quarantine",
-                 source_options: dict[str, str] | None = None) -> StreamingQuery:
+                 source_options: dict[str, str] | None = None, cache_batch: bool = True) -> StreamingQuery:
     """Start the enrichment stage: raw topic ``source`` to the processed topic
     ``out_dir/topic``, quarantine ``out_dir/quarantine`` (plus ``out_dir/archive`` and
     ``out_dir/audit`` when asked). ``geo`` should be a prepared lookup (``prepare_geo``)."""
@@ -149,6 +161,7 @@ def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str,
         archive_path=f"{out_dir}/archive" if archive else None,
         audit_path=f"{out_dir}/audit" if audit else None,
         tap_rows=tap_rows, on_error=on_error,
+        cache_batch=cache_batch,
     )
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)

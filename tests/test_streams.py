@@ -250,3 +250,12 @@ def test_ingest_restart_adds_nothing(spark, odd_dir, scratch):
     from sessionflow.plans import processed_topic as pt
 
     assert spark.read.parquet(f"{scratch}/t").count() == pt.archive_rows_from_messages(spark, odd_dir).count()
+
+
+def test_enrich_without_batch_cache_gives_same_rows(spark, scratch, odd_dir):
+    geo = prepare_geo(read_geo(spark, odd_dir))
+    src = f"{odd_dir}/session_messages.parquet"
+    J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/a", f"{scratch}/cka", cache_batch=False), 300)
+    J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/b", f"{scratch}/ckb"), 300)
+    assert_same_rows(J.decode_enriched(read_topic(spark, f"{scratch}/a/topic")).collect(),
+                     J.decode_enriched(read_topic(spark, f"{scratch}/b/topic")).collect())
