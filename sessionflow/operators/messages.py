@@ -20,6 +20,7 @@ from sessionflow.functions.json_fields import (
     json_kind,
     json_kind_code,
     json_text,
+    json_text_only,
     parse_object,
     parse_object_map,
     NUMBER,
@@ -324,8 +325,6 @@ def enriched_fields(messages: DataFrame) -> DataFrame:
     """Processed-topic messages with the stored enrichment as text (null if absent or
     not text) and the coordinates as numbers; ``_object`` and ``_coords_ok`` flag rows
     that are JSON objects with numeric coordinates."""
-    from sessionflow.functions.json_fields import json_text_only
-
     parsed = parse_messages(messages, SESSION_COLUMNS)
     ok = is_object(F.col(_PARSED))
     return parsed.select(

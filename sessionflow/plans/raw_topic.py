@@ -7,12 +7,12 @@ columns it needs, and is narrow up to its (partially pre-aggregated) grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.coordinates import join_key, quantize
 from sessionflow.functions.json_fields import is_object, json_text, json_text_only
-from sessionflow.functions.times import epoch_to_instant, utc_date
+from sessionflow.functions.times import epoch_to_instant, epoch_to_utc_text, utc_date
 from sessionflow.operators import analytics as A
 from sessionflow.operators.enrich import enrich_sessions, geo_keys, lookup_country, prepare_geo, sized_broadcast
 from sessionflow.operators.messages import (
@@ -82,8 +82,6 @@ def device_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spelling_share(counts: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("device")
     return counts.select(
         "device", "spelling", "messages",
@@ -109,8 +107,6 @@ def lookup_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC text of the epoch-second event time of each valid message."""
-    from sessionflow.functions.times import epoch_to_utc_text
-
     v = valid_sessions(messages(spark, data_dir))
     return v.select(
         "msg_offset", F.col("timestamp").alias("epoch_seconds"),
