@@ -222,3 +222,14 @@ def test_archive_rows_and_consistency(spark, folder, tables):
                               stored("country_code"), ecc, stored("status"), es))
     assert_same_rows(pt.archive_rows_from_messages(spark, folder).collect(), rows)
     assert_same_rows(pt.enriched_topic_consistency(spark, folder).collect(), diffs)
+
+
+@pytest.mark.parametrize("job", [rt.validate_session_messages, rt.enrich_sessions_batch, rt.quantize_coordinates])
+def test_same_rows_without_ansi_mode(spark, odd_dir, job):
+    expected = job(spark, odd_dir).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = job(spark, odd_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert_same_rows(got, expected)
