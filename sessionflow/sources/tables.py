@@ -34,8 +34,12 @@ def spread(df: DataFrame, min_partitions: int | None = None, max_source_partitio
     rows are spread over ``min_partitions``. Inputs with more splits, which is every
     input at scale, are returned as is and never pay for the shuffle.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    have = df.rdd.getNumPartitions()
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
+        return df
     if have > max_source_partitions or 2 * have >= want:
         return df
     return df.repartition(want)
@@ -48,14 +52,21 @@ def shared_dir(spark: SparkSession) -> str:
     executor must see it, so on a cluster a missing setting is an error. Only a local-mode
     session (one machine) without the setting gets a fresh scratch folder of its own.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        return d.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach") from None
+    d = context.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
 
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sessionflow-"))
-        d = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sessionflow-"))
+        d = context.getCheckpointDir()
     return d.rstrip("/")
 
 
