@@ -222,6 +222,15 @@ def start_ingest(spark: SparkSession, source: str, table_path: str, checkpoint:
     return w.start(table_path)
 
 
+def start_console_tap(stream: DataFrame, rows: int = 20, available_now: bool = False,
+                      trigger_interval: str = "1 second") -> StreamingQuery:
+    """Print up to ``rows`` records of every micro-batch of ``stream`` to stdout (a
+    console tap beside the real sinks; it keeps no checkpoint and is for watching only)."""
+    w = stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
+    return w.start()
+
+
 # ---------------------------------------------------------------- live aggregates
 
 class ChangelogSink:

@@ -259,3 +259,11 @@ def test_enrich_without_batch_cache_gives_same_rows(spark, scratch, odd_dir):
     J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/b", f"{scratch}/ckb"), 300)
     assert_same_rows(J.decode_enriched(read_topic(spark, f"{scratch}/a/topic")).collect(),
                      J.decode_enriched(read_topic(spark, f"{scratch}/b/topic")).collect())
+
+
+def test_console_tap_runs(spark, scratch):
+    landing = f"{scratch}/landing"
+    _write_messages(spark, landing, 0, 5)
+    q = J.start_console_tap(read_topic(spark, landing, stream=True).select("msg_offset"), rows=3, available_now=True)
+    J.await_stream(q, 120)
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 5
