@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import utc_minute_start
-from sessionflow.sources.tables import read_table
+from sessionflow.operators.messages import validate_sessions
+from sessionflow.sources.tables import read_table, spread
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,26 @@ def producer_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("reported_at").alias("last_at"),
     )
     return agg.withColumn("failure_rate", F.col("failures") / F.col("reports"))
+
+
+def quarantine_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw messages per producer instance and rejection reason, the producer
+    taken from the delivered report of the message's offset (null when no delivered
+    report names it), to find which producers send what is wrong.
+
+    Reports are reduced to one producer per offset before the join (the smallest
+    producer id when several delivered reports share an offset), so the join never
+    multiplies messages; only the rejected messages, a small share, meet the reports.
+    """
+    messages = spread(read_table(spark, data_dir, "session_messages").select(
+        "msg_offset", "msg_partition", "msg_time", "value"))
+    bad = validate_sessions(messages).where(F.col("reason").isNotNull()).select("msg_offset", "reason")
+    producers = (
+        reports(spark, data_dir)
+        .where(F.col("error").isNull() & F.col("msg_offset").isNotNull())
+        .groupBy("msg_offset")
+        .agg(F.min("producer_id").alias("producer_id"))
+    )
+    return bad.join(producers, "msg_offset", "left").groupBy("producer_id", "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("msg_offset").alias("distinct_offsets")
+    )

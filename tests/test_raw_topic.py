@@ -233,3 +233,21 @@ def test_same_rows_without_ansi_mode(spark, odd_dir, job):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert_same_rows(got, expected)
+
+
+def test_quarantine_by_producer(spark, folder, tables):
+    from sessionflow.plans import delivery as dl
+
+    reports = pq.read_table(f"{folder}/delivery_reports.parquet").to_pylist()
+    producer = {}
+    for r in reports:
+        if r["error"] is None and r["msg_offset"] is not None:
+            o = r["msg_offset"]
+            producer[o] = min(producer.get(o, r["producer_id"]), r["producer_id"])
+    groups = collections.defaultdict(list)
+    for m in tables["messages"]:
+        reason = O.reason(O.parse(m["value"]))
+        if reason is not None:
+            groups[(producer.get(m["msg_offset"]), reason)].append(m["msg_offset"])
+    expected = [(p, r, len(v), len(set(v))) for (p, r), v in groups.items()]
+    assert_same_rows(dl.quarantine_by_producer(spark, folder).collect(), expected)
