@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.json_fields import parse_object_map
+from sessionflow.functions.json_fields import is_object, json_text_only, parse_object_map
+from sessionflow.functions.times import utc_hour_start, utc_text_to_instant
 from sessionflow.operators.enrich import lookup_country, status_of
-from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields
+from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields, parse_messages
 from sessionflow.sources.geo import read_geo
 from sessionflow.sources.tables import ensure_checkpoint_dir, read_table, spread
 
@@ -141,3 +142,19 @@ def enriched_topic_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         "stored_country_code", F.col("country_code").alias("expected_country_code"),
         "stored_status", "expected_status",
     )
+
+
+def processing_freshness(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of processed-message time: messages whose event time is UTC text,
+    and how far the processed message trails that event time in seconds (approximate
+    p50 and p90, exact maximum), to watch the enrichment's end-to-end delay."""
+    parsed = parse_messages(processed(spark, data_dir), ("timestamp",))
+    rows = parsed.where(is_object(F.col("_parsed"))).select(
+        "msg_time", utc_text_to_instant(json_text_only(F.col("_parsed")["timestamp"])).alias("event_time")
+    ).where(F.col("event_time").isNotNull())
+    lag = (F.unix_micros(F.col("msg_time")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
+    q = F.percentile_approx(lag, [0.5, 0.9], accuracy)
+    agg = rows.groupBy(utc_hour_start(F.col("msg_time")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max(lag).alias("max_delay"))
+    return agg.select("hour_start", "messages", F.col("_q")[0].alias("p50_delay"),
+                      F.col("_q")[1].alias("p90_delay"), "max_delay")

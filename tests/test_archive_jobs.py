@@ -217,3 +217,27 @@ def test_write_relabelled_table(spark, folder, scratch):
     assert_same_rows(spark.read.parquet(target).collect(), ar.relabel_archive(spark, folder).collect())
     with pytest.raises(Exception):
         ar.write_relabelled(spark, folder, target)
+
+
+def test_processing_freshness(spark, folder):
+    import json
+
+    hours = collections.defaultdict(list)
+    for m in pq.read_table(f"{folder}/enriched_messages.parquet").to_pylist():
+        try:
+            o = json.loads(m["value"])
+        except ValueError:
+            continue
+        if not isinstance(o, dict):
+            continue
+        t = _event_time(o.get("timestamp"))
+        if t is None:
+            continue
+        msg = m["msg_time"].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        hours[msg.replace(minute=0, second=0, microsecond=0)].append((msg - t).total_seconds())
+    got = pt.processing_freshness(spark, folder).collect()
+    assert {r.hour_start for r in got} == set(hours)
+    for r in got:
+        vals = hours[r.hour_start]
+        assert r.messages == len(vals) and abs(r.max_delay - max(vals)) < 1e-6
+        assert _rank_ok(vals, r.p50_delay, 0.5, 0.01) and _rank_ok(vals, r.p90_delay, 0.9, 0.01)
