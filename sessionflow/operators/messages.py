@@ -222,13 +222,21 @@ def extras_as_json(extras: Column) -> Column:
 
 def extras_members(extras: Column) -> Column:
     """The members of a MAP<STRING, VARIANT> as JSON object text without braces,
-    ``"key":value,...``; keys are escaped by the JSON writer."""
+    ``"key":value,...``; keys are escaped by the JSON writer.
+
+    The map is written by one ``to_json``. Only when that text holds a quoted ``"NaN"``
+    or ``"Infinity"`` (a non-finite number, or a string that reads so) is it written
+    member by member, so that non-finite numbers come out as bare tokens.
+    """
     def member(e):
         quoted = F.to_json(F.array(e["key"]))
         key = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
         return F.concat(key, F.lit(":"), _value_json(e["value"]))
 
-    return F.array_join(F.transform(F.map_entries(extras), member), ",")
+    whole = F.to_json(extras)
+    suspicious = whole.contains('"NaN"') | whole.contains('"Infinity"') | whole.contains('"-Infinity"')
+    slow = F.array_join(F.transform(F.map_entries(extras), member), ",")
+    return F.when(suspicious, slow).otherwise(F.substring(whole, F.lit(2), F.length(whole) - 2))
 
 
 def preserve_extra_fields(valid: DataFrame) -> DataFrame:
