@@ -332,7 +332,7 @@ def hourly_forecast(sessions: DataFrame, history_days: int = 7, time_col: str =
     the least-squares daily trend of the status's totals spread evenly over the hours.
     ``low`` and ``high`` lie two standard deviations of the hour's history away. The
     sessions are aggregated once to (day, hour, status) counts; all later steps run on
-    those few rows. The last day is one scalar read back to the driver.
+    those few rows. The last day is one scalar read back to the Spark driver.
     """
     timed = sessions.where(F.col(time_col).isNotNull())
     hourly = (

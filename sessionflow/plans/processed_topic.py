@@ -91,7 +91,7 @@ def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``timestamp`` is forced to STRING, JSON numbers with a fraction are DOUBLE and
     objects are STRUCT. Fields are exploded per message and merged with partial
-    aggregation; only the first offset (one number) comes back to the driver.
+    aggregation; only the first offset (one number) comes back to the Spark driver.
     """
     m = processed(spark, data_dir)
     parsed = m.select("msg_offset", parse_object_map(F.col("value")).alias("_m"))

@@ -2,7 +2,7 @@
 
 It follows the service's own rules step by step with the standard library: ``json.loads``
 (last duplicate key wins, NaN allowed), ``round(x, 4)`` on the exact binary value, and
-``datetime`` arithmetic in UTC. It runs on the driver over small tables only.
+``datetime`` arithmetic in UTC. It runs in the test process over small tables only.
 """
 
 from __future__ import annotations
