@@ -18,3 +18,14 @@ def test_spread_only_small_inputs(spark):
     many = spark.range(1000).repartition(100)
     assert spread(many, 8).rdd.getNumPartitions() == 100
     assert spread(many, 10_000).rdd.getNumPartitions() == 100
+
+
+def test_apply_sets_runtime_settings(spark):
+    from sessionflow.config import apply
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        apply(spark, {"spark.sql.shuffle.partitions": "24"})
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
