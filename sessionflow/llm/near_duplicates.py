@@ -7,10 +7,13 @@ first runs, which are more selective; larger sets, for which pairs would be too
 in the list of texts of each single run. The size from which lists are cheaper follows
 from how many runs occur in several texts.
 
-Within a list not all pairs are compared. Each set is first compared with the leader that
-shares most lists with it. Only sets of one list that this leaves in different components
-are then compared with each other, so groups of thousands of copies cost what their
-members cost. Texts with the same set count as one throughout.
+Within a list not all pairs are compared. A list's leader is the set with the smallest part
+of runs that are its own: of many edited copies, the one with the fewest edits, which the
+others resemble most. Each set is first compared with the leader that shares most lists
+with it. Only sets of one list that this leaves in different components are then compared
+with each other, so groups of thousands of copies cost what their members cost. Of these
+pairs most are ruled out by a bitmap of each set, and the texts of the rest are compared.
+Texts with the same set count as one throughout.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.components import components
@@ -31,6 +34,8 @@ RUN_WORDS = 5
 COUNTED_RUNS = 4_000_000
 LEAST_COUNT = 8
 FREQUENT_RUNS = 500_000
+#: 64-bit words of a set's bitmap.
+BITMAP_WORDS = 8
 #: Sets whose postings a task doesn't repeat.
 REMEMBERED_SETS = 1_000_000
 
@@ -116,9 +121,10 @@ def meeting_places(runs: np.ndarray, small: int) -> np.ndarray:
 
 
 def _summaries(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, set_key, places`` of every document, as a written table.
+    """``doc_id, text_hash, n_shingles, set_key, own_part, bits, places`` of every document, as a written table.
 
-    ``places`` is null where the task has seen the same set before.
+    ``bits`` has a bit set for each run, by hash. ``own_part`` is the part of runs that aren't frequent, in thousandths. ``places`` is
+    null where the task has seen the same set before.
     """
     spark = documents.sparkSession
     runs, counts, repeating = frequent_runs(documents)
@@ -127,7 +133,7 @@ def _summaries(documents: DataFrame) -> DataFrame:
 
     def summarise(texts: pa.Array) -> list[pa.Array]:
         known, n = frequent.value
-        sizes, keys, places = [], [], []
+        sizes, keys, parts, bits, places = [], [], [], [], []
         sets = run_sets(texts)
         every = np.concatenate(sets)
         at = np.minimum(np.searchsorted(known, every), max(len(known) - 1, 0))
@@ -137,6 +143,10 @@ def _summaries(documents: DataFrame) -> DataFrame:
             key = int(mix(own).sum(dtype=np.uint64).view(np.int64)) if len(own) else None
             sizes.append(len(own))
             keys.append(key)
+            parts.append(int(1000 * np.mean(rank == 0)) if len(own) else None)
+            there = np.zeros(64 * BITMAP_WORDS, bool)
+            there[(own % np.uint64(len(there))).astype(np.int64)] = True
+            bits.append(np.packbits(there).view(np.int64))
             if key in seen:
                 places.append(None)
                 continue
@@ -144,26 +154,56 @@ def _summaries(documents: DataFrame) -> DataFrame:
                 seen.clear()
             seen.add(key)
             places.append(meeting_places(own[np.argsort(rank, kind="stable")], small).view(np.int64))
-        return [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(places, pa.list_(pa.int64()))]
+        longs = pa.list_(pa.int64())
+        return [
+            pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parts, pa.int32()), pa.array(bits, longs), pa.array(places, longs)
+        ]
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     path = work_dir(spark, "run-sets")
-    add_columns(rows, summarise, "n_shingles long, set_key long, places array<long>", ["doc_id", "text_hash"]).write.parquet(path)
+    added = "n_shingles long, set_key long, own_part int, bits array<long>, places array<long>"
+    add_columns(rows, summarise, added, ["doc_id", "text_hash"]).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _shared_places(summaries: DataFrame) -> DataFrame:
-    """``place, set_key, size, leader`` of the places where different sets meet, as a written table."""
+    """``place, set_key, leader, n`` of the places where different sets meet, as a written table.
+
+    Places where the same sets meet are one, and ``n`` is how many they are.
+    """
     there = Window.partitionBy("place")
-    rows = summaries.select("set_key", F.col("n_shingles").alias("size"), F.explode("places").alias("place"))
-    rows = rows.withColumn("leader", F.min("set_key").over(there)).withColumn("last", F.max("set_key").over(there))
+    rows = summaries.select("set_key", "own_part", F.explode("places").alias("place"))
+    least, most = F.min("set_key").over(there), F.max("set_key").over(there)
+    leader = F.min(F.struct("own_part", "set_key")).over(there)["set_key"]
+    members = F.bit_xor(F.xxhash64("set_key")).over(there)
+    rows = rows.select("set_key", leader.alias("leader"), members.alias("place"), (least != most).alias("shared"))
     path = work_dir(summaries.sparkSession, "shared-places")
-    rows.filter("leader != last").drop("last").write.parquet(path)
+    rows.filter("shared").groupBy("place", "set_key", "leader").agg(F.count("*").alias("n")).write.parquet(path)
     return summaries.sparkSession.read.parquet(path)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of set keys whose sets link."""
+def _can_link(a: str, b: str) -> Column:
+    """Whether sets can link by the columns ``<name>_size`` and ``<name>_bits`` of both.
+
+    Linked sets share at least 4/9 of the sum of their sizes. A bit that only one set has
+    stands for a run at least that the other lacks.
+    """
+
+    def lacks_few(a: str, b: str) -> Column:
+        alone = [F.bit_count(F.col(f"{a}_bits")[i].bitwiseAND(F.bitwise_not(F.col(f"{b}_bits")[i]))) for i in range(BITMAP_WORDS)]
+        return 9 * sum(alone[1:], alone[0]) <= 5 * F.col(f"{a}_size") - 4 * F.col(f"{b}_size")
+
+    return lacks_few(a, b) & lacks_few(b, a)
+
+
+def _sets(summaries: DataFrame, name: str) -> DataFrame:
+    """Each set once: its key as ``name``, its size and bitmap."""
+    sets = summaries.filter("places is not null").groupBy("set_key")
+    return sets.agg(F.first("n_shingles").alias(f"{name}_size"), F.first("bits").alias(f"{name}_bits")).withColumnRenamed("set_key", name)
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` of set keys whose sets link, as a written table."""
 
     def compare(second: pa.Array, first: pa.Array) -> list[pa.Array]:
         links = []
@@ -172,43 +212,45 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             links.append(100 * shared >= 80 * (len(a) + len(b) - shared))
         return [pa.array(links, pa.bool_())]
 
-    first = texts.select(F.col("set_key").alias("a"), F.col("text").alias("first"))
-    second = texts.select(F.col("set_key").alias("b"), F.col("text").alias("second"))
-    both = pairs.join(first, "a").join(second, "b")
-    return add_columns(both, compare, "links boolean", ["a", "b"], text="second", using=["first"]).filter("links").drop("links")
+    spark = documents.sparkSession
+    path = work_dir(spark, "near-links")
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    source = summaries.groupBy("set_key").agg(F.min("text_hash").alias("text_hash"))
+    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_key")).join(source, "set_key")
+    texts = documents.groupBy(F.xxhash64("text").alias("text_hash")).agg(F.any_value("text").alias("text"))
+    sides = texts.join(wanted, "text_hash").groupBy("a", "b").agg(F.min("text").alias("first"), F.max("text").alias("second"))
+    links = add_columns(sides, compare, "links boolean", ["a", "b"], text="second", using=["first"])
+    links.filter("links").drop("links").write.parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/links")
 
 
-def _meeting_texts(documents: DataFrame, summaries: DataFrame, shared: DataFrame) -> DataFrame:
-    """``set_key, text`` of one document for each set that meets another, as a written table."""
-    spark = documents.sparkSession
-    one = summaries.groupBy("set_key").agg(F.min("text_hash").alias("text_hash"))
-    wanted = one.join(shared.select("set_key").distinct(), "set_key")
-    found = documents.select(F.xxhash64("text").alias("text_hash"), "text").join(wanted, "text_hash")
-    path = work_dir(spark, "meeting-texts")
-    found.groupBy("set_key").agg(F.any_value("text").alias("text")).write.parquet(path)
-    return spark.read.parquet(path)
+def _led(shared: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Pairs of each set and the leader that shares most places with it."""
+    led = shared.filter("set_key != leader").groupBy("set_key", "leader").agg(F.sum("n").alias("n"))
+    led = led.groupBy("set_key").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    pairs = led.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
+    return pairs.join(_sets(summaries, "a"), "a").join(_sets(summaries, "b"), "b").filter(_can_link("a", "b")).select("a", "b")
 
 
-def _apart(shared: DataFrame, groups: DataFrame, done: DataFrame) -> DataFrame:
-    """Pairs of sets that meet, could link, lie in different groups and weren't compared yet.
+def _apart(shared: DataFrame, summaries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of sets that meet, can link and lie in different groups.
 
     In every place the sets outside its largest group are paired with the others, so a
     large group is never paired with itself.
     """
-    rows = shared.drop("leader").distinct().join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "set_key"))
-    mixed = rows.groupBy("place", "component").agg(F.count("*").alias("n")).groupBy("place").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")
-    ).filter("groups > 1")
-    rows = rows.join(mixed.drop("groups"), "place")
-    others = rows.filter("component != main").select(
-        "place", F.col("set_key").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")
+    rows = shared.select("place", F.col("set_key").alias("a")).distinct()
+    rows = rows.join(groups.select(F.col("node").alias("a"), F.col("component").alias("a_group")), "a", "left")
+    rows = rows.withColumn("a_group", F.coalesce("a_group", "a"))
+    mixed = rows.groupBy("place", "a_group").agg(F.count("*").alias("n")).groupBy("place").agg(
+        F.max_by("a_group", F.struct("n", "a_group")).alias("main"), F.count("*").alias("groups")
+    ).filter("groups > 1").drop("groups")
+    rows = rows.join(mixed, "place").join(_sets(summaries, "a"), "a")
+    others = rows.filter("a_group != main").select(
+        F.col("place").alias("there"), *[F.col(f"a{x}").alias(f"b{x}") for x in ("", "_group", "_size", "_bits")]
     )
-    pairs = rows.join(others, "place").filter(
-        "component != other_component and 5 * least(size, other_size) >= 4 * greatest(size, other_size)"
-    )
-    pairs = pairs.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
-    return pairs.join(done, ["a", "b"], "left_anti")
+    pairs = rows.join(others, (F.col("place") == F.col("there")) & (F.col("a_group") != F.col("b_group")) & _can_link("a", "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -223,14 +265,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summaries = _summaries(documents)
     shared = _shared_places(summaries)
-    texts = _meeting_texts(documents, summaries, shared)
-    led = shared.filter("set_key != leader").groupBy("set_key", "leader").agg(F.count("*").alias("n"))
-    led = led.groupBy("set_key").agg(F.max_by("leader", F.struct("n", "leader")).alias("a")).select("a", F.col("set_key").alias("b"))
-    path = work_dir(spark, "near-links")
-    _linked(led, texts).write.parquet(f"{path}/led")
-    links = spark.read.parquet(f"{path}/led")
-    _linked(_apart(shared, components(links), led), texts).write.parquet(f"{path}/apart")
-    groups = components(links.unionByName(spark.read.parquet(f"{path}/apart")))
+    links = _linked(_led(shared, summaries), documents, summaries)
+    links = links.unionByName(_linked(_apart(shared, summaries, components(links)), documents, summaries))
+    groups = components(links)
     rows = summaries.drop("places").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_key"))
     # Rows without an id come last.
