@@ -34,6 +34,8 @@ RUN_WORDS = 5
 COUNTED_RUNS = 4_000_000
 LEAST_COUNT = 8
 FREQUENT_RUNS = 500_000
+#: Sets on each side of a block of comparisons.
+BLOCK_SETS = 64
 #: 64-bit words of a set's bitmap.
 BITMAP_WORDS = 8
 #: Sets whose postings a task doesn't repeat.
@@ -120,6 +122,22 @@ def meeting_places(runs: np.ndarray, small: int) -> np.ndarray:
     return np.concatenate(places)
 
 
+def bitmap(runs: np.ndarray, size: int) -> np.ndarray:
+    """A bit for each run, at its hash modulo ``size``, packed to bytes."""
+    there = np.zeros(size, bool)
+    there[(runs % np.uint64(size)).astype(np.int64)] = True
+    return np.packbits(there)
+
+
+def link(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether two sets link, each given with a bitmap; the bitmaps alone rule out most that don't."""
+    runs, others = len(a[0]), len(b[0])
+    if len(a[1]) == len(b[1]) and 9 * int(np.bitwise_count(a[1] & ~b[1]).sum()) > 5 * runs - 4 * others:
+        return False
+    shared = len(np.intersect1d(a[0], b[0], assume_unique=True))
+    return 100 * shared >= 80 * (runs + others - shared)
+
+
 def _summaries(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, n_shingles, set_key, own_part, bits, places`` of every document, as a written table.
 
@@ -144,9 +162,7 @@ def _summaries(documents: DataFrame) -> DataFrame:
             sizes.append(len(own))
             keys.append(key)
             parts.append(int(1000 * np.mean(rank == 0)) if len(own) else None)
-            there = np.zeros(64 * BITMAP_WORDS, bool)
-            there[(own % np.uint64(len(there))).astype(np.int64)] = True
-            bits.append(np.packbits(there).view(np.int64))
+            bits.append(bitmap(own, 64 * BITMAP_WORDS).view(np.int64))
             if key in seen:
                 places.append(None)
                 continue
@@ -203,54 +219,62 @@ def _sets(summaries: DataFrame, name: str) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of set keys whose sets link, as a written table."""
+    """Those of the pairs ``a, b`` of set keys whose sets link, as a written table.
+
+    The pairs of one ``block`` are compared together, and each text goes there once.
+    """
 
-    def compare(second: pa.Array, first: pa.Array) -> list[pa.Array]:
-        links = []
-        for a, b in zip(run_sets(first), run_sets(second)):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            links.append(100 * shared >= 80 * (len(a) + len(b) - shared))
-        return [pa.array(links, pa.bool_())]
+    def compare(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        sets = {}
+        for batch in texts.to_batches():
+            for part in text_slices(batch.select(["set_key", "text"])):
+                for key, runs in zip(part["set_key"].to_pylist(), run_sets(part["text"])):
+                    sets[key] = runs, bitmap(runs, 64 << len(runs).bit_length())
+        pairs = pairs.select(["a", "b"])
+        return pairs.filter(pa.array([link(sets[a], sets[b]) for a, b in zip(*(x.to_pylist() for x in pairs.columns))], pa.bool_()))
 
     spark = documents.sparkSession
     path = work_dir(spark, "near-links")
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     source = summaries.groupBy("set_key").agg(F.min("text_hash").alias("text_hash"))
-    wanted = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_key")).join(source, "set_key")
+    wanted = pairs.select(F.col("block").alias("there"), F.explode(F.array("a", "b")).alias("set_key")).distinct().join(source, "set_key")
     texts = documents.groupBy(F.xxhash64("text").alias("text_hash")).agg(F.any_value("text").alias("text"))
-    sides = texts.join(wanted, "text_hash").groupBy("a", "b").agg(F.min("text").alias("first"), F.max("text").alias("second"))
-    links = add_columns(sides, compare, "links boolean", ["a", "b"], text="second", using=["first"])
-    links.filter("links").drop("links").write.parquet(f"{path}/links")
+    sides = texts.join(wanted, "text_hash").select("there", "set_key", "text")
+    links = sides.groupBy("there").cogroup(pairs.groupBy("block")).applyInArrow(compare, "a long, b long")
+    links.write.parquet(f"{path}/links")
     return spark.read.parquet(f"{path}/links")
 
 
 def _led(shared: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Pairs of each set and the leader that shares most places with it."""
+    """Pairs of each set and the leader that shares most places with it, each a block."""
     led = shared.filter("set_key != leader").groupBy("set_key", "leader").agg(F.sum("n").alias("n"))
     led = led.groupBy("set_key").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
     pairs = led.select(F.least("set_key", "leader").alias("a"), F.greatest("set_key", "leader").alias("b")).distinct()
-    return pairs.join(_sets(summaries, "a"), "a").join(_sets(summaries, "b"), "b").filter(_can_link("a", "b")).select("a", "b")
+    return pairs.join(_sets(summaries, "a"), "a").join(_sets(summaries, "b"), "b").filter(_can_link("a", "b")).select("a", "b", F.xxhash64("a", "b").alias("block"))
 
 
 def _apart(shared: DataFrame, summaries: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets that meet, can link and lie in different groups.
 
     In every place the sets outside its largest group are paired with the others, so a
-    large group is never paired with itself.
+    large group is never paired with itself. A pair belongs to the largest place where it
+    meets, which is cut into blocks of about ``BLOCK_SETS`` sets by as many others.
     """
     rows = shared.select("place", F.col("set_key").alias("a")).distinct()
     rows = rows.join(groups.select(F.col("node").alias("a"), F.col("component").alias("a_group")), "a", "left")
     rows = rows.withColumn("a_group", F.coalesce("a_group", "a"))
     mixed = rows.groupBy("place", "a_group").agg(F.count("*").alias("n")).groupBy("place").agg(
-        F.max_by("a_group", F.struct("n", "a_group")).alias("main"), F.count("*").alias("groups")
+        F.max_by("a_group", F.struct("n", "a_group")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("groups")
     ).filter("groups > 1").drop("groups")
     rows = rows.join(mixed, "place").join(_sets(summaries, "a"), "a")
     others = rows.filter("a_group != main").select(
         F.col("place").alias("there"), *[F.col(f"a{x}").alias(f"b{x}") for x in ("", "_group", "_size", "_bits")]
     )
     pairs = rows.join(others, (F.col("place") == F.col("there")) & (F.col("a_group") != F.col("b_group")) & _can_link("a", "b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max(F.struct("members", "place")).alias("at"))
+    part = lambda key: F.pmod(F.xxhash64(key), F.ceil(F.col("at.members") / BLOCK_SETS))
+    return pairs.select("a", "b", F.xxhash64("at.place", part("a"), part("b")).alias("block"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
