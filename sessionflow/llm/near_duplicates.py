@@ -37,7 +37,7 @@ FREQUENT_RUNS = 500_000
 #: Sets on each side of a block of comparisons.
 BLOCK_SETS = 64
 #: 64-bit words of a set's bitmap.
-BITMAP_WORDS = 8
+BITMAP_WORDS = 32
 #: Sets whose postings a task doesn't repeat.
 REMEMBERED_SETS = 1_000_000
 
