@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 CORE_FIELDS = ("session_id", "user_id", "device_type", "latitude", "longitude", "timestamp")
 
 # Name of the parser's corrupt-record field; chosen so it cannot clash with a real field.
-CORRUPT_FIELD = "__corrupt_record__"
+END_MARK = "__end_of_message__"
 
 # Strict JSON as Python's json module reads it: double quotes only, NaN and Infinity allowed.
 JSON_OPTIONS = {
@@ -30,23 +30,27 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowNonNumericNumbers": "true",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
 }
 
 # Variant type names (as schema_of_variant prints them) that stand for a JSON number.
 _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT")
 
 
-def object_schema(fields: Iterable[str]) -> str:
-    """DDL of a struct with one VARIANT field per name, plus the corrupt-record field."""
-    cols = [f"`{name}` VARIANT" for name in fields]
-    cols.append(f"`{CORRUPT_FIELD}` STRING")
-    return ", ".join(cols)
+def _only_object(value: Column, kind: str) -> Column:
+    """The text parsed as one JSON object of type ``kind``; null if it is anything else.
+
+    The JSON reader ignores what follows an object. Read as the first element of an array
+    whose second is an end mark, text with anything behind its object has another element,
+    breaks the array or closes it before the mark.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{END_MARK}":1}}]')), f"array<{kind}>", JSON_OPTIONS)
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[END_MARK].isNotNull(), F.get(parsed, F.lit(0)))
 
 
 def parse_object(value: Column, fields: Iterable[str] = CORE_FIELDS) -> Column:
-    """Parse JSON text into a struct of VARIANT fields (see module doc)."""
-    return F.from_json(value, object_schema(fields), JSON_OPTIONS)
+    """Parse JSON text into a struct of VARIANT fields; null unless it is exactly one object."""
+    columns = ", ".join(f"`{name}`: variant" for name in [*fields, END_MARK])
+    return _only_object(value, f"struct<{columns}>")
 
 
 def parse_object_map(value: Column) -> Column:
@@ -58,7 +62,7 @@ def parse_object_map(value: Column) -> Column:
     later one with the same key dropped; the others pass through untouched, so the
     lambda-based clean-up costs nothing on ordinary messages.
     """
-    m = F.from_json(value, "map<string,variant>", JSON_OPTIONS)
+    m = _only_object(value, "map<string,variant>")
     keys = F.map_keys(m)
     kept = F.filter(
         F.map_entries(m),
@@ -69,7 +73,7 @@ def parse_object_map(value: Column) -> Column:
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was exactly one JSON object; never null."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return parsed.isNotNull()
 
 
 def json_type(v: Column) -> Column:

@@ -324,11 +324,13 @@ def minute_histogram(sessions: DataFrame, width: int = 5, time_col: str = "event
 
 # ---------------------------------------------------------------- forecast
 
-def hourly_forecast(sessions: DataFrame, history_days: int = 7, time_col: str = "event_time") -> DataFrame:
+def hourly_forecast(sessions: DataFrame, history_days: int | None = None, time_col: str = "event_time") -> DataFrame:
     """Forecast sessions per hour and status for the day after the last archived day.
 
     Seasonal model by UTC hour of day: the forecast for hour h is the mean count of that
-    hour over the last ``history_days`` days (an hour without sessions counts as 0), plus
+    hour over the last ``history_days`` days, by default all (an hour without sessions
+    counts as 0; every status has all 24 hours), drawn towards the mean of all hours as
+    far as the hours differ by chance, plus
     the least-squares daily trend of the status's totals spread evenly over the hours.
     ``low`` and ``high`` lie two standard deviations of the hour's history away. The
     sessions are aggregated once to (day, hour, status) counts; all later steps run on
@@ -346,9 +348,11 @@ def hourly_forecast(sessions: DataFrame, history_days: int = 7, time_col: str =
         return hourly.sparkSession.createDataFrame(
             [], "hour_start TIMESTAMP, status STRING, forecast_sessions DOUBLE, low DOUBLE, high DOUBLE, "
                 "history_days INT")
-    n_days = min(history_days, (span["last"] - span["first"]).days + 1)
+    n_days = (span["last"] - span["first"]).days + 1
+    n_days = min(history_days or n_days, n_days)
     last = F.lit(span["last"])
     recent = hourly.where(F.col("day") > F.date_sub(last, n_days))
+    every_hour = hourly.select("status").distinct().select("status", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     stats = recent.groupBy("status", "hour").agg(
         (F.sum("n") / n_days).alias("mean"),
         (F.sum(F.col("n") * F.col("n")) / n_days).alias("mean_sq"),
@@ -358,10 +362,20 @@ def hourly_forecast(sessions: DataFrame, history_days: int = 7, time_col: str =
         F.coalesce(F.regr_slope(F.col("total"), F.unix_date(F.col("day")).cast("double")), F.lit(0.0))
         .alias("daily_trend")
     )
+    # How much of the hours' differences their own day-to-day noise doesn't explain.
+    hours = Window.partitionBy("status")
+    flat = F.avg("mean").over(hours)
+    noise = F.avg(F.col("mean_sq") - F.col("mean") * F.col("mean")).over(hours) / n_days
+    differences = F.var_samp("mean").over(hours)
+    seasonal = F.when(differences > noise, 1 - noise / differences).otherwise(0.0)
     sd = F.sqrt(F.greatest(F.lit(0.0), F.col("mean_sq") - F.col("mean") * F.col("mean")))
     out = (
-        stats.join(trend, "status")
-        .withColumn("forecast", F.greatest(F.lit(0.0), F.col("mean") + F.col("daily_trend") / 24.0))
+        every_hour.join(stats, [every_hour["status"].eqNullSafe(stats["status"]), every_hour["hour"] == stats["hour"]], "left")
+        .select(every_hour["status"], every_hour["hour"], *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("mean", "mean_sq")])
+        .join(trend.withColumnRenamed("status", "_s"), F.col("status").eqNullSafe(F.col("_s")), "left")
+        .fillna(0.0, ["daily_trend"])
+        .withColumn("expected", flat + seasonal * (F.col("mean") - flat))
+        .withColumn("forecast", F.greatest(F.lit(0.0), F.col("expected") + F.col("daily_trend") / 24.0))
         .withColumn("sd", sd)
     )
     next_day = F.unix_date(F.date_add(last, 1)).cast("bigint") * 86400

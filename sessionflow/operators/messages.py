@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.json_fields import (
     CORE_FIELDS,
-    CORRUPT_FIELD,
     JSON_OPTIONS,
     is_json_number,
     is_object,
@@ -52,10 +51,7 @@ def parse_messages(messages: DataFrame, fields=CORE_FIELDS) -> DataFrame:
     """
     if _MAP in messages.columns:
         m = F.col(_MAP)
-        parsed = F.struct(
-            *[m[f].alias(f) for f in fields],
-            F.when(m.isNull(), F.lit("not an object")).alias(CORRUPT_FIELD),
-        )
+        parsed = F.when(m.isNotNull(), F.struct(*[m[f].alias(f) for f in fields]))
         return messages.withColumn(_PARSED, parsed)
     return _fenced(messages, [*[F.col(c) for c in messages.columns],
                               parse_object(F.col("value"), fields).alias(_PARSED)])

@@ -160,7 +160,7 @@ def unknown_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.withColumn("unknown_share", F.col("unknown") / F.col("sessions"))
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, history_days: int = 7) -> DataFrame:
+def traffic_forecast(spark: SparkSession, data_dir: str, history_days: int | None = None) -> DataFrame:
     """Hourly sessions per status forecast for the day after the archive ends."""
     return A.hourly_forecast(timed_archive(spark, data_dir), history_days)
 

@@ -20,12 +20,6 @@ from sessionflow.sources.tables import read_appended, table_path, work_dir
 from sessionflow.sources.topics import read_topic
 from sessionflow.streaming import jobs as J
 
-# Longest wait for one bounded stream, in seconds.
-STREAM_TIMEOUT_S = 1800
-
-# Records printed per micro-batch by the console tap.
-TAP_ROWS = 5
-
 
 def _raw(data_dir: str) -> str:
     return table_path(data_dir, "session_messages")
@@ -40,8 +34,8 @@ def enrich_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint and console tap); returns the processed topic decoded."""
     base = work_dir(spark, "enrich")
     q = J.start_enrich(spark, _raw(data_dir), prepare_geo(read_geo(spark, data_dir)), base,
-                       f"{base}/_checkpoint", tap_rows=TAP_ROWS)
-    J.await_stream(q, STREAM_TIMEOUT_S)
+                       f"{base}/_checkpoint", tap=True)
+    J.await_stream(q)
     return J.decode_enriched(read_topic(spark, f"{base}/topic"))
 
 
@@ -52,7 +46,7 @@ def archive_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"sessionflow_archive.sessions_{base.rsplit('-', 1)[-1]}"
     q = J.start_archive(spark, _processed(data_dir), f"{base}/archive", f"{base}/quarantine",
                         f"{base}/_checkpoint", table=table)
-    J.await_stream(q, STREAM_TIMEOUT_S)
+    J.await_stream(q)
     return spark.table(table).select("msg_offset", *ARCHIVE_COLUMNS)
 
 
@@ -60,7 +54,7 @@ def ingest_analytics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the processed topic into a date-partitioned analytics table; returns it."""
     base = work_dir(spark, "ingest")
     q = J.start_ingest(spark, _processed(data_dir), f"{base}/sessions", f"{base}/_checkpoint")
-    J.await_stream(q, STREAM_TIMEOUT_S)
+    J.await_stream(q)
     cols = ["msg_offset", *ARCHIVE_COLUMNS, "event_time", "event_date"]
     return spark.read.parquet(f"{base}/sessions").select(*cols)
 
@@ -70,7 +64,7 @@ def live_timeseries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "live-minutes")
     agg = J.minute_status_counts(read_topic(spark, _processed(data_dir), stream=True))
     q = J.start_aggregate(agg, f"{base}/chart", f"{base}/_checkpoint")
-    J.await_stream(q, STREAM_TIMEOUT_S)
+    J.await_stream(q)
     return J.latest_per_key(spark.read.parquet(f"{base}/chart"), ["minute_start", "status"])
 
 
@@ -80,7 +74,7 @@ def live_breakdown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = J.country_status_counts(read_topic(spark, _raw(data_dir), stream=True),
                                   prepare_geo(read_geo(spark, data_dir)))
     q = J.start_aggregate(agg, f"{base}/counts", f"{base}/_checkpoint")
-    J.await_stream(q, STREAM_TIMEOUT_S)
+    J.await_stream(q)
     return J.latest_per_key(spark.read.parquet(f"{base}/counts"), ["country", "status"])
 
 
@@ -97,12 +91,12 @@ def run_session_stages(spark: SparkSession, data_dir: str,
     if "enrich" in chosen:
         q = J.start_enrich(spark, _raw(data_dir), prepare_geo(read_geo(spark, data_dir)), f"{base}/enrich",
                            f"{base}/_checkpoint_enrich")
-        J.await_stream(q, STREAM_TIMEOUT_S)
+        J.await_stream(q)
         processed = f"{base}/enrich/topic"
         if chosen == ["enrich"]:
             return J.decode_enriched(read_topic(spark, processed)).select(*SESSION_COLUMNS)
     q = J.start_archive(spark, processed, f"{base}/archive", f"{base}/quarantine", f"{base}/_checkpoint_archive")
-    J.await_stream(q, STREAM_TIMEOUT_S)
+    J.await_stream(q)
     return read_appended(spark, f"{base}/archive", list(ARCHIVE_COLUMNS), J.ARCHIVE_TABLE_SCHEMA)
 
 
@@ -111,8 +105,8 @@ def fan_out_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tap in one micro-batch pass; returns the archive rows."""
     base = work_dir(spark, "fan-out")
     q = J.start_enrich(spark, _raw(data_dir), prepare_geo(read_geo(spark, data_dir)), base,
-                       f"{base}/_checkpoint", archive=True, tap_rows=TAP_ROWS)
-    J.await_stream(q, STREAM_TIMEOUT_S)
+                       f"{base}/_checkpoint", archive=True, tap=True)
+    J.await_stream(q)
     return read_appended(spark, f"{base}/archive", ["msg_offset", *SESSION_COLUMNS], J.ARCHIVE_TABLE_SCHEMA)
 
 
@@ -121,7 +115,7 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "audit")
     q = J.start_enrich(spark, _raw(data_dir), prepare_geo(read_geo(spark, data_dir)), base,
                        f"{base}/_checkpoint", audit=True)
-    J.await_stream(q, STREAM_TIMEOUT_S)
+    J.await_stream(q)
     return read_appended(spark, f"{base}/audit", ["batch_id", "rows_in", "rows_out", "rows_bad"], J.AUDIT_SCHEMA)
 
 
@@ -134,8 +128,12 @@ def dedupe_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q1 = J.start_aggregate(keyed, f"{base}/first", f"{base}/_checkpoint_first")
     w = no_id.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint_no_id")
     q2 = w.trigger(availableNow=True).start(f"{base}/no_id")
-    J.await_stream(q1, STREAM_TIMEOUT_S)
-    J.await_stream(q2, STREAM_TIMEOUT_S)
+    try:
+        J.await_stream(q1)
+        J.await_stream(q2)
+    finally:
+        q1.stop()
+        q2.stop()
     firsts = J.latest_per_key(spark.read.parquet(f"{base}/first"), ["session_id"]).select("row.*")
     cols = ["msg_offset", *SESSION_COLUMNS]
     return firsts.select(*cols).unionByName(spark.read.parquet(f"{base}/no_id").select(*cols))

@@ -8,7 +8,9 @@ topic through Spark's Kafka connector (its jar must be on the classpath), mappin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -89,6 +91,11 @@ def write_topic(batch: DataFrame, path: str, fmt: str = "parquet", options: dict
     out.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{writer_id}-{int(batch_id):012d}")
 
 
-def tap(batch: DataFrame, rows: int = 20, truncate: bool = True) -> None:
-    """Print up to ``rows`` records of a batch to stdout, as a console tap does."""
-    batch.show(rows, truncate=truncate)
+def print_records(batch: DataFrame, emit: Callable[[str], None] = print) -> None:
+    """Print every record of a batch as JSON, on the executor that processes it."""
+
+    def run(rows: Iterator[Row]) -> None:
+        for row in rows:
+            emit(row.record)
+
+    batch.select(F.to_json(F.struct("*")).alias("record")).foreachPartition(run)

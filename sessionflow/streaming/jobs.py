@@ -12,7 +12,7 @@ its row from the latest batch (``latest_per_key``).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from sessionflow.operators.messages import (
     validate_sessions,
 )
 from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, spread
-from sessionflow.sources.topics import TOPIC_SCHEMA, read_topic, tap, write_topic
+from sessionflow.sources.topics import TOPIC_SCHEMA, print_records, read_topic, write_topic
 
 # Schema of the processed topic's JSON messages, as the enrichment writes them.
 ENRICHED_JSON_SCHEMA = (
@@ -57,13 +57,9 @@ def writer_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
 
-def await_stream(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for a bounded (availableNow) query to finish; raise its error, or stop it and
-    raise when it outlives ``timeout_s``."""
-    done = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination()
-    if done is False:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
+def await_stream(query: StreamingQuery) -> None:
+    """Wait for a bounded (availableNow) query to finish; raise its error."""
+    query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise err
@@ -92,7 +88,7 @@ class EnrichBatch:
 
     def __init__(self, geo: DataFrame, topic_path: str | None, quarantine_path: str, writer_id: str,
                  topic_fmt: str = "parquet", archive_path: str | None = None, audit_path: str | None = None,
-                 tap_rows: int = 0, on_error: str = "quarantine", accept: Sequence[str] = HOME_MARKET,
+                 tap: bool = False, on_error: str = "quarantine", accept: Sequence[str] = HOME_MARKET,
                  cache_batch: bool = True):
         if on_error not in ("quarantine", "fail"):
             raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -103,7 +99,7 @@ class EnrichBatch:
         self.quarantine = ReplaySafeAppend(quarantine_path, writer_id, QUARANTINE_SCHEMA)
         self.archive = ReplaySafeAppend(archive_path, writer_id, ARCHIVE_TABLE_SCHEMA) if archive_path else None
         self.audit = ReplaySafeAppend(audit_path, writer_id, AUDIT_SCHEMA) if audit_path else None
-        self.tap_rows = tap_rows
+        self.tap = tap
         self.on_error = on_error
         self.accept = tuple(accept)
         self.cache_batch = cache_batch
@@ -137,8 +133,8 @@ class EnrichBatch:
                     F.count_if(~F.col("valid")).cast("bigint").alias("rows_bad"),
                 )
                 self.audit(counts.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*"), batch_id)
-            if self.tap_rows:
-                tap(enriched.select("msg_offset", *SESSION_COLUMNS), self.tap_rows)
+            if self.tap:
+                print_records(enriched.select("msg_offset", *SESSION_COLUMNS))
         finally:
             if self.cache_batch:
                 staged.unpersist()
@@ -147,7 +143,7 @@ class EnrichBatch:
 def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str, checkpoint: str,
                  source_fmt: str = "parquet", topic_fmt: str = "parquet", available_now: bool = True,
                  trigger_interval: str = "1 second", archive: bool = False, audit: bool = False,
-                 tap_rows: int = 0, on_error: str = "quarantine",
+                 tap: bool = False, on_error: str = "quarantine",
                  source_options: dict[str, str] | None = None, cache_batch: bool = True) -> StreamingQuery:
     """Start the enrichment stage: raw topic ``source`` to the processed topic
     ``out_dir/topic``, quarantine ``out_dir/quarantine`` (plus ``out_dir/archive`` and
@@ -160,7 +156,7 @@ def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str,
         geo, f"{out_dir}/topic", f"{out_dir}/quarantine", writer_id_for(checkpoint), topic_fmt,
         archive_path=f"{out_dir}/archive" if archive else None,
         audit_path=f"{out_dir}/audit" if audit else None,
-        tap_rows=tap_rows, on_error=on_error,
+        tap=tap, on_error=on_error,
         cache_batch=cache_batch,
     )
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
@@ -222,11 +218,11 @@ def start_ingest(spark: SparkSession, source: str, table_path: str, checkpoint:
     return w.start(table_path)
 
 
-def start_console_tap(stream: DataFrame, rows: int = 20, available_now: bool = False,
-                      trigger_interval: str = "1 second") -> StreamingQuery:
-    """Print up to ``rows`` records of every micro-batch of ``stream`` to stdout (a
-    console tap beside the real sinks; it keeps no checkpoint and is for watching only)."""
-    w = stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+def start_console_tap(stream: DataFrame, available_now: bool = False, trigger_interval: str = "1 second",
+                      emit: Callable[[str], None] = print) -> StreamingQuery:
+    """Print every record of ``stream`` where it is processed (a console tap beside the
+    real sinks; it keeps no checkpoint and is for watching only)."""
+    w = stream.writeStream.foreachBatch(lambda batch, _: print_records(batch, emit))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()
 

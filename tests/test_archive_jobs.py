@@ -162,7 +162,7 @@ def test_forecast_shape(spark, folder):
     f = ar.traffic_forecast(spark, folder).collect()
     assert f and all(r.low <= r.forecast_sessions <= r.high for r in f)
     assert len({r.hour_start for r in f}) == 24
-    assert len(f) == len({(r.hour_start, r.status) for r in f})
+    assert len(f) == len({(r.hour_start, r.status) for r in f}) == 24 * len({r.status for r in f})
 
 
 def test_sessions_sql_runs_any_query(spark, folder):

@@ -4,12 +4,14 @@ messages, rounding at midpoints and time zones."""
 import datetime
 import math
 
+import oracle
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sessionflow.functions.coordinates import quantize
+from sessionflow.functions.json_fields import is_object, parse_object, parse_object_map
 from sessionflow.functions.times import epoch_to_utc_text, utc_text_to_instant
 from sessionflow.operators.enrich import enrich_sessions
 from sessionflow.operators.messages import validate_sessions
@@ -191,3 +193,15 @@ def test_repeated_keys_keep_last_value(spark):
     enriched = enrich_sessions(validate_sessions(extra_fields(msgs)).where("valid"), default_geo(spark))
     enc = json.loads(encode_sessions(enriched).collect()[0].value)
     assert enc["country"] == "Greece" and enc["app"] == {"x": [1, 2]}
+
+
+def test_only_exactly_one_object_is_a_message(spark):
+    # Made up for the test: one good object with everything that may stand around it.
+    good = '{"latitude": 1.5, "a": {"b": [1, "}"]}}'
+    texts = [good, f"  {good}\n", "{}", *(good + rest for rest in (
+        " trailing", "}", '{"a":1}', ",", " // c", "]", "],[", ',{"a":1}', " null", "," + good)),
+        good[:-1], good[:-3], "", " ", "null", "[]", f"[{good}]", "1", '"{}"', "{'a': 1}", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, value string").repartition(2)
+    got = df.select("i", is_object(parse_object(F.col("value"))).alias("s"), parse_object_map(F.col("value")).isNotNull().alias("m"))
+    found = {r.i: (r.s, r.m) for r in got.collect()}
+    assert found == {i: (oracle.parse(text) is not None,) * 2 for i, text in enumerate(texts)}

@@ -47,12 +47,12 @@ def test_restart_adds_nothing_and_new_input_lands_once(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
     geo = prepare_geo(default_geo(spark))
     _write_messages(spark, f"{landing}/a", 0, 100, bad_every=10)
-    J.await_stream(J.start_enrich(spark, landing, geo, out, ck), 300)
+    J.await_stream(J.start_enrich(spark, landing, geo, out, ck))
     assert read_topic(spark, f"{out}/topic").count() == 90
-    J.await_stream(J.start_enrich(spark, landing, geo, out, ck), 300)
+    J.await_stream(J.start_enrich(spark, landing, geo, out, ck))
     assert read_topic(spark, f"{out}/topic").count() == 90
     _write_messages(spark, f"{landing}/b", 100, 50)
-    J.await_stream(J.start_enrich(spark, landing, geo, out, ck), 300)
+    J.await_stream(J.start_enrich(spark, landing, geo, out, ck))
     topic = J.decode_enriched(read_topic(spark, f"{out}/topic"))
     assert topic.count() == 140
     assert topic.select("msg_offset").distinct().count() == 140
@@ -101,16 +101,16 @@ def test_fail_mode_raises(spark, scratch):
     q = J.start_enrich(spark, landing, prepare_geo(default_geo(spark)), f"{scratch}/out", f"{scratch}/ck",
                        on_error="fail")
     with pytest.raises(Exception, match="invalid session message at offset 0"):
-        J.await_stream(q, 300)
+        J.await_stream(q)
 
 
 def test_archive_stream_creates_and_reuses_table(spark, odd_dir, scratch):
     src = f"{odd_dir}/enriched_messages.parquet"
     table = "sessionflow_test_ns.sessions_archive"
     path = f"{scratch}/archive"
-    J.await_stream(J.start_archive(spark, src, path, f"{scratch}/q", f"{scratch}/ck", table=table), 300)
+    J.await_stream(J.start_archive(spark, src, path, f"{scratch}/q", f"{scratch}/ck", table=table))
     assert spark.catalog.databaseExists("sessionflow_test_ns")
-    J.await_stream(J.start_archive(spark, src, path, f"{scratch}/q", f"{scratch}/ck", table=table), 300)
+    J.await_stream(J.start_archive(spark, src, path, f"{scratch}/q", f"{scratch}/ck", table=table))
     got = read_appended(spark, path, ["msg_offset", *SESSION_COLUMNS]).collect()
     from sessionflow.plans import processed_topic as pt
 
@@ -143,7 +143,7 @@ def test_live_breakdown_matches_batch_and_survives_restart(spark, scratch):
 
     def run():
         agg = J.country_status_counts(read_topic(spark, landing, stream=True), geo)
-        J.await_stream(J.start_aggregate(agg, out, ck), 300)
+        J.await_stream(J.start_aggregate(agg, out, ck))
         return {(r.country, r.status): r.sessions
                 for r in J.latest_per_key(spark.read.parquet(out), ["country", "status"]).collect()}
 
@@ -227,7 +227,7 @@ def test_live_minutes_with_watermark_finalise(spark, odd_dir, scratch):
     agg = J.minute_status_counts(read_topic(spark, src, stream=True), watermark="1 minute")
     q = (agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{scratch}/ck")
          .trigger(availableNow=True).start(f"{scratch}/out"))
-    J.await_stream(q, 300)
+    J.await_stream(q)
     final = {(r.minute_start, r.status): r.sessions for r in spark.read.parquet(f"{scratch}/out").collect()}
     full = {(r.minute_start, r.status): r.sessions for r in st.live_timeseries_stream(spark, odd_dir).collect()}
     assert final and set(final) <= set(full)
@@ -238,7 +238,7 @@ def test_enrich_progress_reports_input(spark, scratch):
     landing = f"{scratch}/landing"
     _write_messages(spark, landing, 0, 40, bad_every=8)
     q = J.start_enrich(spark, landing, prepare_geo(default_geo(spark)), f"{scratch}/out", f"{scratch}/ck")
-    J.await_stream(q, 300)
+    J.await_stream(q)
     metrics = [p["observedMetrics"][J.INPUT_METRICS] for p in q.recentProgress if p["numInputRows"]]
     assert sum(m["rows_in"] for m in metrics) == 40 and max(m["last_offset"] for m in metrics) == 39
 
@@ -246,7 +246,7 @@ def test_enrich_progress_reports_input(spark, scratch):
 def test_ingest_restart_adds_nothing(spark, odd_dir, scratch):
     src = f"{odd_dir}/enriched_messages.parquet"
     for _ in range(2):
-        J.await_stream(J.start_ingest(spark, src, f"{scratch}/t", f"{scratch}/ck"), 300)
+        J.await_stream(J.start_ingest(spark, src, f"{scratch}/t", f"{scratch}/ck"))
     from sessionflow.plans import processed_topic as pt
 
     assert spark.read.parquet(f"{scratch}/t").count() == pt.archive_rows_from_messages(spark, odd_dir).count()
@@ -255,15 +255,20 @@ def test_ingest_restart_adds_nothing(spark, odd_dir, scratch):
 def test_enrich_without_batch_cache_gives_same_rows(spark, scratch, odd_dir):
     geo = prepare_geo(read_geo(spark, odd_dir))
     src = f"{odd_dir}/session_messages.parquet"
-    J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/a", f"{scratch}/cka", cache_batch=False), 300)
-    J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/b", f"{scratch}/ckb"), 300)
+    J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/a", f"{scratch}/cka", cache_batch=False))
+    J.await_stream(J.start_enrich(spark, src, geo, f"{scratch}/b", f"{scratch}/ckb"))
     assert_same_rows(J.decode_enriched(read_topic(spark, f"{scratch}/a/topic")).collect(),
                      J.decode_enriched(read_topic(spark, f"{scratch}/b/topic")).collect())
 
 
-def test_console_tap_runs(spark, scratch):
-    landing = f"{scratch}/landing"
-    _write_messages(spark, landing, 0, 5)
-    q = J.start_console_tap(read_topic(spark, landing, stream=True).select("msg_offset"), rows=3, available_now=True)
-    J.await_stream(q, 120)
-    assert sum(p["numInputRows"] for p in q.recentProgress) == 5
+def test_console_tap_prints_every_record(spark, scratch):
+    landing, printed = f"{scratch}/landing", f"{scratch}/printed"
+    _write_messages(spark, landing, 0, 50)
+
+    def emit(record):
+        with open(printed, "a") as file:
+            file.write(record + "\n")
+
+    J.await_stream(J.start_console_tap(read_topic(spark, landing, stream=True).select("msg_offset"), available_now=True, emit=emit))
+    with open(printed) as file:
+        assert sorted(json.loads(line)["msg_offset"] for line in file) == list(range(50))
