@@ -101,18 +101,19 @@ def _look_up(rows: pa.Table, index: pa.Table) -> pa.Table:
 def text_digests(documents: DataFrame) -> DataFrame:
     """``row``, ``doc_id`` and ``digest`` (SHA-256 of the text; null counts as empty) of every row.
 
-    Written to a work table first, so that row numbers stay what they are.
+    ``row`` tells a row from all others, those of other deliveries included. Written to a
+    work table first, so that it stays what it is.
     """
     path = work_dir(documents.sparkSession, "text-digests")
     documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(F.lit(path), F.monotonically_increasing_id()).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
     ).write.parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
 def _keepers(digests: DataFrame) -> DataFrame:
-    """Of each digest the row that stays (largest doc_id, then latest row) and the number of rows."""
+    """Of each digest the row that stays (largest doc_id, then largest row) and the number of rows."""
     last = F.max(F.struct("doc_id", "row"))
     return digests.groupBy("digest").agg(last.alias("keep"), F.count("*").alias("size"))
 
@@ -133,7 +134,8 @@ def index_repeats(digests: DataFrame) -> DataFrame:
 def group_texts(digests: DataFrame, index: DataFrame) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, digest`` of every row of ``digests``.
 
-    Rows whose text the index knows get its keeper. The others are grouped among
+    Rows whose text the index knows get its keeper, which may be of an earlier delivery:
+    then none of them is kept. The others are grouped among
     themselves. A bucket that many rows lead to is copied to as many tasks as they need.
     """
     buckets = F.lit((index.agg(F.max("buckets")).first()[0]) or 1)
