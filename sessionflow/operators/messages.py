@@ -25,7 +25,7 @@ from sessionflow.functions.json_fields import (
     NUMBER,
     TEXT,
 )
-from sessionflow.functions.times import epoch_in_range
+from sessionflow.functions.times import epoch_in_range, offset_text_to_instant, utc_date
 
 # Fields the enrichment owns: an incoming value of them is replaced, not carried.
 ENRICHED_FIELDS = ("country", "country_code", "status")
@@ -149,6 +149,24 @@ def validate_sessions(messages: DataFrame) -> DataFrame:
     )
 
 
+def message_verdicts(messages: DataFrame) -> DataFrame:
+    """The messages with the ``reason`` and ``valid`` of ``validate_sessions``, reading only
+    the three fields that decide them."""
+    parsed = parse_messages(messages, ("latitude", "longitude", "timestamp"))
+
+    def is_number(name):
+        return json_kind_code(_field(name)) == NUMBER
+
+    seconds = F.try_variant_get(_field("timestamp"), "$", "double")
+    reason = (
+        F.when(~is_object(F.col(_PARSED)), F.lit("not_object"))
+        .when(~is_number("latitude"), F.lit("bad_latitude"))
+        .when(~is_number("longitude"), F.lit("bad_longitude"))
+        .when(~(is_number("timestamp") & epoch_in_range(seconds)), F.lit("bad_timestamp"))
+    )
+    return parsed.select(*messages.columns, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
+
+
 def valid_sessions(messages: DataFrame) -> DataFrame:
     """Only the valid messages, decoded (``reason`` and ``valid`` dropped)."""
     return validate_sessions(messages).where(F.col("valid")).drop("reason", "valid", "corrupt")
@@ -325,6 +343,17 @@ def archive_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
+# Analytics table: archive rows with their event time, partitioned by its UTC date.
+ANALYTICS_SCHEMA = f"msg_offset BIGINT, {ARCHIVE_SCHEMA}, event_time TIMESTAMP, event_date DATE"
+
+
+def analytics_rows(rows: DataFrame) -> DataFrame:
+    """Archive rows with ``event_time`` (the timestamp text with any zone offset, as an
+    instant) and ``event_date`` (its UTC date)."""
+    timed = rows.withColumn("event_time", offset_text_to_instant(F.col("timestamp")))
+    return timed.withColumn("event_date", utc_date(F.col("event_time")))
+
+
 def enriched_fields(messages: DataFrame) -> DataFrame:
     """Processed-topic messages with the stored enrichment as text (null if absent or
     not text) and the coordinates as numbers; ``_object`` and ``_coords_ok`` flag rows

@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import offset_text_to_instant, utc_date, utc_hour_start
+from sessionflow.functions.times import utc_date, utc_hour_start
 from sessionflow.operators import analytics as A
 from sessionflow.operators.enrich import HOME_MARKET, relabel, status_of
-from sessionflow.operators.messages import ARCHIVE_COLUMNS
+from sessionflow.operators.messages import ANALYTICS_SCHEMA, ARCHIVE_COLUMNS, analytics_rows
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import overwrite_partitions, read_table, work_dir
+from sessionflow.sources.tables import ReplaySafeAppend, read_table, table_path, work_dir, write_table
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,38 +172,43 @@ def classify_status(spark: SparkSession, data_dir: str, accept: Sequence[str] =
 
 
 def archive_dedup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with exact repeats removed: one row per distinct row."""
-    return compact(archive(spark, data_dir))
-
-
-def compact(rows: DataFrame) -> DataFrame:
-    """Distinct rows over all columns (nulls equal nulls, NaN equal NaN)."""
-    return rows.select(*ARCHIVE_COLUMNS).distinct()
+    """Register the archive as a catalog table and replace that table with its distinct
+    rows; returns the table."""
+    table = "session_archive_" + work_dir(spark, "archive").rsplit("-", 1)[-1]
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_path(data_dir, 'session_archive')}'")
+    compact_table(spark, table)
+    return spark.table(table).select(*ARCHIVE_COLUMNS)
 
 
 def compact_table(spark: SparkSession, table: str) -> str:
-    """Replace the catalog table ``table`` with its distinct rows; returns the new location.
-
-    The distinct rows are written to a fresh folder under the shared folder and the table
-    is pointed at it. Nothing is deleted: the old files stay where they were for their
-    owner to remove once no reader needs them, and readers never see a half-written
-    table.
+    """Replace the catalog table ``table`` with its distinct rows (nulls equal nulls, NaN
+    equal NaN); returns the name that the old table has from then on.
+
+    Which stream and batch appended a row does not make it distinct. A table partitioned
+    by ``writer_id, batch_id`` keeps that layout, its rows gathered under the writer
+    ``compacted``, so that a stream can go on appending. Stop the stream first: rows it
+    appends meanwhile stay in the old table. Nothing is deleted; dropping the old table
+    and its files is up to their owner.
     """
-    location = work_dir(spark, "compacted") + "/" + table.replace(".", "_")
-    spark.table(table).distinct().write.parquet(location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
-    return location
-
-
-def relabel_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived sessions re-resolved against the current geo lookup."""
-    return relabel(archive(spark, data_dir).select(*ARCHIVE_COLUMNS), read_geo(spark, data_dir))
-
-
-def write_relabelled(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Write the relabelled archive as a new Parquet table at ``target``."""
-    relabel_archive(spark, data_dir).write.mode("errorifexists").parquet(target)
+    rows = spark.table(table)
+    layout = [c for c in ("writer_id", "batch_id") if c in rows.columns]
+    location = work_dir(spark, "compacted")
+    run = location.rsplit("-", 1)[-1]
+    fresh = rows.drop(*layout).distinct()
+    if layout:
+        fresh = fresh.withColumn("writer_id", F.lit("compacted")).withColumn("batch_id", F.lit(0).cast("bigint"))
+    fresh.write.partitionBy(*layout).option("path", location).saveAsTable(f"{table}_compacted_{run}")
+    old = f"{table}_before_{run}"
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {table}_compacted_{run} RENAME TO {table}")
+    return old
+
+
+def relabel_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archived sessions re-resolved against the current geo lookup, written as a new table
+    at ``target`` (by default in the shared folder); returns the table."""
+    rows = relabel(archive(spark, data_dir).select(*ARCHIVE_COLUMNS), read_geo(spark, data_dir))
+    return write_table(rows, target or work_dir(spark, "relabelled"))
 
 
 # Default query of the ad-hoc SQL job: daily sessions, users and acceptance per country.
@@ -233,24 +238,38 @@ def sessions_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_SESSIO
 DEFAULT_BACKFILL_DAYS = ("2026-03-05", "2026-03-06")
 
 
-def analytics_rows(rows: DataFrame) -> DataFrame:
-    """Archive rows with ``event_time`` (the text with any zone offset, as an instant)
-    and ``event_date`` (its UTC date)."""
-    timed = rows.select(*ARCHIVE_COLUMNS).withColumn("event_time", offset_text_to_instant(F.col("timestamp")))
-    return timed.withColumn("event_date", utc_date(F.col("event_time")))
+def load_analytics(rows: DataFrame, path: str) -> None:
+    """Load archive rows into the analytics table at ``path``, the one that
+    ``streaming.jobs.start_ingest`` feeds; loading again replaces the earlier load."""
+    ReplaySafeAppend(path, "load", partition_by=("event_date",))(analytics_rows(rows.select(*ARCHIVE_COLUMNS)), 0)
 
 
-def build_analytics_table(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Write the analytics table at ``path``, partitioned by UTC ``event_date``."""
-    analytics_rows(rows).write.mode("errorifexists").partitionBy("event_date").parquet(path)
+def read_analytics(spark: SparkSession, path: str) -> DataFrame:
+    """The analytics table; rows loaded from the archive have no ``msg_offset``."""
+    columns = ["msg_offset", *ARCHIVE_COLUMNS, "event_time", "event_date"]
+    return spark.read.schema(ANALYTICS_SCHEMA).parquet(path).select(*columns)
 
 
 def backfill_days(spark: SparkSession, rows: DataFrame, path: str, days: Sequence[str]) -> None:
     """Replace the chosen UTC days of the analytics table with one copy of each distinct
-    source row of those days. Partitions of other days are not touched."""
-    wanted = [F.lit(d).cast("date") for d in days]
-    fresh = analytics_rows(rows).where(F.col("event_date").isin(*wanted)).distinct()
-    overwrite_partitions(fresh, path, ("event_date",))
+    source row of those days; a day without source rows ends empty. Other days' files are
+    not touched.
+
+    The rows of all days are gathered once. Then each day's folder is overwritten whole,
+    with whatever streams and earlier loads put there.
+    """
+    wanted = [F.lit(day).cast("date") for day in days]
+    fresh = analytics_rows(rows.select(*ARCHIVE_COLUMNS)).where(F.col("event_date").isin(*wanted)).distinct()
+    staged = work_dir(spark, "backfill")
+    fresh.write.partitionBy("event_date").parquet(staged)
+    gathered = spark.read.schema(fresh.schema).parquet(staged)
+    for day in days:
+        of_day = gathered.where(F.col("event_date") == F.lit(day).cast("date")).drop("event_date")
+        (
+            of_day.withColumn("writer_id", F.lit("backfill")).withColumn("batch_id", F.lit(0).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy("writer_id", "batch_id").parquet(f"{path}/event_date={day}")
+        )
 
 
 def backfill_analytics_days(spark: SparkSession, data_dir: str,
@@ -259,7 +278,6 @@ def backfill_analytics_days(spark: SparkSession, data_dir: str,
     archive; returns the whole table."""
     path = work_dir(spark, "analytics") + "/sessions"
     rows = archive(spark, data_dir)
-    build_analytics_table(spark, rows, path)
+    load_analytics(rows, path)
     backfill_days(spark, rows, path, days)
-    cols = list(ARCHIVE_COLUMNS) + ["event_time", "event_date"]
-    return spark.read.parquet(path).select(*cols)
+    return read_analytics(spark, path).drop("msg_offset")

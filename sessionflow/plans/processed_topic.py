@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from sessionflow.functions.json_fields import is_object, json_text_only, parse_object_map
 from sessionflow.functions.times import utc_hour_start, utc_text_to_instant
 from sessionflow.operators.enrich import lookup_country, status_of
-from sessionflow.operators.messages import ARCHIVE_COLUMNS, archive_rows, enriched_fields, parse_messages
+from sessionflow.operators.messages import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, archive_rows, enriched_fields, parse_messages
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import ensure_checkpoint_dir, read_table, spread
+from sessionflow.sources.tables import ensure_checkpoint_dir, read_table, spread, work_dir, write_table
 
 _COLUMNS = ["msg_offset", "msg_partition", "msg_time", "value"]
 
@@ -20,9 +20,11 @@ def processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "enriched_messages").select(*_COLUMNS))
 
 
-def archive_rows_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive rows of every processed message that is a JSON object."""
-    rows, _ = archive_rows(processed(spark, data_dir))
+def archive_rows_from_messages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Archive rows of every processed message that is a JSON object; the other messages
+    are written to a new table at ``quarantine`` (by default in the shared folder)."""
+    rows, bad = archive_rows(processed(spark, data_dir))
+    write_table(bad, quarantine or work_dir(spark, "quarantine"))
     return rows.select("msg_offset", *ARCHIVE_COLUMNS)
 
 
@@ -43,34 +45,40 @@ def new_sessions(archive: DataFrame, rows: DataFrame) -> DataFrame:
     """
     solo = F.when(F.col("session_id").isNull(), F.monotonically_increasing_id())
     first = rows.groupBy(F.col("session_id"), solo.alias("_solo")).agg(
-        F.min_by(F.struct(*[F.col(c) for c in ARCHIVE_COLUMNS]), F.col("msg_offset")).alias("_r")
+        F.min_by(F.struct("msg_offset", *ARCHIVE_COLUMNS), F.col("msg_offset")).alias("_r")
     )
     held = archive.select("session_id").where(F.col("session_id").isNotNull()).distinct()
     return first.join(held, "session_id", "left_anti").select("_r.*")
 
 
 def archive_merge_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive merged with processed sessions it does not hold yet."""
-    archive = read_table(spark, data_dir, "session_archive").select(*ARCHIVE_COLUMNS)
-    rows, _ = archive_rows(processed(spark, data_dir))
-    return archive.unionByName(new_sessions(archive, rows))
+    """A new archive table: the archive merged with processed sessions it does not hold yet."""
+    path = work_dir(spark, "merged")
+    write_table(read_table(spark, data_dir, "session_archive").select(*ARCHIVE_COLUMNS), path)
+    merge_into_archive(spark, path, processed(spark, data_dir))
+    return read_merged(spark, path).select(*ARCHIVE_COLUMNS)
+
+
+def read_merged(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive with the ``msg_offset`` of the rows that merges added, else null."""
+    return spark.read.schema(f"msg_offset BIGINT, {ARCHIVE_SCHEMA}").parquet(archive_path)
 
 
 def merge_into_archive(spark: SparkSession, archive_path: str, messages: DataFrame) -> int:
     """Append to the Parquet archive at ``archive_path`` the processed sessions it does
     not hold yet. A second merge of the same messages adds nothing. Returns rows added.
 
-    Archive rows without a session id cannot be matched, so they are added only once:
-    messages whose value text is already archived under a null id are skipped.
+    Messages without a session id are all added. The rows keep their ``msg_offset``, by
+    which a later merge knows them.
     """
     ensure_checkpoint_dir(spark)
-    archive = spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    archive = read_merged(spark, archive_path)
     rows, _ = archive_rows(messages)
-    with_id = new_sessions(archive, rows).where(F.col("session_id").isNotNull())
-    no_id = rows.where(F.col("session_id").isNull()).select(*ARCHIVE_COLUMNS).exceptAll(
-        archive.where(F.col("session_id").isNull())
-    )
-    fresh = with_id.unionByName(no_id).checkpoint(eager=True)
+    merged = archive.where("session_id IS NULL AND msg_offset IS NOT NULL").select(
+        F.col("msg_offset").alias("_merged")).distinct()
+    fresh = new_sessions(archive, rows)
+    again = fresh["session_id"].isNull() & (fresh["msg_offset"] == merged["_merged"])
+    fresh = fresh.join(merged, again, "left_anti").checkpoint(eager=True)
     n = fresh.count()
     if n:
         fresh.write.mode("append").parquet(archive_path)

@@ -21,13 +21,13 @@ from sessionflow.operators.messages import (
     encode_sessions,
     extra_fields,
     field_inventory,
+    message_verdicts,
     parse_messages,
     preserve_extra_fields,
     valid_sessions,
-    validate_sessions,
 )
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_table, spread
+from sessionflow.sources.tables import read_table, spread, work_dir, write_table
 
 _COLUMNS = ["msg_offset", "msg_partition", "msg_time", "value"]
 
@@ -43,14 +43,29 @@ def decode_session_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                     "timestamp", "corrupt")
 
 
-def validate_session_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity verdict and first rejection reason of every raw message."""
-    return validate_sessions(messages(spark, data_dir)).select("msg_offset", "valid", "reason")
+def validate_session_messages(spark: SparkSession, data_dir: str, on_error: str = "quarantine",
+                              quarantine: str | None = None) -> DataFrame:
+    """Validity verdict and first rejection reason of every raw message.
+
+    Invalid messages are written with value and reason to a new table at ``quarantine`` (by
+    default in the shared folder). With ``on_error="fail"`` the first of them, by offset,
+    raises a ``ValueError`` instead.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    checked = message_verdicts(messages(spark, data_dir))
+    bad = checked.where(~F.col("valid")).drop("valid")
+    if on_error == "quarantine":
+        write_table(bad, quarantine or work_dir(spark, "quarantine"))
+    else:
+        for first in bad.orderBy("msg_offset").limit(1).collect():
+            raise ValueError(f"invalid session message at offset {first.msg_offset}: {first.reason}")
+    return checked.select("msg_offset", "valid", "reason")
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid raw messages per rejection reason, with counts and offset range."""
-    bad = validate_sessions(messages(spark, data_dir)).where(F.col("reason").isNotNull())
+    bad = message_verdicts(messages(spark, data_dir)).where(F.col("reason").isNotNull())
     return bad.groupBy("reason").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("msg_offset").alias("distinct_offsets"),
@@ -62,7 +77,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the enrichment: every raw message it cannot enrich, with its
     offset, partition, time, text and first rejection reason."""
-    bad = validate_sessions(messages(spark, data_dir)).where(F.col("reason").isNotNull())
+    bad = message_verdicts(messages(spark, data_dir)).where(F.col("reason").isNotNull())
     return bad.select("msg_offset", "msg_partition", "msg_time", "value", "reason")
 
 
@@ -220,10 +235,11 @@ def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         json_text(F.col("_p")["user_id"]).alias("user_id"),
         json_text(F.col("_p")["session_id"]).alias("session_id"),
     ).where(F.col("user_id").isNotNull())
-    counts = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("session_id").alias("sessions")
-    )
-    return A.top_values(counts, "user_id", k, "messages").select("rank", "user_id", "messages", "sessions")
+    top = A.top_values(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages")), "user_id", k, "messages")
+    # Only the sessions of the k leaders are told apart.
+    sessions = rows.join(F.broadcast(top.select("user_id")), "user_id", "left_semi").groupBy("user_id").agg(
+        F.count_distinct("session_id").alias("sessions"))
+    return top.join(sessions, "user_id").select("rank", "user_id", "messages", "sessions")
 
 
 def geo_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.enrich import prepare_geo
 from sessionflow.operators.messages import ARCHIVE_COLUMNS, SESSION_COLUMNS
+from sessionflow.plans.archive_reports import read_analytics
 from sessionflow.sources.geo import read_geo
 from sessionflow.sources.tables import read_appended, table_path, work_dir
 from sessionflow.sources.topics import read_topic
@@ -55,8 +56,7 @@ def ingest_analytics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "ingest")
     q = J.start_ingest(spark, _processed(data_dir), f"{base}/sessions", f"{base}/_checkpoint")
     J.await_stream(q)
-    cols = ["msg_offset", *ARCHIVE_COLUMNS, "event_time", "event_date"]
-    return spark.read.parquet(f"{base}/sessions").select(*cols)
+    return read_analytics(spark, f"{base}/sessions")
 
 
 def live_timeseries_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.functions.json_fields import is_object, json_text_only
-from sessionflow.functions.times import offset_text_to_instant, utc_date, utc_minute_start, utc_text_to_instant
+from sessionflow.functions.times import utc_minute_start, utc_text_to_instant
 from sessionflow.operators.enrich import HOME_MARKET, enrich_sessions, lookup_country, status_of
 from sessionflow.operators.messages import (
     ARCHIVE_COLUMNS,
     SESSION_COLUMNS,
+    analytics_rows,
     archive_rows,
     encode_sessions,
     extra_fields,
@@ -193,29 +194,28 @@ def start_archive(spark: SparkSession, source: str, archive_path: str, quarantin
     return w.start()
 
 
-def analytics_stream(stream: DataFrame) -> DataFrame:
-    """Processed messages to analytics rows: archive columns, ``event_time`` (timestamp
-    text with any zone offset, as an instant) and its UTC ``event_date``."""
-    rows, _ = archive_rows(stream.select(*TOPIC_SCHEMA.fieldNames()))
-    timed = rows.select("msg_offset", *ARCHIVE_COLUMNS).withColumn(
-        "event_time", offset_text_to_instant(F.col("timestamp")))
-    return timed.withColumn("event_date", utc_date(F.col("event_time")))
+class IngestBatch:
+    """``foreachBatch`` body of the analytics ingestion: processed messages to rows with
+    their event time, appended once per batch under their UTC ``event_date``."""
+
+    def __init__(self, table_path: str, writer_id: str):
+        self.append = ReplaySafeAppend(table_path, writer_id, partition_by=("event_date",))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows, _ = archive_rows(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))
+        self.append(analytics_rows(rows.select("msg_offset", *ARCHIVE_COLUMNS)), batch_id)
 
 
 def start_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str, source_fmt: str = "parquet",
                  available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
     """Keep a Parquet analytics table partitioned by ``event_date`` fed from the processed
-    topic. The file sink commits each batch once through its own log; rows without an
-    event time land in the null partition."""
-    rows = analytics_stream(read_topic(spark, source, stream=True, fmt=source_fmt))
-    w = (
-        rows.writeStream.format("parquet")
-        .partitionBy("event_date")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    topic. A replayed batch replaces its own rows; rows without an event time land in the
+    null partition. Days of the table can be backfilled while no batch runs."""
+    stream = read_topic(spark, source, stream=True, fmt=source_fmt)
+    body = IngestBatch(table_path, writer_id_for(checkpoint))
+    w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
-    return w.start(table_path)
+    return w.start()
 
 
 def start_console_tap(stream: DataFrame, available_now: bool = False, trigger_interval: str = "1 second",
@@ -308,7 +308,7 @@ def first_arrivals(raw: DataFrame, geo: DataFrame, accept: Sequence[str] = HOME_
 
 
 __all__ = [
-    "ArchiveBatch", "ChangelogSink", "EnrichBatch", "SchemaMismatch", "analytics_stream", "await_stream",
+    "ArchiveBatch", "ChangelogSink", "EnrichBatch", "IngestBatch", "SchemaMismatch", "await_stream",
     "country_status_counts", "decode_enriched", "first_arrivals", "latest_per_key", "minute_status_counts",
     "start_aggregate", "start_archive", "start_enrich", "start_ingest", "writer_id_for",
 ]

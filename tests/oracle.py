@@ -26,6 +26,15 @@ def parse(value):
     return o if isinstance(o, dict) else None
 
 
+def archive_row(message):
+    """The message's offset and archive columns, or None if it is not one JSON object."""
+    o = parse(message["value"])
+    if o is None:
+        return None
+    columns = [number(o.get(c)) if c in ("latitude", "longitude") else text(o.get(c)) for c in OWNED]
+    return (message["msg_offset"], *columns)
+
+
 def is_number(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 

@@ -7,9 +7,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from oracle import archive_row
 from sessionflow.plans import archive_reports as ar
 from sessionflow.plans import processed_topic as pt
 from sessionflow.plans import raw_topic as rt
@@ -129,23 +131,49 @@ def test_compact_table_swaps_location(spark, folder, scratch):
     name = f"sessionflow_test_ns.archive_{os.path.basename(scratch).replace('-', '_')}"
     spark.sql("CREATE NAMESPACE IF NOT EXISTS sessionflow_test_ns")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    location = ar.compact_table(spark, name)
+    old = ar.compact_table(spark, name)
     assert spark.table(name).count() == src.distinct().count()
-    assert location != path and spark.read.parquet(path).count() == src.count()
+    assert spark.table(old).count() == spark.read.parquet(path).count() == src.count()
     ar.compact_table(spark, name)
     assert spark.table(name).count() == src.distinct().count()
 
 
-def test_merge_adds_only_new_sessions_once(spark, folder, scratch):
+def test_merge_adds_only_new_sessions_once(spark, folder, archive_rows, scratch):
     path = f"{scratch}/archive"
     archive = spark.read.parquet(f"{folder}/session_archive.parquet")
     archive.write.parquet(path)
     messages = pt.processed(spark, folder)
     added = pt.merge_into_archive(spark, path, messages)
-    merged = spark.read.parquet(path)
+    merged = pt.read_merged(spark, path)
     assert merged.count() == archive.count() + added
     assert pt.merge_into_archive(spark, path, messages) == 0
-    assert_same_rows(merged.collect(), pt.archive_merge_new_sessions(spark, folder).collect())
+
+    held = {r["session_id"] for r in archive_rows}
+    expected = [tuple(r.values()) for r in archive_rows]
+    for message in messages.orderBy("msg_offset").collect():
+        row = archive_row(message)
+        if row is not None and (row[1] is None or row[1] not in held):
+            held.add(row[1])
+            expected.append(row[1:])
+    assert_same_rows(merged.drop("msg_offset").collect(), expected)
+    assert_same_rows(pt.archive_merge_new_sessions(spark, folder).collect(), expected)
+
+
+def test_quarantines_and_fail_mode(spark, folder, scratch):
+    rt.validate_session_messages(spark, folder, quarantine=f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    bad = rt.valid_sessions(rt.messages(spark, folder)).select("msg_offset")
+    every = rt.messages(spark, folder).select("msg_offset")
+    assert_same_rows(raw.select("msg_offset").collect(), every.exceptAll(bad).collect())
+    assert raw.where("reason IS NULL").isEmpty()
+    first = raw.agg(F.min("msg_offset")).first()[0]
+    with pytest.raises(ValueError, match=f"offset {first}:"):
+        rt.validate_session_messages(spark, folder, on_error="fail")
+
+    pt.archive_rows_from_messages(spark, folder, f"{scratch}/processed")
+    messages = pt.processed(spark, folder).collect()
+    assert_same_rows(spark.read.parquet(f"{scratch}/processed").select("msg_offset").collect(),
+                     [(m.msg_offset,) for m in messages if archive_row(m) is None])
 
 
 def test_relabel_and_classify(spark, folder, archive_rows):
@@ -213,10 +241,16 @@ def test_forecast_beats_flat_mean_on_held_out_day(spark, data_root, scale):
 
 def test_write_relabelled_table(spark, folder, scratch):
     target = f"{scratch}/relabelled"
-    ar.write_relabelled(spark, folder, target)
-    assert_same_rows(spark.read.parquet(target).collect(), ar.relabel_archive(spark, folder).collect())
-    with pytest.raises(Exception):
-        ar.write_relabelled(spark, folder, target)
+    rows = ar.relabel_archive(spark, folder, target).collect()
+    assert_same_rows(spark.read.parquet(target).collect(), rows)
+    places = {}
+    for g in sorted(pq.read_table(f"{folder}/geo_points.parquet").to_pylist(), key=lambda g: g["place_id"]):
+        places.setdefault((g["lat"], g["lon"]), (g["country"], g["country_code"]))
+    for r in rows:
+        key = None if None in (r.latitude, r.longitude) else (round(r.latitude, 4), round(r.longitude, 4))
+        assert (r.country, r.country_code) == places.get(key, ("Unknown", "Unknown"))
+    with pytest.raises(AnalysisException):
+        ar.relabel_archive(spark, folder, target)
 
 
 def test_processing_freshness(spark, folder):

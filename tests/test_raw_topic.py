@@ -205,10 +205,7 @@ def test_archive_rows_and_consistency(spark, folder, tables):
         o = O.parse(m["value"])
         if o is None:
             continue
-        rows.append((m["msg_offset"], O.text(o.get("session_id")), O.text(o.get("user_id")),
-                     O.text(o.get("device_type")), O.number(o.get("latitude")), O.number(o.get("longitude")),
-                     O.text(o.get("timestamp")), O.text(o.get("country")), O.text(o.get("country_code")),
-                     O.text(o.get("status"))))
+        rows.append(O.archive_row(m))
         if O.is_number(o.get("latitude")) and O.is_number(o.get("longitude")):
             g = O.lookup(tables["best"], o["latitude"], o["longitude"])
             ec, ecc = (g["country"], g["country_code"]) if g else ("Unknown", "Unknown")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from oracle import archive_row
 from sessionflow.operators.enrich import prepare_geo
 from sessionflow.operators.messages import SESSION_COLUMNS
 from sessionflow.plans import archive_reports as ar
@@ -191,22 +192,62 @@ def test_stages_chain_through_topic(spark, odd_dir):
         st.run_session_stages(spark, odd_dir, ["nope"])
 
 
-def test_backfill_touches_only_chosen_days(spark, small_dir, scratch):
-    path = f"{scratch}/analytics"
-    rows = spark.read.parquet(f"{small_dir}/session_archive.parquet")
-    ar.build_analytics_table(spark, rows, path)
-    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("event_date=")}
-    ar.backfill_days(spark, rows, path, ["2026-03-05"])
-    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("event_date=")}
-    for d in before:
-        if d != "event_date=2026-03-05":
-            assert before[d] == after[d], d
-    assert before["event_date=2026-03-05"] != after["event_date=2026-03-05"]
-    table = spark.read.parquet(path)
-    day = table.where("event_date = DATE'2026-03-05'")
-    assert day.count() == day.distinct().count()
-    other = table.where("event_date IS NULL OR event_date <> DATE'2026-03-05'").count()
-    assert other == ar.analytics_rows(rows).where("event_date IS NULL OR event_date <> DATE'2026-03-05'").count()
+def _files_by_day(path):
+    found = {}
+    for folder, _, names in os.walk(path):
+        day = os.path.relpath(folder, path).split(os.sep)[0]
+        found.setdefault(day, set()).update(f"{folder}/{n}" for n in names if n.endswith(".parquet"))
+    return found
+
+
+def test_one_analytics_table_is_ingested_and_backfilled(spark, small_dir, scratch):
+    """Ingest, backfill two days (the archive holds no row of the second), ingest more."""
+    path, landing, backfilled = f"{scratch}/analytics", f"{scratch}/landing", ("2026-03-14", "2026-03-16")
+    topic = spark.read.parquet(f"{small_dir}/enriched_messages.parquet")
+    archive = spark.read.parquet(f"{small_dir}/session_archive.parquet")
+
+    def ingest(messages):
+        messages.write.mode("append").parquet(landing)
+        J.await_stream(J.start_ingest(spark, landing, path, f"{scratch}/ck"))
+
+    def expected(messages):
+        return [r for r in map(archive_row, messages.orderBy("msg_offset").collect()) if r is not None]
+
+    def day(row):
+        return row[6][:10] if row[6] and row[6].endswith("+0000") else None
+
+    first, second = topic.where("msg_offset % 2 = 0"), topic.where("msg_offset % 2 = 1")
+    ingest(first)
+    before = _files_by_day(path)
+    assert all(before[f"event_date={d}"] for d in backfilled)
+    ar.backfill_days(spark, archive, path, backfilled)
+    after = _files_by_day(path)
+    assert {d for d in before if before[d] != after.get(d)} == {f"event_date={d}" for d in backfilled}
+    ingest(second)
+
+    kept = [r for r in expected(first) if day(r) not in backfilled]
+    loaded = {(None, *r) for r in archive.collect() if day((None, *r)) in backfilled}
+    got = ar.read_analytics(spark, path)
+    assert_same_rows(got.drop("event_time", "event_date").collect(), kept + list(loaded) + expected(second))
+    dates = got.where("timestamp LIKE '%+0000'").select("event_date", F.expr("try_cast(left(timestamp, 10) AS DATE)"))
+    assert all(stored == expected_date for stored, expected_date in dates.collect())
+
+
+def test_compaction_of_the_archive_a_stream_made(spark, odd_dir, scratch):
+    source = f"{odd_dir}/enriched_messages.parquet"
+    table = f"sessionflow_test_ns.streamed_{os.path.basename(scratch).replace('-', '_')}"
+
+    def archive(checkpoint):
+        J.await_stream(J.start_archive(spark, source, f"{scratch}/a", f"{scratch}/q", checkpoint, table=table))
+
+    archive(f"{scratch}/ck1")
+    distinct = spark.table(table).drop("writer_id", "batch_id").distinct().count()
+    archive(f"{scratch}/ck2")
+    total = spark.table(table).count()
+    old = ar.compact_table(spark, table)
+    assert spark.table(table).count() == distinct < total == spark.table(old).count()
+    archive(f"{scratch}/ck3")
+    assert spark.table(table).count() == distinct + total // 2
 
 
 def test_geo_lookup_is_broadcast_without_python(spark, small_dir):
