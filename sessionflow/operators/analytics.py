@@ -63,7 +63,9 @@ def breakdown_rollup(sessions: DataFrame, outer: str, inner: str) -> DataFrame:
     ``level`` 0 is a pair, 1 an ``outer`` subtotal (``inner`` null), 2 the total; a null
     value inside a level is a real group, told apart by the level.
     """
-    agg = sessions.rollup(outer, inner).agg(*_measures(), F.grouping_id().alias("_gid"))
+    pairs = sessions.groupBy(outer, inner).agg(*_measures())
+    agg = pairs.rollup(outer, inner).agg(F.sum("sessions").alias("sessions"), F.sum("accepted").alias("accepted"),
+                                         F.grouping_id().alias("_gid"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
     return _rate(agg).select(level.alias("level"), outer, inner, "sessions", "accepted", "acceptance_rate")
 
@@ -71,7 +73,8 @@ def breakdown_rollup(sessions: DataFrame, outer: str, inner: str) -> DataFrame:
 def breakdown_cube(sessions: DataFrame, first: str, second: str) -> DataFrame:
     """Session counts for every combination of two dimensions: ``level`` 0 both, 1 only
     ``first``, 2 only ``second``, 3 the total."""
-    agg = sessions.cube(first, second).agg(F.count(F.lit(1)).alias("sessions"), F.grouping_id().alias("_gid"))
+    pairs = sessions.groupBy(first, second).agg(F.count(F.lit(1)).alias("sessions"))
+    agg = pairs.cube(first, second).agg(F.sum("sessions").alias("sessions"), F.grouping_id().alias("_gid"))
     return agg.select(F.col("_gid").cast("int").alias("level"), first, second, "sessions")
 
 
@@ -98,18 +101,21 @@ def daily_status(sessions: DataFrame, time_col: str = "event_time") -> DataFrame
 
 def sessions_per_user(sessions: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Per non-null user: sessions, accepted, first and last event time, distinct
-    countries and devices."""
-    return (
-        sessions.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
-            _accepted().alias("accepted"),
-            F.min(time_col).alias("first_seen"),
-            F.max(time_col).alias("last_seen"),
-            F.count_distinct("country").alias("countries"),
-            F.count_distinct("device_type").alias("devices"),
-        )
+    countries and devices. Sessions are first counted per user, country and device, so
+    that the distinct counts see few rows of a busy user."""
+    per_place = sessions.where(F.col("user_id").isNotNull()).groupBy("user_id", "country", "device_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        _accepted().alias("accepted"),
+        F.min(time_col).alias("first_seen"),
+        F.max(time_col).alias("last_seen"),
+    )
+    return per_place.groupBy("user_id").agg(
+        F.sum("sessions").alias("sessions"),
+        F.sum("accepted").alias("accepted"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count_distinct("country").alias("countries"),
+        F.count_distinct("device_type").alias("devices"),
     )
 
 
