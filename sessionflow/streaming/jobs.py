@@ -55,7 +55,7 @@ INPUT_METRICS = "enrich_input"
 
 def writer_id_for(checkpoint: str) -> str:
     """A stable writer id for the stream whose checkpoint is at ``checkpoint``."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
 def await_stream(query: StreamingQuery) -> None:

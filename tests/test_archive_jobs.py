@@ -275,3 +275,15 @@ def test_processing_freshness(spark, folder):
         vals = hours[r.hour_start]
         assert r.messages == len(vals) and abs(r.max_delay - max(vals)) < 1e-6
         assert _rank_ok(vals, r.p50_delay, 0.5, 0.01) and _rank_ok(vals, r.p90_delay, 0.9, 0.01)
+
+
+def test_backfilled_days_hold_each_distinct_row_once(spark, folder, archive_rows):
+    kept, chosen = [], set()
+    for r in archive_rows:
+        time = _event_time(r["timestamp"])
+        row = (*r.values(), time, time and time.date())
+        if str(row[-1]) in ar.DEFAULT_BACKFILL_DAYS:
+            chosen.add(row)
+        else:
+            kept.append(row)
+    assert_same_rows(ar.backfill_analytics_days(spark, folder).collect(), kept + list(chosen))
