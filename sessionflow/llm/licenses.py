@@ -5,6 +5,10 @@ through it, the automaton's state gives the longest run ending at each word that
 any known text. Long runs that follow each other in both texts are chained, so that a
 notice is recognised although names, years or line breaks were changed. The share of the
 known text that a chain covers is its score.
+
+Known texts are whole notices and the short sentences that name a licence. Those of sibling
+licences differ in a word or two, so each also lists the words that tell it apart, and of
+the known texts found in the same words only the one that covers most of them counts.
 """
 
 from __future__ import annotations
@@ -48,16 +52,72 @@ NOTICES = {
         materials provided with the distribution.""",
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "gpl-3": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-        General Public License for more details.""",
     "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
-    "cc-by-nc": """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.""",
 }
 
+#: The notice of the GNU licences, and by label their names and versions. Without a version the label says only which licence it is.
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+    {name} as published by the Free Software Foundation, either version {version} of the License, or (at
+    your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+    WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+    {name} for more details."""
+GNU = {
+    "gpl-3": ("General Public License", "3"), "gpl": ("General Public License", ""),
+}
+
+#: The notice of the Creative Commons licences, and by label the spellings of what follows "Attribution" in their names.
+CC_NOTICE = "This work is licensed under the Creative Commons Attribution {terms} 4.0 International License."
+CC = {
+    "cc-by-nc": ("NonCommercial", "Non-Commercial"),
+}
+
+NOTICES |= {label: GNU_NOTICE.format(name=name, version=version) for label, (name, version) in GNU.items()}
+NOTICES |= {label: CC_NOTICE.format(terms=terms[0]) for label, terms in CC.items()}
+
+#: Other licences' names as short sentences have them.
+NAMES = {
+    "mit": ("MIT License",),
+    "apache-2": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "bsd": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "2-Clause BSD License", "3-Clause BSD License"),
+    "isc": ("ISC License",),
+    "mpl-2": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+}
+
+
+@dataclass(frozen=True)
+class Known:
+    """A known text of a licence, and phrases that must all stand where it is found."""
+
+    label: str
+    text: str
+    telling: tuple[str, ...] = ()
+
+
+def known_texts() -> list[Known]:
+    """``NOTICES``, and the short sentences that name each licence."""
+    telling = {label: (f"GNU {name}", *([f"version {version}"] if version else [])) for label, (name, version) in GNU.items()}
+    telling |= {label: (f"Commons Attribution {terms[0]}",) for label, terms in CC.items()}
+    known = [Known(label, text, telling.get(label, ())) for label, text in NOTICES.items()]
+    for label, names in NAMES.items():
+        verbs = ("licensed", "released", "distributed", "published", "available")
+        known += [Known(label, f"{verb} under the {name}", (name,)) for name in names for verb in verbs]
+    for label, (name, version) in GNU.items():
+        short = label.split("-")[0]
+        names = [f"GNU {name}"]
+        if version:
+            names = [f"{x} {v}{version}" for x in (f"GNU {name}", f"GNU {short}", short) for v in ("version ", "v", "")]
+            names.append(f"version {version} of the GNU {name}")
+        known += [Known(label, f"licensed under the {x}", (x,)) for x in names]
+    for label, spellings in CC.items():
+        for terms in spellings:
+            name = f"Creative Commons Attribution {terms}"
+            known += [Known(label, f"This work is licensed under {article} {name}", (name,)) for article in ("the", "a")]
+        short = label.replace("-", " ")
+        known += [Known(label, f"licensed under {short} {version}", (f"{short} {version}",)) for version in ("4.0", "3.0", "2.5", "2.0")]
+    return known
+
+
 #: Words of a run that counts, words that may lie between two runs of a chain, and the share of a notice that a chain covers.
 LEAST_RUN = 5
 MOST_GAP = 30
@@ -139,17 +199,22 @@ class RunFinder:
 class LicenseFinder:
     """Finds phrases and notices in texts."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        texts = [*phrases, *notices.values()]
+    def __init__(self, phrases: dict[str, str], notices: list[Known]):
+        texts = [*phrases, *(notice.text for notice in notices)]
         words, bounds = hash_words(pa.array(texts, pa.string()), ALPHANUMERIC)
         parts = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
         self.phrases = list(zip(parts, phrases.values()))
-        self.labels, self.sizes = list(notices), [len(x) for x in parts[len(phrases) :]]
+        self.labels, self.sizes = [notice.label for notice in notices], [len(x) for x in parts[len(phrases) :]]
+        self.telling = [[self._key(phrase) for phrase in notice.telling] for notice in notices]
         self.finder = RunFinder([x.tolist() for x in parts[len(phrases) :]])
         self.maybe = np.zeros(1 << 16, bool)
         self.known = np.unique(words[bounds[len(phrases)] :])
         self.maybe[(self.known & np.uint64(0xFFFF)).astype(np.int64)] = True
 
+    @staticmethod
+    def _key(phrase: str) -> bytes:
+        return hash_words(pa.array([phrase], pa.string()), ALPHANUMERIC)[0].tobytes()
+
     def places(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, str]]:
         """``(text, first word, label)`` of every phrase."""
         found = []
@@ -162,7 +227,7 @@ class LicenseFinder:
         return sorted(found)
 
     def notices(self, words: np.ndarray, bounds: np.ndarray) -> dict[int, list[dict]]:
-        """By text the notices of which a chain of runs covers enough."""
+        """By text the notices of which a chain of runs covers enough, each word counting for one notice."""
         known = self.maybe[(words & np.uint64(0xFFFF)).astype(np.int64)]
         at = np.flatnonzero(known)
         known[at] = np.isin(words[at], self.known)
@@ -177,12 +242,24 @@ class LicenseFinder:
             for end, length, ends in self.finder.runs(words[a:b].tolist()):
                 for notice, there in ends.items():
                     runs.setdefault((text, notice), []).append((a + end + 1 - length - int(bounds[text]), there + 1 - length, length))
-        found: dict[int, list[dict]] = {}
-        for (text, notice), own in sorted(runs.items()):
-            for start, end, covered in chains(own):
+        chained: dict[int, list[tuple]] = {}
+        for (text, notice), own in runs.items():
+            for start, end, covered, parts in chains(own):
                 if covered >= LEAST_SHARE * self.sizes[notice]:
-                    share = covered / self.sizes[notice]
-                    found.setdefault(text, []).append({"label": self.labels[notice], "start": start, "end": end, "share": share})
+                    # Runs too short to count may hold the telling words.
+                    near = words[max(bounds[text], bounds[text] + start - LEAST_RUN) : min(bounds[text + 1], bounds[text] + end + LEAST_RUN)]
+                    if all(has_words(near, phrase) for phrase in self.telling[notice]):
+                        order = -covered, -len(self.telling[notice]), -covered / self.sizes[notice], notice, start
+                        chained.setdefault(text, []).append((order, end, parts))
+        found: dict[int, list[dict]] = {}
+        for text, own in chained.items():
+            taken: set[int] = set()
+            for (_, _, share, notice, start), end, parts in sorted(own):
+                there = {i for a, b in parts for i in range(a, b)}
+                if 2 * len(there & taken) < len(there):
+                    taken |= there
+                    found.setdefault(text, []).append({"label": self.labels[notice], "start": start, "end": end, "share": -share})
+            found[text].sort(key=lambda x: (x["start"], x["end"]))
         return found
 
     def find(self, texts: pa.Array) -> list[pa.Array]:
@@ -200,30 +277,42 @@ class LicenseFinder:
         ]
 
 
-def chains(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """``(start, end, words covered)`` of runs ``(start, start in the notice, length)`` chained in order.
+def has_words(words: np.ndarray, phrase: bytes) -> bool:
+    """Whether the words (hashes) of ``phrase`` stand there one after another."""
+    data, at = words.tobytes(), -1
+    while (at := data.find(phrase, at + 1)) >= 0:
+        if at % words.itemsize == 0:
+            return True
+    return False
+
+
+def chains(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
+    """``(start, end, words covered, runs)`` of runs ``(start, start in the notice, length)`` chained in order.
 
     A run continues the chain if it starts after it in the text, at most ``MOST_GAP`` words
     on, and further on in the notice; otherwise it begins another.
     """
-    found: list[tuple[int, int, int]] = []
-    end = reach = -1
+    found: list[tuple[int, int, int, list[tuple[int, int]]]] = []
+    begin = end = reach = -1
     for start, there, length in sorted(runs):
         cut = max(0, end - start, reach - there) if found else 0
-        if found and there + length > reach and start + length > end and start - end <= MOST_GAP and cut < length:
-            found[-1] = found[-1][0], start + length, found[-1][2] + length - cut
+        if found and there > begin and there + length > reach and start + length > end and start - end <= MOST_GAP and cut < length:
+            first, _, covered, parts = found[-1]
+            parts.append((start, start + length))
+            found[-1] = first, start + length, covered + length - cut, parts
         elif found and start + length <= end:
             continue
         else:
-            found.append((start, start + length, length))
+            found.append((start, start + length, length, [(start, start + length)]))
+            begin = there
         end, reach = start + length, there + length
     return found
 
 
 @functools.cache
 def known_licenses() -> LicenseFinder:
-    """The worker's finder of ``PHRASES`` and ``NOTICES``."""
-    return LicenseFinder(PHRASES, NOTICES)
+    """The worker's finder of ``PHRASES`` and ``known_texts``."""
+    return LicenseFinder(PHRASES, known_texts())
 
 
 def find_licenses(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -63,6 +63,21 @@ def test_licenses(documents, odd_texts):
     assert not any(r.notices or r.phrase_starts for r in got[2:])
 
 
+def test_licenses_named_in_a_sentence(documents):
+    cc = "This work is licensed under the Creative Commons Attribution"
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl-3"],
+        "This work is licensed under the GNU General Public License.": ["gpl"],
+        "Released under the BSD License": ["bsd"],
+        f"{cc}-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "This work is licensed under the terms of the house": [],
+        **{NOTICES[label]: [label] for label in NOTICES},
+        NOTICES["gpl-3"].replace("version 3", "version 1"): ["gpl"],
+    }
+    got = find_licenses(documents(list(lines))).orderBy("doc_id").collect()
+    assert {line: [x.label for x in r.notices] for line, r in zip(lines, got)} == lines
+
+
 def test_personal_data(documents, odd_texts):
     # Made-up or published example data.
     texts = ["😀 a.b@c.org, x@y", "1.2.3.4 1.2.3.256", "card 4111 1111 1111 1111 4111111111111112", "+44 20 7946 0958",
