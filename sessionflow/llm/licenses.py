@@ -63,13 +63,21 @@ GNU_NOTICE = """This program is free software: you can redistribute it and/or mo
     WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
     {name} for more details."""
 GNU = {
-    "gpl-3": ("General Public License", "3"), "gpl": ("General Public License", ""),
+    "gpl-2": ("General Public License", "2"), "gpl-3": ("General Public License", "3"), "gpl": ("General Public License", ""),
+    "lgpl-2": ("Lesser General Public License", "2.1"), "lgpl-3": ("Lesser General Public License", "3"),
+    "lgpl": ("Lesser General Public License", ""), "agpl-3": ("Affero General Public License", "3"),
+    "agpl": ("Affero General Public License", ""),
 }
 
 #: The notice of the Creative Commons licences, and by label the spellings of what follows "Attribution" in their names.
 CC_NOTICE = "This work is licensed under the Creative Commons Attribution {terms} 4.0 International License."
 CC = {
+    "cc-by": ("",),
     "cc-by-nc": ("NonCommercial", "Non-Commercial"),
+    "cc-by-sa": ("ShareAlike", "Share Alike"),
+    "cc-by-nd": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
+    "cc-by-nc-sa": ("NonCommercial-ShareAlike", "NonCommercial-Share Alike", "Non-Commercial-ShareAlike", "Non-Commercial-Share Alike"),
+    "cc-by-nc-nd": ("NonCommercial-NoDerivatives", "NonCommercial-NoDerivs", "NonCommercial-No Derivative Works", "Non-Commercial-NoDerivs"),
 }
 
 NOTICES |= {label: GNU_NOTICE.format(name=name, version=version) for label, (name, version) in GNU.items()}

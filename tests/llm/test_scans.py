@@ -67,9 +67,16 @@ def test_licenses_named_in_a_sentence(documents):
     cc = "This work is licensed under the Creative Commons Attribution"
     lines = {
         "This work is licensed under the GNU General Public License, version 3.": ["gpl-3"],
+        "It is distributed under the terms of the GNU General Public License v2": ["gpl-2"],
+        "Licensed under the GNU Lesser General Public License, version 2.1": ["lgpl-2"],
         "This work is licensed under the GNU General Public License.": ["gpl"],
         "Released under the BSD License": ["bsd"],
+        "Licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        f"{cc} 4.0 International License": ["cc-by"],
+        f"{cc}-ShareAlike 4.0 International License": ["cc-by-sa"],
         f"{cc}-NonCommercial 4.0 International License": ["cc-by-nc"],
+        f"{cc}-Noncommercial-Share Alike 3.0 Unported License": ["cc-by-nc-sa"],
+        f"This work is licensed under the GNU General Public License, version 3. {cc} 4.0 International License": ["gpl-3", "cc-by"],
         "This work is licensed under the terms of the house": [],
         **{NOTICES[label]: [label] for label in NOTICES},
         NOTICES["gpl-3"].replace("version 3", "version 1"): ["gpl"],
