@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.decontamination import find_benchmark
 from sessionflow.llm.exact_dedup import group_texts, index_repeats, text_digests
-from sessionflow.llm.language import UNDETERMINED, identify, learn_profiles
+from sessionflow.llm.language import identify, learn_profiles
 from sessionflow.llm.near_duplicates import near_duplicates
 from sessionflow.llm.sentence_pieces import encode
 from sessionflow.sources.tables import read_table, work_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language: those whose text has no letters go."""
+    """Documents in a language, known or not: those whose text has no letters go."""
     found = identify(docs.select(F.struct("*").alias("row"), "text"), learn_profiles(docs), keep=["row"])
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return found.filter("has_letters").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

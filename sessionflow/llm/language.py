@@ -72,10 +72,10 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
 
 def identify(documents: DataFrame, profiles: dict[str, list[int]], keep: list[str] | None = None) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score`` (1: the profile's own order, 0: nothing shared).
+    """``documents`` with ``lang_pred``, ``score`` (1: the profile's own order, 0: nothing shared) and ``has_letters``.
 
     Null texts and texts without letters, and all texts when there are no profiles, are
-    ``und`` with score 0. Equal distances go to the alphabetically first language.
+    ``und`` with score 0; ``has_letters`` tells them apart. Equal distances go to the alphabetically first language.
     """
     names = sorted(profiles)
 
@@ -83,11 +83,12 @@ def identify(documents: DataFrame, profiles: dict[str, list[int]], keep: list[st
         places = np.full((len(names), GRAM_HASHES), PROFILE_SIZE)
         for row, name in zip(places, names):
             row[profiles[name]] = np.arange(len(profiles[name]))
-        found, scores = [], []
+        found, scores, letters = [], [], []
         for text in texts.to_pylist():
             counts = count_grams(text)
             grams = np.flatnonzero(counts)
             grams = grams[np.argsort(-counts[grams], kind="stable")][:PROFILE_SIZE]
+            letters.append(len(grams) > 0)
             if not len(grams) or not names:
                 found.append(UNDETERMINED)
                 scores.append(0.0)
@@ -97,9 +98,9 @@ def identify(documents: DataFrame, profiles: dict[str, list[int]], keep: list[st
             best = int(np.argmin(away))
             found.append(names[best])
             scores.append(1 - float(away[best]) / (PROFILE_SIZE * len(grams)))
-        return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
+        return [pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())]
 
-    return add_columns(documents, compute, "lang_pred string, score double", keep)
+    return add_columns(documents, compute, "lang_pred string, score double, has_letters boolean", keep)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

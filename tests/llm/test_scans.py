@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import with_language
 from sessionflow.llm.decontamination import find_benchmark
 from sessionflow.llm.language import identify, learn_profiles
 from sessionflow.llm.licenses import NOTICES, find_licenses
@@ -19,6 +20,11 @@ def test_language(spark, documents, odd_texts):
     assert [r.lang_pred for r in identify(documents(["a"]), {}).collect()] == ["und"]
 
 
+def test_documents_without_any_known_language_stay(documents, spark):
+    unlabelled = documents(["the house and the dog", "日本語", "12 + 3", "", None]).selectExpr("*", "cast(null as string) lang")
+    assert sorted(r.doc_id for r in with_language(spark, unlabelled, "").collect()) == [0, 1]
+
+
 def test_benchmark_windows_in_one_and_in_many_passes(spark, documents, odd_texts):
     random.seed(3)
     words = lambda n: [random.choice("abcdefgh") * random.randint(1, 3) for _ in range(n)]
