@@ -39,13 +39,22 @@ ACCOUNT = "replace(hit, ' ', '')"
 MOD_97 = f"""aggregate(split(concat(substr({ACCOUNT}, 5), left({ACCOUNT}, 4)), ''), 0,
     (rest, c) -> if(c >= 'A', rest * 100 + ascii(c) - 55, rest * 10 + ascii(c) - 48) % 97) = 1"""
 
+#: Characters of a bank account, without spaces, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNTS = "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, names in ACCOUNT_LENGTHS.items())
+
 #: Possessive repeats match the same spans as greedy ones here, without a stack frame per repeat.
 KINDS = (
     Kind("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", 0.7, "mail|contact|write to"),
     Kind("ip", r"[0-9]++(?:\.[0-9]++){3}", r"hit rlike '^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\\.|$)){4}$'", 0.5, "address|host|server|ip"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", f"length({DIGITS}) between 16 and 19 and {LUHN}", 0.7, "card|visa|master|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({DIGITS}) between 8 and 15", 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", MOD_97, 0.8, "iban|account|bank|transfer"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNTS})\b", MOD_97, 0.8, "iban|account|bank|transfer"),
     Kind("national_id", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", "true", 0.3, "ssn|social security|identity|national"),
 )
 #: The first kinds of the list, whose confirmed spans are reported whatever stands nearby.

@@ -91,6 +91,14 @@ def test_licenses_named_in_a_sentence(documents):
     assert {line: [x.label for x in r.notices] for line, r in zip(lines, got)} == lines
 
 
+def test_accounts_end_where_their_country_says(documents):
+    # Published example accounts.
+    texts = ["GB82 WEST 1234 5698 7654 32 BIC WESTGB22", "GB82WEST12345698765432 EUR 500", "DE89 3704 0044 0532 0130 00 12 March",
+             "NO93 8601 1117 947 AND BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 33 BIC"]
+    got = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[(x.start, x.end) for x in r.iban] for r in got] == [[(0, 27)], [(0, 22)], [(0, 27)], [(0, 18), (23, 42)], []]
+
+
 def test_personal_data(documents, odd_texts):
     # Made-up or published example data.
     texts = ["😀 a.b@c.org, x@y", "1.2.3.4 1.2.3.256", "card 4111 1111 1111 1111 4111111111111112", "+44 20 7946 0958",
