@@ -65,19 +65,22 @@ def spans_sql(kind: Kind) -> str:
     """SQL for the ``start, end`` (in characters) and ``score`` of each span of ``kind`` in ``text``.
 
     The text is cut before and after each match: every second piece is a match, and the
-    pieces' lengths give the places.
+    pieces' lengths give the places. A word nearby also speaks for a confirmed span that
+    closely follows one it speaks for, as in a list.
     """
+    near = f"""(try_element_at(state.spans, -1).score > {kind.score}D and state.at - try_element_at(state.spans, -1).end <= {CONTEXT_CHARACTERS}
+        or lower(state.before) rlike '{kind.context}')"""
     return f"""aggregate(
         split(regexp_replace(text, r'{kind.pattern}', '{MARK}$0{MARK}'), '{MARK}', -1),
         named_struct('at', 0, 'is_hit', false, 'before', '', 'spans', cast(array() as array<struct<start: int, end: int, score: double>>)),
         (state, hit) -> named_struct(
             'at', state.at + length(hit),
             'is_hit', not state.is_hit,
-            'before', hit,
+            'before', right(if(length(hit) < {CONTEXT_CHARACTERS}, concat(state.before, hit), hit), {CONTEXT_CHARACTERS}),
             'spans', if(state.is_hit and {kind.check}, concat(state.spans, array(named_struct(
                 'start', state.at,
                 'end', state.at + length(hit),
-                'score', {kind.score}D + if(lower(right(state.before, {CONTEXT_CHARACTERS})) rlike '{kind.context}', 0.3D, 0D)
+                'score', {kind.score}D + if({near}, 0.3D, 0D)
             ))), state.spans)
         ),
         state -> filter(state.spans, span -> span.score >= {LEAST_SCORE}D))"""

@@ -99,6 +99,14 @@ def test_accounts_end_where_their_country_says(documents):
     assert [[(x.start, x.end) for x in r.iban] for r in got] == [[(0, 27)], [(0, 22)], [(0, 27)], [(0, 18), (23, 42)], []]
 
 
+def test_context_holds_for_a_list(documents):
+    # Made-up numbers.
+    number, far = "123-45-6789", " and nothing of the kind for a long while "
+    texts = [f"SSN: {number}, {number}, {number}; {number}", f"ssn {number}{far}{number}", f"ssn 1.2 {number}", f"{number}, {number}"]
+    got = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [[x.start for x in r.national_id] for r in got] == [[5, 18, 31, 44], [4], [8], []]
+
+
 def test_personal_data(documents, odd_texts):
     # Made-up or published example data.
     texts = ["😀 a.b@c.org, x@y", "1.2.3.4 1.2.3.256", "card 4111 1111 1111 1111 4111111111111112", "+44 20 7946 0958",
