@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Strings to test: long enough for the tests to tell keys from names.
 STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}")
+#: Parts of such strings that may be keys of their own: of paths, then of names.
+PARTS = (re.compile(r"[^/]{24,}"), re.compile(r"[^/_-]{24,}"))
 KINDS = ("assign", "access", "hex", "random")
 CLEARED_KEYS = 0.05
 
@@ -38,7 +41,8 @@ ENCODINGS = (
 )
 
 SPAN = "struct<start: int, kind: int, end: int>"
-FOUND = f"base array<{SPAN}>, tested array<struct<start: int, end: int, length_class: int, p: double>>"
+WHOLE = "struct<length_class: int, p: double>"
+FOUND = f"base array<{SPAN}>, tested array<struct<start: int, end: int, length_class: int, p: double, wholes: array<{WHOLE}>>>"
 
 
 def known_shapes(text: str) -> list[tuple[int, int, int]]:
@@ -77,6 +81,21 @@ def randomness(string: str) -> float | None:
     return min(1.0, 3 * min(tails))
 
 
+def tested_parts(text: str, start: int, end: int, split: int = 0, wholes: tuple[dict, ...] = ()) -> Iterator[dict]:
+    """The tests of a string and of its long parts, each with those of the strings it is a part of."""
+    p = randomness(text[start:end])
+    if p is not None:
+        own = {"length_class": (end - start).bit_length(), "p": p}
+        yield {"start": start, "end": end, **own, "wholes": list(wholes)}
+        wholes = (*wholes, own)
+    for number, pattern in enumerate(PARTS[split:], split + 1):
+        parts = [m.span() for m in pattern.finditer(text, start, end)]
+        if parts != [(start, end)]:
+            for part in parts:
+                yield from tested_parts(text, *part, number, wholes)
+            return
+
+
 def _scan(texts: pa.Array) -> list[pa.Array]:
     base, tested = [], []
     for text in texts.to_pylist():
@@ -87,13 +106,12 @@ def _scan(texts: pa.Array) -> list[pa.Array]:
         for m in STRING.finditer(text):
             while i < len(spans) and spans[i][0] < m.end():
                 reach, i = max(reach, spans[i][2]), i + 1
-            p = randomness(m[0]) if reach <= m.start() else None
-            if p is not None:
-                length_class = (m.end() - m.start()).bit_length()
-                strings.append({"start": m.start(), "end": m.end(), "length_class": length_class, "p": p})
+            if reach <= m.start():
+                strings += tested_parts(text, m.start(), m.end())
         tested.append(strings)
     span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-    string = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("length_class", pa.int32()), ("p", pa.float64())])
+    whole = pa.struct([("length_class", pa.int32()), ("p", pa.float64())])
+    string = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("length_class", pa.int32()), ("p", pa.float64()), ("wholes", pa.list_(whole))])
     return [pa.array(base, pa.list_(span)), pa.array(tested, pa.list_(string))]
 
 
@@ -117,7 +135,7 @@ def find_secrets(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     """``documents`` with ``secrets``: start, kind, end of each span, in characters, by start and kind.
 
     ``kind`` indexes ``KINDS``. Null texts are empty. Spans of known shapes always stay;
-    random strings are added where they overlap none. Texts are read once; what was found
+    random strings are added where they overlap none, parts of strings where the whole isn't random. Texts are read once; what was found
     goes through a work table.
     """
     keep = [c for c in (documents.columns if keep is None else keep) if c != "secrets"]
@@ -126,7 +144,8 @@ def find_secrets(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     add_columns(rows, _scan, FOUND, ["row"]).write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
     levels = F.create_map(*[F.lit(x) for level in {0: -1.0, **clearing_levels(found)}.items() for x in level])
-    stays = F.filter("tested", lambda x: x["p"] > levels[x["length_class"]])
+    is_random = lambda x: x["p"] > levels[x["length_class"]]
+    stays = F.filter("tested", lambda x: is_random(x) & ~F.exists(x["wholes"], is_random))
     added = F.transform(stays, lambda x: F.struct(x["start"].alias("start"), F.lit(3).alias("kind"), x["end"].alias("end")))
     return found.select("row.*", F.array_sort(F.concat("base", added)).alias("secrets"))
 

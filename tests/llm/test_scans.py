@@ -60,6 +60,14 @@ def test_secrets(documents, odd_texts):
     assert not any(got[5:])
 
 
+def test_keys_in_urls_and_paths(documents):
+    # A made-up key.
+    key = "q7Zk2VdX9bLr4TnW8sYc3HfJ6mPg5RaE"
+    before = ["https://host/reset-password/", "my-bucket/", "a+b-", ""]
+    got = find_secrets(documents([f"{x}{key}" for x in before])).orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r.secrets] for r in got] == [[(len(x), 3, len(x) + len(key))] for x in before]
+
+
 def test_licenses(documents, odd_texts):
     notice = NOTICES["mit"].replace("Software", "Program", 2)
     texts = ["Released Under the MIT-License, cc by nc", f"Copyright A. Nobody. {notice}", "permission is hereby granted", *odd_texts]
