@@ -185,10 +185,13 @@ def _summaries(documents: DataFrame) -> DataFrame:
 def _shared_places(summaries: DataFrame) -> DataFrame:
     """``place, set_key, leader, n`` of the places where different sets meet, as a written table.
 
-    Places where the same sets meet are one, and ``n`` is how many they are.
+    Places where the same sets meet are one, and ``n`` is how many they are. Several tasks
+    may have seen a set; it counts once, or places whose sets all came twice would be one.
     """
     there = Window.partitionBy("place")
     rows = summaries.select("set_key", "own_part", F.explode("places").alias("place"))
+    # Dealt by place first, so that the window needs no second exchange.
+    rows = rows.repartition("place").groupBy("place", "set_key").agg(F.min("own_part").alias("own_part"))
     least, most = F.min("set_key").over(there), F.max("set_key").over(there)
     leader = F.min(F.struct("own_part", "set_key")).over(there)["set_key"]
     members = F.bit_xor(F.xxhash64("set_key")).over(there)

@@ -7,7 +7,7 @@ import numpy as np
 
 from sessionflow.llm.components import components
 from sessionflow.llm.exact_dedup import build_slots, find_slots, group_texts, index_repeats, text_digests
-from sessionflow.llm.near_duplicates import near_duplicates
+from sessionflow.llm.near_duplicates import _shared_places, near_duplicates
 
 
 def test_every_digest_has_its_own_slot():
@@ -77,3 +77,10 @@ def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(10, 60)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert got == {**{i: 10 for i in range(10, 61)}, 100: 100, 101: 100}
+
+
+def test_places_of_sets_seen_by_two_tasks_stay_apart(spark):
+    sets = [(1, 0, [10]), (2, 0, [10]), (3, 0, [11]), (4, 0, [11])]
+    shared = _shared_places(spark.createDataFrame(sets * 2, "set_key long, own_part int, places array<long>")).collect()
+    assert sorted((r.set_key, r.n) for r in shared) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    assert len({r.place for r in shared}) == 2
