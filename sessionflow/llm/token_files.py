@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sessionflow.llm.files import file_system
 from sessionflow.llm.texts import text_slices
 from sessionflow.llm.tokenizing import text_encoder
 from sessionflow.sources.tables import read_table, work_dir
@@ -41,7 +42,7 @@ class SequenceWriter:
 
     def __init__(self, uri: str, dtype: np.dtype):
         self.dtype, self.left, self.length = dtype, bytearray(), 0
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = file_system(uri)
         system.create_dir(os.path.dirname(path), recursive=True)
         self.schema = pa.schema({
             "ids": pa.list_(pa.from_numpy_dtype(dtype), SEQUENCE_TOKENS), "mask": pa.list_(pa.bool_(), SEQUENCE_TOKENS)
@@ -77,7 +78,7 @@ class SequenceReader:
     """Random access to the ids of one file."""
 
     def __init__(self, uri: str):
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = file_system(uri)
         source = pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
         self.file = pa.ipc.open_file(source)
 
