@@ -131,7 +131,9 @@ def find_edits(codes: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("at", "code")))
     stretches = codes.groupBy("conv_id", F.shiftright("at", STRETCH_BITS)).agg(F.min("at").alias("first_at"), listed.alias("turns"))
     stretches = stretches.select("conv_id", F.struct("first_at", F.array_join("turns.code", "").alias("codes")).alias("stretch"))
-    conversations = stretches.groupBy("conv_id").agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
+    # A fixed number of tasks: by size alone, Spark would leave all this work to a few.
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conversations = stretches.repartition(tasks, "conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
     schema = StructType([conversations.schema["conv_id"], *StructType.fromDDL("first_at long, codes string, edits array<string>").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

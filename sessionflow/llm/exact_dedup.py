@@ -118,11 +118,11 @@ def _keepers(digests: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(last.alias("keep"), F.count("*").alias("size"))
 
 
-def index_repeats(digests: DataFrame) -> DataFrame:
-    """The index of all texts that occur more than once in ``digests``."""
-    repeats = _keepers(digests).filter("size > 1")
-    buckets = F.lit(1 + repeats.count() // BUCKET_DIGESTS)
-    known = repeats.select(
+def index_texts(digests: DataFrame) -> DataFrame:
+    """The index of all texts in ``digests``, so that later deliveries find those seen only once as well."""
+    texts = _keepers(digests)
+    buckets = F.lit(1 + texts.count() // BUCKET_DIGESTS)
+    known = texts.select(
         "digest", F.coalesce("keep.doc_id", F.lit(0)).alias("id"), F.col("keep.doc_id").isNotNull().cast("long").alias("has_id"),
         F.col("keep.row").alias("row"), "size", F.pmod(F.xxhash64("digest"), buckets).cast("int").alias("bucket"), buckets.alias("buckets"),
     )
@@ -162,5 +162,5 @@ def group_texts(digests: DataFrame, index: DataFrame) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays of all with exactly its text: the largest doc_id."""
     digests = text_digests(read_table(spark, data_dir, "documents"))
-    groups = group_texts(digests, index_repeats(digests))
+    groups = group_texts(digests, index_texts(digests))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

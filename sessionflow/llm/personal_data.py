@@ -19,6 +19,9 @@ from sessionflow.sources.tables import read_table
 MARK, MARK_IN_TEXT = "\x01", "\x02"
 CONTEXT_CHARACTERS = 40
 LEAST_SCORE = 0.5
+BLOCK = 256
+SPAN = "struct<start: int, end: int, score: double>"
+NO_SPANS = f"cast(array() as array<{SPAN}>)"
 
 
 @dataclass(frozen=True)
@@ -48,10 +51,19 @@ ACCOUNT_LENGTHS = {
 }
 ACCOUNTS = "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, names in ACCOUNT_LENGTHS.items())
 
+
+def from_start(characters: str) -> str:
+    """Lets a match begin only where a run of ``characters`` does, or where the last match ended.
+
+    Where a run's start doesn't match, no later place in it does; trying each takes the square of its length.
+    """
+    return rf"(?:\G|(?<![{characters}]))"
+
+
 #: Possessive repeats match the same spans as greedy ones here, without a stack frame per repeat.
 KINDS = (
-    Kind("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", 0.7, "mail|contact|write to"),
-    Kind("ip", r"[0-9]++(?:\.[0-9]++){3}", r"hit rlike '^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\\.|$)){4}$'", 0.5, "address|host|server|ip"),
+    Kind("email", from_start("A-Za-z0-9._%+-") + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", 0.7, "mail|contact|write to"),
+    Kind("ip", from_start("0-9") + r"[0-9]++(?:\.[0-9]++){3}", r"hit rlike '^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\\.|$)){4}$'", 0.5, "address|host|server|ip"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", f"length({DIGITS}) between 16 and 19 and {LUHN}", 0.7, "card|visa|master|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({DIGITS}) between 8 and 15", 0.6, "phone|call|tel|mobile|fax"),
     Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNTS})\b", MOD_97, 0.8, "iban|account|bank|transfer"),
@@ -66,24 +78,26 @@ def spans_sql(kind: Kind) -> str:
 
     The text is cut before and after each match: every second piece is a match, and the
     pieces' lengths give the places. A word nearby also speaks for a confirmed span that
-    closely follows one it speaks for, as in a list.
+    closely follows one it speaks for, as in a list. Spans are gathered for ``BLOCK`` pieces
+    at a time, as an array is copied whenever it grows.
     """
-    near = f"""(try_element_at(state.spans, -1).score > {kind.score}D and state.at - try_element_at(state.spans, -1).end <= {CONTEXT_CHARACTERS}
+    near = f"""(state.last.score > {kind.score}D and state.at - state.last.end <= {CONTEXT_CHARACTERS}
         or lower(state.before) rlike '{kind.context}')"""
-    return f"""aggregate(
-        split(regexp_replace(text, r'{kind.pattern}', '{MARK}$0{MARK}'), '{MARK}', -1),
-        named_struct('at', 0, 'is_hit', false, 'before', '', 'spans', cast(array() as array<struct<start: int, end: int, score: double>>)),
-        (state, hit) -> named_struct(
-            'at', state.at + length(hit),
-            'is_hit', not state.is_hit,
-            'before', right(if(length(hit) < {CONTEXT_CHARACTERS}, concat(state.before, hit), hit), {CONTEXT_CHARACTERS}),
-            'spans', if(state.is_hit and {kind.check}, concat(state.spans, array(named_struct(
-                'start', state.at,
-                'end', state.at + length(hit),
-                'score', {kind.score}D + if({near}, 0.3D, 0D)
-            ))), state.spans)
-        ),
-        state -> filter(state.spans, span -> span.score >= {LEAST_SCORE}D))"""
+    span = f"named_struct('start', state.at, 'end', state.at + length(hit), 'score', {kind.score}D + if({near}, 0.3D, 0D))"
+    found = f"if(state.is_hit and {kind.check}, {span}, null)"
+    step = f"""(state, hit) -> transform(array({found}), new -> named_struct(
+        'at', state.at + length(hit),
+        'is_hit', not state.is_hit,
+        'before', right(if(length(hit) < {CONTEXT_CHARACTERS}, concat(state.before, hit), hit), {CONTEXT_CHARACTERS}),
+        'last', coalesce(new, state.last),
+        'spans', if(new.score >= {LEAST_SCORE}D, concat(state.spans, array(new)), state.spans)))[0]"""
+    state = lambda spans, of: f"named_struct('at', {of}.at, 'is_hit', {of}.is_hit, 'before', {of}.before, 'last', {of}.last, 'spans', {spans})"
+    begin = f"named_struct('at', 0, 'is_hit', false, 'before', '', 'last', cast(null as {SPAN}), 'spans', {NO_SPANS})"
+    return f"""transform(array(split(regexp_replace(text, r'{kind.pattern}', '{MARK}$0{MARK}'), '{MARK}', -1)), pieces -> aggregate(
+        sequence(0, size(pieces) div {BLOCK}), {begin},
+        (all, block) -> aggregate(slice(pieces, block * {BLOCK} + 1, {BLOCK}), {state(NO_SPANS, 'all')}, {step},
+            part -> {state('concat(all.spans, part.spans)', 'part')}),
+        all -> all.spans))[0]"""
 
 
 def find_personal_data(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:

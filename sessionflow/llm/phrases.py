@@ -14,14 +14,16 @@ and the exact counts decide in the end.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.llm.texts import hash_words, letter_codes, mix, text_bytes, text_slices
+from sessionflow.llm.texts import add_columns, hash_words, letter_codes, mix, text_bytes, text_slices
 from sessionflow.sources.tables import read_table, work_dir
 
 LEAST_COUNT = 100
@@ -33,21 +35,48 @@ CELL_BITS = 25
 CELLS = 1 << CELL_BITS
 NEVER = 255
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t", "abcdefghijklmnopqrstuvwxyz "
 #: All bytes but the space and the line feed, which stand between words of prepared texts.
 WORDS = letter_codes([b for b in range(256) if b not in (10, 32)])
 COUNTS = "lang string, phrase string, since int, cell int, n long"
 
 
+def _plain_bytes() -> np.ndarray:
+    """What each byte of a text becomes: A-Z their small letters, tabs spaces, and marks that end a piece line feeds."""
+    plain = np.arange(256, dtype=np.uint8)
+    plain[65:91] += 32
+    plain[9], plain[[*b".,;:!?", *range(10, 14)]] = 32, 10
+    return plain
+
+
+PLAIN = _plain_bytes()
+
+
+def prepare_slice(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The texts with one space between words and a line feed after the last word of each piece; their numbers of words."""
+    texts = pc.binary_join_element_wise(texts.fill_null("").cast(pa.large_string()), pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
+    data, bounds = text_bytes(texts)
+    data = PLAIN[data]
+    is_word = (data != 10) & (data != 32)
+    ends = np.flatnonzero(is_word[:-1] & ~is_word[1:]) + 1
+    marks = np.flatnonzero(data == 10)
+    # A word ends its piece if a mark comes before the next word.
+    nexts = np.append(np.flatnonzero(~is_word[:-1] & is_word[1:]) + 1, len(data))
+    nexts = nexts[nexts > ends[0]] if len(ends) else nexts[:0]
+    data[ends] = np.where(np.searchsorted(marks, nexts) > np.searchsorted(marks, ends), 10, 32)
+    is_word[ends] = True
+    offsets = np.append(0, np.cumsum(is_word))[bounds]
+    plain = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[is_word]))
+    return plain.cast(pa.string()), pa.array(np.diff(np.searchsorted(ends, bounds)))
+
+
 def prepare_texts(documents: DataFrame) -> DataFrame:
-    """``lang`` (null: ``und``) and ``text`` with a space between words and a line feed after each piece.
+    """``lang`` (null: ``und``), ``seed`` (its hash), ``plain`` text and number of ``words`` of each document.
 
-    Pieces end at the marks ``.,;:!?`` and at line breaks. Texts without words are left out.
+    Pieces end at the marks ``.,;:!?``, at line breaks and with the text.
     """
-    text = F.regexp_replace(F.translate("text", UPPER, LOWER), " ++", " ")
-    text = F.regexp_replace(text, r" ?[.,;:!?\x0A-\x0D][ .,;:!?\x0A-\x0D]*+", "\n")
-    rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.trim(text, F.lit(" \n")).alias("text"))
-    return rows.filter("text != ''").withColumn("text", F.concat("text", F.lit("\n")))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    rows = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
+    return add_columns(rows, prepare_slice, "plain string, words long", keep=["lang", "seed"]).filter("words > 0")
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -84,31 +113,35 @@ def count_slice(langs: pa.Array, seeds: pa.Array, texts: pa.Array, ready: np.nda
             return
 
 
-def count_phrases(texts: DataFrame, least_count: int = LEAST_COUNT, most_words: int = MOST_WORDS, shards: int = SHARDS) -> DataFrame:
+def store_texts(texts: DataFrame, folder: str, shards: int) -> DataFrame:
+    """``texts`` as a table in ``folder``, dealt to shards."""
+    texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(folder)
+    return texts.sparkSession.read.schema("lang string, seed long, plain string, words long, shard int").parquet(folder)
+
+
+def count_phrases(texts: DataFrame, folder: str, least_count: int = LEAST_COUNT, most_words: int = MOST_WORDS, shards: int = SHARDS) -> DataFrame:
     """``lang, phrase, n`` of every phrase of up to ``most_words`` words that occurs ``least_count`` times in its language.
 
-    ``texts`` come from ``prepare_texts``. Shards and counts are tables in the shared folder.
+    ``texts`` come from ``store_texts``. The counts of each scan are a table in ``folder``.
     """
-    spark, folder = texts.sparkSession, work_dir(texts.sparkSession, "phrases")
-    shard = F.monotonically_increasing_id() % shards
-    texts.select(shard.alias("shard"), "lang", F.xxhash64("lang").alias("seed"), "text").write.partitionBy("shard").parquet(f"{folder}/texts")
-    stored = spark.read.schema("lang string, seed long, text string, shard int").parquet(f"{folder}/texts")
+    spark = texts.sparkSession
     ready, scan, last = np.full(CELLS, NEVER, np.uint8), 0, 0
     while scan < last + shards:
-        shipped, number = spark.sparkContext.broadcast(ready), scan
+        shipped, number = spark.sparkContext.broadcast(zlib.compress(ready.tobytes(), 1)), scan
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = np.frombuffer(zlib.decompress(shipped.value), np.uint8)
             for batch in batches:
                 for part in text_slices(batch):
-                    yield from count_slice(*part.columns, shipped.value, number, shards, most_words)
+                    yield from count_slice(*part.columns, known, number, shards, most_words)
 
-        counts = stored.filter(F.col("shard") == scan % shards).select("lang", "seed", "text").mapInArrow(run, COUNTS)
+        counts = texts.filter(F.col("shard") == scan % shards).select("lang", "seed", "plain").mapInArrow(run, COUNTS)
         if scan:
-            unfinished = spark.read.parquet(f"{folder}/counts/scan={scan - 1}").filter(F.col("since") + shards > scan)
+            unfinished = spark.read.parquet(f"{folder}/scan={scan - 1}").filter(F.col("since") + shards > scan)
             counts = counts.unionByName(unfinished)
         counts = counts.groupBy("lang", "phrase").agg(F.max("since").alias("since"), F.max("cell").alias("cell"), F.sum("n").alias("n"))
-        counts.filter((F.col("since") + shards - 1 > scan) | (F.col("n") >= least_count)).write.parquet(f"{folder}/counts/scan={scan}")
-        frequent = spark.read.parquet(f"{folder}/counts/scan={scan}").filter(F.col("n") >= least_count)
+        counts.filter((F.col("since") + shards - 1 > scan) | (F.col("n") >= least_count)).write.parquet(f"{folder}/scan={scan}")
+        frequent = spark.read.parquet(f"{folder}/scan={scan}").filter(F.col("n") >= least_count)
         frequent = frequent.filter(F.size(F.split("phrase", " ")) < most_words)
         at = F.col("cell") + 1  # these bitmaps count from 1
         cells = frequent.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
@@ -119,8 +152,8 @@ def count_phrases(texts: DataFrame, least_count: int = LEAST_COUNT, most_words:
             new = new[ready[new] == NEVER]
             if len(new):
                 ready[new], last = scan, scan
-        shipped.unpersist()
-    return spark.read.parquet(f"{folder}/counts").filter((F.col("since") + shards - 1 == F.col("scan")) & (F.col("n") >= least_count)).select("lang", "phrase", "n")
+        shipped.destroy()
+    return spark.read.parquet(folder).filter((F.col("since") + shards - 1 == F.col("scan")) & (F.col("n") >= least_count)).select("lang", "phrase", "n")
 
 
 def without_parts(phrases: DataFrame) -> DataFrame:
@@ -144,10 +177,10 @@ def collocations(documents: DataFrame, least_count: int = LEAST_COUNT, most_word
     with the lowest score counts, then the first. Phrases that only occur inside a longer one
     are left out. Null and empty texts have no words; other columns play no part.
     """
-    texts = prepare_texts(documents)
-    marks = F.length("text") - F.length(F.translate("text", " \n", ""))
-    totals = texts.groupBy("lang").agg(F.sum(marks).alias("total"))
-    counts = count_phrases(texts, least_count, most_words, shards)
+    folder = work_dir(documents.sparkSession, "phrases")
+    texts = store_texts(prepare_texts(documents), f"{folder}/texts", shards)
+    totals = texts.groupBy("lang").agg(F.sum("words").alias("total"))
+    counts = count_phrases(texts, f"{folder}/counts", least_count, most_words, shards)
     whole = without_parts(counts.filter(F.contains("phrase", F.lit(" "))))
     cuts = whole.select("lang", "phrase", F.col("n").alias("a"), F.size(F.split("phrase", " ")).alias("words"))
     cuts = cuts.withColumn("cut", F.explode(F.expr("sequence(1, words - 1)"))).select(

@@ -230,7 +230,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     ``length``). Each file is read by one task, a record at a time. ``payloads=False`` checks
     the payloads but leaves them out.
     """
-    names = files.select("file").repartition(F.col("file"))
+    names = files.select("file").repartition(max(1, files.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(name, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind]) for name, kind in

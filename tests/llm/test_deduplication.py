@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 
 from sessionflow.llm.components import components
-from sessionflow.llm.exact_dedup import build_slots, find_slots, group_texts, index_repeats, text_digests
+from sessionflow.llm.exact_dedup import build_slots, find_slots, group_texts, index_texts, text_digests
 from sessionflow.llm.near_duplicates import _shared_places, near_duplicates
 
 
@@ -21,26 +21,26 @@ def test_every_digest_has_its_own_slot():
 def test_exact_groups(documents, odd_texts):
     texts = [*odd_texts, *["hot"] * 40, "b", "b"]
     digests = text_digests(documents(texts))
-    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in group_texts(digests, index_repeats(digests)).collect()}
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in group_texts(digests, index_texts(digests)).collect()}
     same = defaultdict(list)
     for i, text in enumerate(texts):
         same[text or ""].append(i)
     assert got == {i: (max(same[t or ""]), len(same[t or ""]), i == max(same[t or ""])) for i, t in enumerate(texts)}
 
 
-def test_texts_that_the_index_lacks_group_among_themselves(documents):
-    index = index_repeats(text_digests(documents(["old", "old", "other"])))
-    got = group_texts(text_digests(documents(["new", "old", "new", "other"])), index)
+def test_later_deliveries(documents):
+    index = index_texts(text_digests(documents(["old", "old", "once"])))
+    got = group_texts(text_digests(documents(["new", "old", "new", "once", "own"])), index)
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got.collect()} == {
-        0: (2, 2, False), 1: (1, 2, False), 2: (2, 2, True), 3: (3, 1, True)
+        0: (2, 2, False), 1: (1, 2, False), 2: (2, 2, True), 3: (2, 1, False), 4: (4, 1, True)
     }
 
 
 def test_rows_repeated_with_their_id_keep_one(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b")], "doc_id long, text string")
     digests = text_digests(rows)
-    assert sorted(r.kept for r in group_texts(digests, index_repeats(digests)).collect()) == [False, False, True, True]
-    assert group_texts(text_digests(rows.limit(0)), index_repeats(text_digests(rows.limit(0)))).count() == 0
+    assert sorted(r.kept for r in group_texts(digests, index_texts(digests)).collect()) == [False, False, True, True]
+    assert group_texts(text_digests(rows.limit(0)), index_texts(text_digests(rows.limit(0)))).count() == 0
 
 
 def _groups(texts):

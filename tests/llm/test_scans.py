@@ -1,6 +1,7 @@
 """Scans of texts for languages, benchmark passages, secrets, licences and personal data."""
 
 import random
+import time
 
 from corpus_pipeline import with_language
 from sessionflow.llm.decontamination import find_benchmark
@@ -124,3 +125,13 @@ def test_personal_data(documents, odd_texts):
     assert found[0] == {"email": [(2, 11)]} and found[1] == {"ip": [(0, 7)]}
     assert found[3] == {"phone": [(0, 16)]} and found[4] == {"iban": [(0, 27)]}
     assert found[5] == {"national_id": [(4, 15)]} and not any(found[i] for i in range(6, len(texts)))
+
+
+def test_personal_data_in_very_long_texts(documents):
+    # Made-up addresses, and runs without any.
+    texts = ["a" * 1_000_000, "1" * 1_000_000, "a@b.co " * 100_000, "1.2." * 250_000, "a@b.c%d@e.f 1.2.3.4.5.6.7.8"]
+    started = time.monotonic()
+    got = find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert time.monotonic() - started < 60
+    assert [len(r.email) for r in got] == [0, 0, 100_000, 0, 2] and [len(r.ip) for r in got] == [0, 0, 0, 125_000, 2]
+    assert got[2].email[-1][:2] == (699_993, 699_999) and [x[:2] for x in got[4].email + got[4].ip] == [(0, 5), (5, 11), (12, 19), (20, 27)]

@@ -19,8 +19,8 @@ def test_pages_come_back(spark, scratch):
     inner = "WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     htmls = ["<p>é</p>", None, "", "a" * 3_000_000, "<p>é</p>", inner, "<p>é</p>", "\r\n\r\n", "last"]
     pages = [(i, f"http://x/{i} b\r\nX: y" if i else None, html, "kept") for i, html in enumerate(htmls)]
-    files = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string, file string").repartition(2), scratch, file_bytes=2000)
-    assert files.count() > 2 and sum(r.records for r in files.collect()) == len(pages)
+    files = write_archives(spark.createDataFrame(pages, "page_id long, url string, html string, file string").repartition(2), scratch, file_bytes=1)
+    assert [r.records for r in files.collect()] == [1] * len(pages)
     got = {r.record_id: r for r in read_archives(files).collect()}
     name = lambda i: f"<urn:page:{i}>"
     last = {html or "": i for i, html in enumerate(htmls)}
