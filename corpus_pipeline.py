@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.decontamination import find_benchmark
-from sessionflow.llm.exact_dedup import group_texts, index_repeats, text_digests
+from sessionflow.llm.exact_dedup import group_texts, index_texts, text_digests
 from sessionflow.llm.language import identify, learn_profiles
 from sessionflow.llm.near_duplicates import near_duplicates
 from sessionflow.llm.sentence_pieces import encode
@@ -29,7 +29,7 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of all with the same text: the one with the largest id."""
     digests = text_digests(docs)
-    kept = group_texts(digests, index_repeats(digests)).filter("kept").select("doc_id", "digest")
+    kept = group_texts(digests, index_texts(digests)).filter("kept").select("doc_id", "digest")
     rows = docs.select(F.struct("*").alias("row"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
     same = rows["row.doc_id"].eqNullSafe(kept["doc_id"]) & (rows["digest"] == kept["digest"])
     rows = rows.join(kept, same, "left_semi")
