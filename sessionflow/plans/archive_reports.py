@@ -18,7 +18,8 @@ from sessionflow.operators import analytics as A
 from sessionflow.operators.enrich import HOME_MARKET, relabel, status_of
 from sessionflow.operators.messages import ANALYTICS_SCHEMA, ARCHIVE_COLUMNS, analytics_rows
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import ReplaySafeAppend, read_table, table_path, work_dir, write_table
+from sessionflow.sources.dated_table import DatedTable
+from sessionflow.sources.tables import read_table, table_path, work_dir, write_table
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,35 +242,22 @@ DEFAULT_BACKFILL_DAYS = ("2026-03-05", "2026-03-06")
 def load_analytics(rows: DataFrame, path: str) -> None:
     """Load archive rows into the analytics table at ``path``, the one that
     ``streaming.jobs.start_ingest`` feeds; loading again replaces the earlier load."""
-    ReplaySafeAppend(path, "load", partition_by=("event_date",))(analytics_rows(rows.select(*ARCHIVE_COLUMNS)), 0)
+    loaded = analytics_rows(rows.select(F.lit(None).cast("long").alias("msg_offset"), *ARCHIVE_COLUMNS))
+    DatedTable(rows.sparkSession, path, ANALYTICS_SCHEMA).append(loaded, 0, "load")
 
 
 def read_analytics(spark: SparkSession, path: str) -> DataFrame:
     """The analytics table; rows loaded from the archive have no ``msg_offset``."""
-    columns = ["msg_offset", *ARCHIVE_COLUMNS, "event_time", "event_date"]
-    return spark.read.schema(ANALYTICS_SCHEMA).parquet(path).select(*columns)
+    return DatedTable(spark, path, ANALYTICS_SCHEMA).read()
 
 
 def backfill_days(spark: SparkSession, rows: DataFrame, path: str, days: Sequence[str]) -> None:
     """Replace the chosen UTC days of the analytics table with one copy of each distinct
     source row of those days; a day without source rows ends empty. Other days' files are
     not touched.
-
-    The rows of all days are gathered once. Then each day's folder is overwritten whole,
-    with whatever streams and earlier loads put there.
     """
-    wanted = [F.lit(day).cast("date") for day in days]
-    fresh = analytics_rows(rows.select(*ARCHIVE_COLUMNS)).where(F.col("event_date").isin(*wanted)).distinct()
-    staged = work_dir(spark, "backfill")
-    fresh.write.partitionBy("event_date").parquet(staged)
-    gathered = spark.read.schema(fresh.schema).parquet(staged)
-    for day in days:
-        of_day = gathered.where(F.col("event_date") == F.lit(day).cast("date")).drop("event_date")
-        (
-            of_day.withColumn("writer_id", F.lit("backfill")).withColumn("batch_id", F.lit(0).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy("writer_id", "batch_id").parquet(f"{path}/event_date={day}")
-        )
+    fresh = analytics_rows(rows.select(*ARCHIVE_COLUMNS).distinct())
+    DatedTable(spark, path, ANALYTICS_SCHEMA).replace_days(fresh.withColumn("msg_offset", F.lit(None).cast("long")), days)
 
 
 def backfill_analytics_days(spark: SparkSession, data_dir: str,

@@ -7,6 +7,8 @@ columns it needs, and is narrow up to its (partially pre-aggregated) grouping.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,10 @@ from sessionflow.operators.messages import (
     preserve_extra_fields,
     valid_sessions,
 )
+from sessionflow.operators.repair import repair_messages
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_table, spread, work_dir, write_table
+from sessionflow.sources.tables import read_appended, read_table, spread, work_dir, write_table
+from sessionflow.sources.topics import write_topic
 
 _COLUMNS = ["msg_offset", "msg_partition", "msg_time", "value"]
 
@@ -81,6 +85,25 @@ def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("msg_offset", "msg_partition", "msg_time", "value", "reason")
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rejected raw messages whose coordinates or time are only wrongly encoded, put right.
+
+    The repaired messages are published to the topic ``folder/repaired`` under their old
+    offsets, for the enrichment to read beside the raw topic. Those already there are not
+    published again. The others are written to ``folder/quarantine-<run>`` with their reason.
+    """
+    folder, run = folder or work_dir(spark, "repair"), uuid.uuid4().hex[:12]
+    raw = messages(spark, data_dir)
+    repaired = write_table(repair_messages(raw), f"{folder}/found-{run}")
+    message = ["msg_partition", "msg_offset"]
+    published = read_appended(spark, f"{folder}/repaired", message, "msg_partition INT, msg_offset BIGINT")
+    new = repaired.drop("value").withColumnRenamed("fixed", "value").dropDuplicates(message).join(published, message, "left_anti")
+    write_topic(new, f"{folder}/repaired")
+    bad = message_verdicts(raw).where(~F.col("valid")).drop("valid")
+    write_table(bad.join(repaired.select(*message).distinct(), message, "left_anti"), f"{folder}/quarantine-{run}")
+    return repaired.select("msg_offset", "session_id", "latitude", "longitude", "timestamp", "repaired")
+
+
 # Characters stripped when comparing device spellings: ASCII white space and no-break space.
 _DEVICE_SPACE = "^[\\s\\u00a0]+|[\\s\\u00a0]+$"
 
@@ -266,6 +289,6 @@ __all__ = [
     "decode_session_messages", "duplicate_session_report", "encode_sessions_job", "enrich_sessions_batch",
     "event_lag_quantiles", "extra_field_inventory", "format_event_time", "geo_key_duplicates",
     "late_message_report", "lookup_country_job", "preserve_extra_fields_job", "quantize_coordinates",
-    "quarantine_summary", "top_users", "unmatched_coordinates_report", "validate_session_messages",
+    "quarantine_summary", "repair_quarantined_messages", "top_users", "unmatched_coordinates_report", "validate_session_messages",
     "prepare_geo",
 ]

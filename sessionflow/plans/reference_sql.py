@@ -210,6 +210,31 @@ FROM {_TIMED} WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 
+IMPOSSIBLE_TRAVEL = f"""
+WITH s AS (SELECT DISTINCT user_id, event_time, session_id, latitude, longitude FROM {_TIMED}
+           WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+             AND NOT isnan(latitude) AND latitude BETWEEN -90 AND 90
+             AND NOT isnan(longitude) AND longitude BETWEEN -180 AND 180),
+p AS (SELECT *, lag(session_id) OVER w AS previous_session_id, lag(event_time) OVER w AS previous_time,
+             lag(latitude) OVER w AS lat, lag(longitude) OVER w AS lon
+      FROM s WINDOW w AS (PARTITION BY user_id ORDER BY event_time, session_id NULLS FIRST, latitude, longitude)),
+d AS (SELECT *, 2 * 6371.0 * asin(least(1, sqrt(pow(sin(radians(latitude - lat) / 2), 2)
+             + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2)))) AS distance_km
+      FROM p WHERE previous_time IS NOT NULL)
+SELECT user_id, previous_session_id, session_id, previous_time, event_time, distance_km FROM d
+WHERE distance_km > 100 AND distance_km > 1000 * (epoch_us(event_time) - epoch_us(previous_time)) / 3.6e9
+"""
+
+USER_RETENTION_COHORTS = f"""
+WITH d AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS day
+           FROM {_TIMED} WHERE event_time IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY user_id),
+n AS (SELECT cohort_day, count(*) AS size FROM c GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_since, count(*) AS users, count(*) / any_value(size)
+FROM d JOIN c USING (user_id) JOIN n USING (cohort_day) GROUP BY 1, 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -241,4 +266,6 @@ def reference_sql() -> dict[str, str]:
         "daily_new_returning_users": DAILY_NEW_RETURNING_USERS,
         "producer_failure_rate": PRODUCER_FAILURE_RATE,
         "unknown_share_hourly": UNKNOWN_SHARE_HOURLY,
+        "impossible_travel": IMPOSSIBLE_TRAVEL,
+        "user_retention_cohorts": USER_RETENTION_COHORTS,
     }

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.enrich import prepare_geo
-from sessionflow.operators.messages import ARCHIVE_COLUMNS, SESSION_COLUMNS
-from sessionflow.plans.archive_reports import read_analytics
+from sessionflow.operators.messages import ANALYTICS_SCHEMA, ARCHIVE_COLUMNS, SESSION_COLUMNS
+from sessionflow.plans.archive_reports import backfill_days, read_analytics
+from sessionflow.sources.dated_table import DatedTable
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_appended, table_path, work_dir
+from sessionflow.sources.tables import read_appended, read_table, table_path, work_dir
 from sessionflow.sources.topics import read_topic
 from sessionflow.streaming import jobs as J
 
@@ -59,6 +60,28 @@ def ingest_analytics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_analytics(spark, f"{base}/sessions")
 
 
+def maintain_analytics_table(spark: SparkSession, data_dir: str, days: Sequence[str] = ("2026-03-14", "2026-03-16")) -> DataFrame:
+    """One analytics table through its life: fed from the processed topic, the chosen days
+    replaced from the archive, compacted, and fed on from where the stream stopped."""
+    base = work_dir(spark, "maintain")
+    path, checkpoint = f"{base}/sessions", f"{base}/_checkpoint"
+    J.await_stream(J.start_ingest(spark, _processed(data_dir), path, checkpoint))
+    backfill_days(spark, read_table(spark, data_dir, "session_archive"), path, days)
+    DatedTable(spark, path, ANALYTICS_SCHEMA).compact([checkpoint])
+    J.await_stream(J.start_ingest(spark, _processed(data_dir), path, checkpoint))
+    return read_analytics(spark, path).drop("msg_offset")
+
+
+def latest_user_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest session by event time, kept up to date from the processed topic.
+    Late and replayed messages never replace a newer session."""
+    base = work_dir(spark, "latest-sessions")
+    q = J.start_aggregate(J.latest_sessions(read_topic(spark, _processed(data_dir), stream=True)), f"{base}/sessions", f"{base}/_checkpoint")
+    J.await_stream(q)
+    latest = J.greatest_per_key(spark.read.parquet(f"{base}/sessions"), ["user_id"], ["event_time", "msg_offset"])
+    return latest.select("user_id", "session_id", "device_type", "country", "status", "event_time", "msg_offset")
+
+
 def live_timeseries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute session counts by status, kept up to date from the processed topic."""
     base = work_dir(spark, "live-minutes")
@@ -141,6 +164,6 @@ def dedupe_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "archive_enriched_stream", "dedupe_session_stream", "enrich_session_stream", "fan_out_enriched_stream",
-    "ingest_analytics_stream", "live_breakdown_stream", "live_timeseries_stream", "run_session_stages",
-    "stream_batch_audit",
+    "ingest_analytics_stream", "latest_user_session_stream", "live_breakdown_stream", "live_timeseries_stream",
+    "maintain_analytics_table", "run_session_stages", "stream_batch_audit",
 ]

@@ -120,13 +120,23 @@ def ensure_table(spark: SparkSession, name: str, schema: str | StructType, locat
         raise SchemaMismatch(f"table {name} exists with another schema: " + "; ".join(problems))
 
 
+def stream_id(spark: SparkSession) -> str:
+    """The id of the stream whose micro-batch is being written, as its checkpoint holds it.
+
+    It outlives restarts, and a new checkpoint has a new one, also at an old path.
+    """
+    found = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not found:
+        raise RuntimeError("not in a stream's micro-batch; name the writer")
+    return found.replace("-", "")
+
+
 class ReplaySafeAppend:
     """``foreachBatch`` writer that appends each micro-batch to a Parquet table once.
 
     Each batch goes to the partition ``writer_id=<id>/batch_id=<n>``, so replaying batch
-    ``n`` after a crash replaces its own rows. The writer id must be tied to the stream's
-    checkpoint: a new checkpoint needs a new writer id, or its batch ids would overwrite
-    the old stream's. A batch whose columns do not fit ``schema`` is refused.
+    ``n`` after a crash replaces its own rows. By default the writer is the stream that the
+    batch comes from (``stream_id``). A batch whose columns do not fit ``schema`` is refused.
 
     With ``table`` (a catalog table partitioned by ``writer_id, batch_id``, see
     ``ensure_table``) each batch is written by ``INSERT OVERWRITE`` of its one partition,
@@ -134,7 +144,7 @@ class ReplaySafeAppend:
     to ``path`` with dynamic partition overwrite.
     """
 
-    def __init__(self, path: str, writer_id: str, schema: StructType | str | None = None,
+    def __init__(self, path: str, writer_id: str | None = None, schema: StructType | str | None = None,
                  partition_by: tuple[str, ...] = (), table: str | None = None):
         self.path = path
         self.writer_id = writer_id
@@ -153,21 +163,22 @@ class ReplaySafeAppend:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.check(batch)
+        writer_id = self.writer_id or stream_id(batch.sparkSession)
         cols = [f.name for f in self.schema.fields] if self.schema is not None else batch.columns
         if self.table is not None and not self.partition_by:
-            view = f"_batch_{self.writer_id}_{int(batch_id)}"
+            view = f"_batch_{writer_id}_{int(batch_id)}"
             batch.select(*cols).createOrReplaceTempView(view)
             try:
                 listed = ", ".join(f"`{c}`" for c in cols)
                 batch.sparkSession.sql(
                     f"INSERT OVERWRITE TABLE {self.table} "
-                    f"PARTITION (writer_id = '{self.writer_id}', batch_id = {int(batch_id)}) "
+                    f"PARTITION (writer_id = '{writer_id}', batch_id = {int(batch_id)}) "
                     f"SELECT {listed} FROM {view}"
                 )
             finally:
                 batch.sparkSession.catalog.dropTempView(view)
             return
-        out = batch.select(*cols).withColumn("writer_id", F.lit(self.writer_id)).withColumn(
+        out = batch.select(*cols).withColumn("writer_id", F.lit(writer_id)).withColumn(
             "batch_id", F.lit(int(batch_id)).cast("bigint")
         )
         (

@@ -4,14 +4,14 @@ aggregates, built from the batch operators.
 Sinks are replay-safe. Multi-output stages write in ``foreachBatch``: each output goes
 to its own ``writer_id=/batch_id=`` partition with dynamic partition overwrite, so a
 micro-batch replayed after a crash replaces what it wrote instead of adding to it. The
-writer id is derived from the checkpoint location, tying written files to the stream.
+writer id is the stream's own id, which its checkpoint keeps.
 Live aggregates run in update mode into a changelog table; the current value of a key is
-its row from the latest batch (``latest_per_key``).
+its row from the latest batch (``latest_per_key``), or that of its latest event
+(``greatest_per_key``).
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from sessionflow.functions.json_fields import is_object, json_text_only
 from sessionflow.functions.times import utc_minute_start, utc_text_to_instant
 from sessionflow.operators.enrich import HOME_MARKET, enrich_sessions, lookup_country, status_of
 from sessionflow.operators.messages import (
+    ANALYTICS_SCHEMA,
     ARCHIVE_COLUMNS,
     SESSION_COLUMNS,
     analytics_rows,
@@ -32,7 +33,8 @@ from sessionflow.operators.messages import (
     valid_sessions,
     validate_sessions,
 )
-from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, spread
+from sessionflow.sources.dated_table import DatedTable
+from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, spread, stream_id
 from sessionflow.sources.topics import TOPIC_SCHEMA, print_records, read_topic, write_topic
 
 # Schema of the processed topic's JSON messages, as the enrichment writes them.
@@ -53,11 +55,6 @@ AUDIT_SCHEMA = "batch_id BIGINT, rows_in BIGINT, rows_out BIGINT, rows_bad BIGIN
 INPUT_METRICS = "enrich_input"
 
 
-def writer_id_for(checkpoint: str) -> str:
-    """A stable writer id for the stream whose checkpoint is at ``checkpoint``."""
-    return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def await_stream(query: StreamingQuery) -> None:
     """Wait for a bounded (availableNow) query to finish; raise its error."""
     query.awaitTermination()
@@ -87,7 +84,7 @@ class EnrichBatch:
     for cheap-to-read file topics whose parsed rows are bulky to cache.
     """
 
-    def __init__(self, geo: DataFrame, topic_path: str | None, quarantine_path: str, writer_id: str,
+    def __init__(self, geo: DataFrame, topic_path: str | None, quarantine_path: str,
                  topic_fmt: str = "parquet", archive_path: str | None = None, audit_path: str | None = None,
                  tap: bool = False, on_error: str = "quarantine", accept: Sequence[str] = HOME_MARKET,
                  cache_batch: bool = True):
@@ -96,10 +93,9 @@ class EnrichBatch:
         self.geo = geo
         self.topic_path = topic_path
         self.topic_fmt = topic_fmt
-        self.writer_id = writer_id
-        self.quarantine = ReplaySafeAppend(quarantine_path, writer_id, QUARANTINE_SCHEMA)
-        self.archive = ReplaySafeAppend(archive_path, writer_id, ARCHIVE_TABLE_SCHEMA) if archive_path else None
-        self.audit = ReplaySafeAppend(audit_path, writer_id, AUDIT_SCHEMA) if audit_path else None
+        self.quarantine = ReplaySafeAppend(quarantine_path, schema=QUARANTINE_SCHEMA)
+        self.archive = ReplaySafeAppend(archive_path, schema=ARCHIVE_TABLE_SCHEMA) if archive_path else None
+        self.audit = ReplaySafeAppend(audit_path, schema=AUDIT_SCHEMA) if audit_path else None
         self.tap = tap
         self.on_error = on_error
         self.accept = tuple(accept)
@@ -123,7 +119,7 @@ class EnrichBatch:
                                        keep=("msg_offset", "msg_partition", "msg_time"))
             if self.topic_path is not None:
                 write_topic(encode_sessions(enriched), self.topic_path, fmt=self.topic_fmt,
-                            batch_id=batch_id, writer_id=self.writer_id)
+                            batch_id=batch_id, writer_id=stream_id(batch.sparkSession))
             self.quarantine(bad, batch_id)
             if self.archive is not None:
                 self.archive(enriched.select("msg_offset", *SESSION_COLUMNS), batch_id)
@@ -154,7 +150,7 @@ def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str,
     stream = stream.observe(INPUT_METRICS, F.count(F.lit(1)).alias("rows_in"),
                             F.max("msg_offset").alias("last_offset"))
     body = EnrichBatch(
-        geo, f"{out_dir}/topic", f"{out_dir}/quarantine", writer_id_for(checkpoint), topic_fmt,
+        geo, f"{out_dir}/topic", f"{out_dir}/quarantine", topic_fmt,
         archive_path=f"{out_dir}/archive" if archive else None,
         audit_path=f"{out_dir}/audit" if audit else None,
         tap=tap, on_error=on_error,
@@ -169,9 +165,9 @@ class ArchiveBatch:
     """``foreachBatch`` body of the archive stage: processed messages to archive rows
     appended once per batch; unparseable messages to quarantine."""
 
-    def __init__(self, archive_path: str, quarantine_path: str, writer_id: str, table: str | None = None):
-        self.archive = ReplaySafeAppend(archive_path, writer_id, ARCHIVE_TABLE_SCHEMA, table=table)
-        self.quarantine = ReplaySafeAppend(quarantine_path, writer_id, QUARANTINE_SCHEMA)
+    def __init__(self, archive_path: str, quarantine_path: str, table: str | None = None):
+        self.archive = ReplaySafeAppend(archive_path, schema=ARCHIVE_TABLE_SCHEMA, table=table)
+        self.quarantine = ReplaySafeAppend(quarantine_path, schema=QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows, bad = archive_rows(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))
@@ -188,7 +184,7 @@ def start_archive(spark: SparkSession, source: str, archive_path: str, quarantin
         ensure_table(spark, table, ARCHIVE_TABLE_SCHEMA + ", writer_id STRING, batch_id BIGINT", archive_path,
                      partition_by=("writer_id", "batch_id"))
     stream = read_topic(spark, source, stream=True, fmt=source_fmt)
-    body = ArchiveBatch(archive_path, quarantine_path, writer_id_for(checkpoint), table)
+    body = ArchiveBatch(archive_path, quarantine_path, table)
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()
@@ -198,21 +194,21 @@ class IngestBatch:
     """``foreachBatch`` body of the analytics ingestion: processed messages to rows with
     their event time, appended once per batch under their UTC ``event_date``."""
 
-    def __init__(self, table_path: str, writer_id: str):
-        self.append = ReplaySafeAppend(table_path, writer_id, partition_by=("event_date",))
+    def __init__(self, table: DatedTable):
+        self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows, _ = archive_rows(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))
-        self.append(analytics_rows(rows.select("msg_offset", *ARCHIVE_COLUMNS)), batch_id)
+        self.table.append(analytics_rows(rows.select("msg_offset", *ARCHIVE_COLUMNS)), batch_id)
 
 
 def start_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str, source_fmt: str = "parquet",
                  available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
-    """Keep a Parquet analytics table partitioned by ``event_date`` fed from the processed
+    """Keep an analytics table (``DatedTable``) partitioned by ``event_date`` fed from the processed
     topic. A replayed batch replaces its own rows; rows without an event time land in the
-    null partition. Days of the table can be backfilled while no batch runs."""
+    null partition. Between runs, days can be backfilled and the table compacted."""
     stream = read_topic(spark, source, stream=True, fmt=source_fmt)
-    body = IngestBatch(table_path, writer_id_for(checkpoint))
+    body = IngestBatch(DatedTable(spark, table_path, ANALYTICS_SCHEMA))
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()
@@ -233,30 +229,39 @@ class ChangelogSink:
     """``foreachBatch`` body for update-mode aggregates: each batch's changed rows are
     appended under its batch id (replay-safe); the current table is ``latest_per_key``."""
 
-    def __init__(self, path: str, writer_id: str):
-        self.path = path
-        self.writer_id = writer_id
+    def __init__(self, path: str):
+        self.append = ReplaySafeAppend(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        ReplaySafeAppend(self.path, self.writer_id)(batch, batch_id)
+        self.append(batch.withColumn("written_at", F.current_timestamp()), batch_id)
 
 
 def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Current rows of a changelog: per key, the row of the latest batch. One
-    aggregation with partial ``max_by``, so a key updated in every batch stays cheap."""
-    values = [c for c in changelog.columns if c not in keys and c not in ("writer_id", "batch_id")]
-    latest = changelog.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
-    )
+    """Current rows of a changelog: per key, the row of its writer's latest batch.
+
+    Batches are numbered by each stream for itself. Where a stream with a new checkpoint has
+    counted anew, its row stands, as it was written last.
+    """
+    values = [c for c in changelog.columns if c not in (*keys, "writer_id", "batch_id", "written_at")]
+    row = F.struct("written_at", F.struct(*values).alias("row"))
+    newest = changelog.groupBy(*keys, "writer_id").agg(F.max_by(row, "batch_id").alias("_v"))
+    latest = newest.groupBy(*keys).agg(F.max_by("_v.row", "_v.written_at").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def greatest_per_key(changelog: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest in ``order``, whichever batch or stream wrote it."""
+    values = [c for c in changelog.columns if c not in (*keys, "writer_id", "batch_id", "written_at")]
+    greatest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_v"))
+    return greatest.select(*keys, "_v.*")
+
+
 def start_aggregate(agg: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                     trigger_interval: str = "5 seconds") -> StreamingQuery:
     """Run a streaming aggregate in update mode into a changelog table at ``path``."""
     w = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(ChangelogSink(path, writer_id_for(checkpoint)))
+        .foreachBatch(ChangelogSink(path))
         .option("checkpointLocation", checkpoint)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
@@ -287,6 +292,22 @@ def minute_status_counts(processed: DataFrame, watermark: str | None = None) ->
     )
 
 
+def latest_sessions(processed: DataFrame) -> DataFrame:
+    """Each user's latest session in the processed topic: greatest event time, then offset.
+
+    Messages without a text ``user_id`` or a UTC time text are left out. The state of the
+    stream is one row for each user.
+    """
+    fields = ("session_id", "device_type", "country", "status")
+    parsed = parse_messages(processed.select("msg_offset", "value"), ("user_id", "timestamp", *fields))
+    text = lambda name: json_text_only(F.col("_parsed")[name])
+    rows = parsed.where(is_object(F.col("_parsed"))).select(
+        text("user_id").alias("user_id"), *[text(c).alias(c) for c in fields],
+        utc_text_to_instant(text("timestamp")).alias("event_time"), "msg_offset",
+    ).where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    return greatest_per_key(rows, ["user_id"], ["event_time", "msg_offset"])
+
+
 def country_status_counts(raw: DataFrame, geo: DataFrame, accept: Sequence[str] = HOME_MARKET) -> DataFrame:
     """Running sessions per (country, status) of valid raw messages, enriched on the fly."""
     looked = lookup_country(valid_sessions(raw.select(*TOPIC_SCHEMA.fieldNames())), None, prepared=geo)
@@ -309,6 +330,6 @@ def first_arrivals(raw: DataFrame, geo: DataFrame, accept: Sequence[str] = HOME_
 
 __all__ = [
     "ArchiveBatch", "ChangelogSink", "EnrichBatch", "IngestBatch", "SchemaMismatch", "await_stream",
-    "country_status_counts", "decode_enriched", "first_arrivals", "latest_per_key", "minute_status_counts",
-    "start_aggregate", "start_archive", "start_enrich", "start_ingest", "writer_id_for",
+    "country_status_counts", "decode_enriched", "first_arrivals", "greatest_per_key", "latest_per_key", "latest_sessions", "minute_status_counts",
+    "start_aggregate", "start_archive", "start_enrich", "start_ingest",
 ]

@@ -6,6 +6,7 @@ import pytest
 from sessionflow.plans import archive_reports as ar
 from sessionflow.plans import delivery as dl
 from sessionflow.plans import raw_topic as rt
+from sessionflow.plans import user_reports as ur
 from sessionflow.plans.reference_sql import reference_sql
 
 from helpers import assert_same_rows
@@ -39,6 +40,8 @@ JOBS = {
     "daily_new_returning_users": ar.daily_new_returning_users,
     "producer_failure_rate": dl.producer_failure_rate,
     "unknown_share_hourly": ar.unknown_share_hourly,
+    "impossible_travel": ur.impossible_travel,
+    "user_retention_cohorts": ur.user_retention_cohorts,
 }
 
 TABLES = ("session_archive", "delivery_reports", "session_messages", "geo_points")
