@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators.enrich import prepare_geo
 from sessionflow.operators.messages import ANALYTICS_SCHEMA, ARCHIVE_COLUMNS, SESSION_COLUMNS
+from sessionflow.operators.rollups import ROLLUP_SCHEMA, summarize_spans
 from sessionflow.plans.archive_reports import backfill_days, read_analytics
 from sessionflow.sources.dated_table import DatedTable
 from sessionflow.sources.geo import read_geo
@@ -72,6 +73,14 @@ def maintain_analytics_table(spark: SparkSession, data_dir: str, days: Sequence[
     return read_analytics(spark, path).drop("msg_offset")
 
 
+def analytics_rollup_stream(spark: SparkSession, data_dir: str, spans: Sequence[int] = (1, 7)) -> DataFrame:
+    """Active users, sessions and delays for each day and the days before it, from a small
+    table of daily rollups that the processed topic feeds."""
+    base = work_dir(spark, "rollup")
+    J.await_stream(J.start_rollup(spark, _processed(data_dir), f"{base}/days", f"{base}/_checkpoint"))
+    return summarize_spans(read_appended(spark, f"{base}/days", schema=ROLLUP_SCHEMA), spans)
+
+
 def latest_user_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest session by event time, kept up to date from the processed topic.
     Late and replayed messages never replace a newer session."""
@@ -163,7 +172,7 @@ def dedupe_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "archive_enriched_stream", "dedupe_session_stream", "enrich_session_stream", "fan_out_enriched_stream",
+    "analytics_rollup_stream", "archive_enriched_stream", "dedupe_session_stream", "enrich_session_stream", "fan_out_enriched_stream",
     "ingest_analytics_stream", "latest_user_session_stream", "live_breakdown_stream", "live_timeseries_stream",
     "maintain_analytics_table", "run_session_stages", "stream_batch_audit",
 ]

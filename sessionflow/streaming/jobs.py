@@ -33,6 +33,7 @@ from sessionflow.operators.messages import (
     valid_sessions,
     validate_sessions,
 )
+from sessionflow.operators.rollups import ROLLUP_SCHEMA, daily_rollup, timed_messages
 from sessionflow.sources.dated_table import DatedTable
 from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, spread, stream_id
 from sessionflow.sources.topics import TOPIC_SCHEMA, print_records, read_topic, write_topic
@@ -214,6 +215,25 @@ def start_ingest(spark: SparkSession, source: str, table_path: str, checkpoint:
     return w.start()
 
 
+class RollupBatch:
+    """``foreachBatch`` body that adds each batch's daily rollup to a small table, once."""
+
+    def __init__(self, path: str):
+        self.append = ReplaySafeAppend(path, schema=ROLLUP_SCHEMA)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.append(daily_rollup(timed_messages(spread(batch))), batch_id)
+
+
+def start_rollup(spark: SparkSession, source: str, path: str, checkpoint: str, source_fmt: str = "parquet",
+                 available_now: bool = True, trigger_interval: str = "1 minute") -> StreamingQuery:
+    """Keep a table of daily rollups fed from the processed topic; late messages count on their event's day."""
+    stream = read_topic(spark, source, stream=True, fmt=source_fmt)
+    w = stream.writeStream.foreachBatch(RollupBatch(path)).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
+    return w.start()
+
+
 def start_console_tap(stream: DataFrame, available_now: bool = False, trigger_interval: str = "1 second",
                       emit: Callable[[str], None] = print) -> StreamingQuery:
     """Print every record of ``stream`` where it is processed (a console tap beside the
@@ -331,5 +351,5 @@ def first_arrivals(raw: DataFrame, geo: DataFrame, accept: Sequence[str] = HOME_
 __all__ = [
     "ArchiveBatch", "ChangelogSink", "EnrichBatch", "IngestBatch", "SchemaMismatch", "await_stream",
     "country_status_counts", "decode_enriched", "first_arrivals", "greatest_per_key", "latest_per_key", "latest_sessions", "minute_status_counts",
-    "start_aggregate", "start_archive", "start_enrich", "start_ingest",
+    "start_aggregate", "start_archive", "start_enrich", "start_ingest", "start_rollup",
 ]
