@@ -8,18 +8,22 @@ cycle of shards, wherever that begins, so its count is that of the whole corpus.
 
 Tasks learn which phrases have reached the threshold from a table of fixed size. It holds
 a number for each of ``CELLS`` hash values: the scan from which phrases with that hash may
-be extended. Where hashes meet, a phrase is counted that need not have been; none is lost,
-and the exact counts decide in the end.
+be extended. Where hashes meet, a phrase is counted that need not have been; none is lost.
+
+Up to here phrases are 64-bit hashes, as most of them turn out to be rare. A last scan spells
+out those that may be frequent and counts them by their words, which decides.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +41,8 @@ NEVER = 255
 
 #: All bytes but the space and the line feed, which stand between words of prepared texts.
 WORDS = letter_codes([b for b in range(256) if b not in (10, 32)])
-COUNTS = "lang string, phrase string, since int, cell int, n long"
+COUNTS = "phrase long, since int, size int, n long"
+NAMES = "lang string, phrase string, n long"
 
 
 def _plain_bytes() -> np.ndarray:
@@ -86,31 +91,75 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])).cast(pa.string())
 
 
-def count_slice(langs: pa.Array, seeds: pa.Array, texts: pa.Array, ready: np.ndarray, scan: int, shards: int,
-                most_words: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of some prepared texts that are due in this scan, with their counts (``COUNTS``)."""
+def _cells(phrases: np.ndarray) -> np.ndarray:
+    return phrases >> np.uint64(64 - CELL_BITS)
+
+
+def find_phrases(seeds: pa.Array, texts: pa.Array, ready: np.ndarray, most_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size the hash of the phrase at every word of some prepared texts, and the scan it counts from.
+
+    Phrases of different languages differ. Those that would cross the end of a piece never count.
+    """
     data, _ = text_bytes(texts)
-    ends = np.flatnonzero((data == 10) | (data == 32))
-    starts = np.append(0, ends[:-1] + 1)
+    ends_piece = data[(data == 10) | (data == 32)] == 10
     words, bounds = hash_words(texts, WORDS)
     words = mix(words ^ np.repeat(seeds.to_numpy().view(np.uint64), np.diff(bounds)))
-    ends_piece = data[ends] == 10
     phrases, since = words, np.zeros(len(words), np.uint8)
-    for size in range(1, most_words + 1):
-        if size > 1:
-            extends = np.maximum(since, ready[phrases >> np.uint64(64 - CELL_BITS)])
-            since = np.where(ends_piece[: len(extends) - 1], NEVER, np.maximum(extends[:-1], extends[1:]))
-            phrases = mix(phrases[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1 :])
+    yield 1, phrases, since
+    for size in range(2, most_words + 1):
+        extends = np.maximum(since, ready[_cells(phrases)])
+        since = np.where(ends_piece[: len(extends) - 1], NEVER, np.maximum(extends[:-1], extends[1:]))
+        phrases = mix(phrases[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1 :])
+        yield size, phrases, since
+
+
+def count_slice(seeds: pa.Array, texts: pa.Array, ready: np.ndarray, scan: int, shards: int, most_words: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of some prepared texts that are due in this scan, with their counts (``COUNTS``)."""
+    for size, phrases, since in find_phrases(seeds, texts, ready, most_words):
         due = np.flatnonzero((since <= scan) & (scan < since.astype(np.int64) + shards))
         found, first, counts = np.unique(phrases[due], return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(found.view(np.int64)), pa.array(since[due[first]].astype(np.int32)), pa.array(np.full(len(found), size, np.int32)), pa.array(counts),
+        ], names=["phrase", "since", "size", "n"])
+
+
+def name_slice(langs: pa.Array, seeds: pa.Array, texts: pa.Array, frequent: np.ndarray, most_words: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of some prepared texts that may be frequent, spelled out, with their counts (``NAMES``)."""
+    data, bounds = text_bytes(texts)
+    ends = np.flatnonzero((data == 10) | (data == 32))
+    starts = np.append(0, ends[:-1] + 1)
+    for size, phrases, since in find_phrases(seeds, texts, frequent, most_words):
+        due = np.flatnonzero((since != NEVER) & (frequent[_cells(phrases)] != NEVER))
+        _, first, counts = np.unique(phrases[due], return_index=True, return_counts=True)
         first = due[first]
         yield pa.RecordBatch.from_arrays([
-            langs.take(pa.array(np.searchsorted(bounds, first, side="right") - 1)),
-            _strings(data, starts[first], ends[first + size - 1]),
-            pa.array(since[first].astype(np.int32)), pa.array((found >> np.uint64(64 - CELL_BITS)).astype(np.int32)), pa.array(counts),
-        ], names=["lang", "phrase", "since", "cell", "n"])
-        if not (since <= scan).any():
-            return
+            langs.take(pa.array(np.searchsorted(bounds, starts[first], side="right") - 1)),
+            _strings(data, starts[first], ends[first + size - 1]), pa.array(counts),
+        ], names=["lang", "phrase", "n"])
+
+
+def _marked(phrases: DataFrame) -> np.ndarray:
+    """The cells of these phrases, in order. Whatever their number, a bitmap of all cells is the most that is sent."""
+    at = F.shiftrightunsigned("phrase", 64 - CELL_BITS) + 1  # these bitmaps count from 1
+    bitmaps = phrases.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    marked = np.zeros(CELLS, bool)
+    for row in bitmaps.collect():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        marked[(row.bucket - 1) * len(bits) :][: len(bits)] = bits
+    return np.flatnonzero(marked)
+
+
+def _scan(texts: DataFrame, table: np.ndarray, read: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> tuple[DataFrame, Broadcast]:
+    """What ``read`` makes of slices of the texts and ``table``, which is shipped compressed."""
+    shipped = texts.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.frombuffer(zlib.decompress(shipped.value), np.uint8)
+        for batch in batches:
+            for part in text_slices(batch):
+                yield from read(*part.columns, known)
+
+    return texts.mapInArrow(run, schema), shipped
 
 
 def store_texts(texts: DataFrame, folder: str, shards: int) -> DataFrame:
@@ -127,33 +176,28 @@ def count_phrases(texts: DataFrame, folder: str, least_count: int = LEAST_COUNT,
     spark = texts.sparkSession
     ready, scan, last = np.full(CELLS, NEVER, np.uint8), 0, 0
     while scan < last + shards:
-        shipped, number = spark.sparkContext.broadcast(zlib.compress(ready.tobytes(), 1)), scan
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = np.frombuffer(zlib.decompress(shipped.value), np.uint8)
-            for batch in batches:
-                for part in text_slices(batch):
-                    yield from count_slice(*part.columns, known, number, shards, most_words)
-
-        counts = texts.filter(F.col("shard") == scan % shards).select("lang", "seed", "plain").mapInArrow(run, COUNTS)
+        shard = texts.filter(F.col("shard") == scan % shards).select("seed", "plain")
+        count = lambda seeds, plain, known, scan=scan: count_slice(seeds, plain, known, scan, shards, most_words)
+        counts, shipped = _scan(shard, ready, count, COUNTS)
         if scan:
-            unfinished = spark.read.parquet(f"{folder}/scan={scan - 1}").filter(F.col("since") + shards > scan)
+            unfinished = spark.read.parquet(f"{folder}/hashes/scan={scan - 1}").filter(F.col("since") + shards > scan)
             counts = counts.unionByName(unfinished)
-        counts = counts.groupBy("lang", "phrase").agg(F.max("since").alias("since"), F.max("cell").alias("cell"), F.sum("n").alias("n"))
-        counts.filter((F.col("since") + shards - 1 > scan) | (F.col("n") >= least_count)).write.parquet(f"{folder}/scan={scan}")
-        frequent = spark.read.parquet(f"{folder}/scan={scan}").filter(F.col("n") >= least_count)
-        frequent = frequent.filter(F.size(F.split("phrase", " ")) < most_words)
-        at = F.col("cell") + 1  # these bitmaps count from 1
-        cells = frequent.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
-        scan += 1
-        for row in cells.collect():  # at most one row of 4 KB for each 32,768 cells
-            bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-            new = (row.bucket - 1) * len(bits) + np.flatnonzero(bits)
-            new = new[ready[new] == NEVER]
-            if len(new):
-                ready[new], last = scan, scan
+        counts = counts.groupBy("phrase").agg(F.max("since").alias("since"), F.max("size").alias("size"), F.sum("n").alias("n"))
+        counts.filter((F.col("since") + shards - 1 > scan) | (F.col("n") >= least_count)).write.parquet(f"{folder}/hashes/scan={scan}")
         shipped.destroy()
-    return spark.read.parquet(folder).filter((F.col("since") + shards - 1 == F.col("scan")) & (F.col("n") >= least_count)).select("lang", "phrase", "n")
+        extended = spark.read.parquet(f"{folder}/hashes/scan={scan}").filter((F.col("n") >= least_count) & (F.col("size") < most_words))
+        new = _marked(extended)
+        new = new[ready[new] == NEVER]
+        scan += 1
+        if len(new):
+            ready[new], last = scan, scan
+    complete = spark.read.parquet(f"{folder}/hashes").filter((F.col("since") + shards - 1 == F.col("scan")) & (F.col("n") >= least_count))
+    frequent = np.full(CELLS, NEVER, np.uint8)
+    frequent[_marked(complete)] = 0
+    names, shipped = _scan(texts.select("lang", "seed", "plain"), frequent, functools.partial(name_slice, most_words=most_words), NAMES)
+    names.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count).write.parquet(f"{folder}/phrases")
+    shipped.destroy()
+    return spark.read.parquet(f"{folder}/phrases")
 
 
 def without_parts(phrases: DataFrame) -> DataFrame:
