@@ -210,11 +210,13 @@ FROM {_TIMED} WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 
+# NaN is found by its text: a Parquet column's statistics leave NaN out, and DuckDB trusts them
+# when it drops tests that seem to hold for the whole column.
 IMPOSSIBLE_TRAVEL = f"""
 WITH s AS (SELECT DISTINCT user_id, event_time, session_id, latitude, longitude FROM {_TIMED}
            WHERE user_id IS NOT NULL AND event_time IS NOT NULL
-             AND NOT isnan(latitude) AND latitude BETWEEN -90 AND 90
-             AND NOT isnan(longitude) AND longitude BETWEEN -180 AND 180),
+             AND CAST(latitude AS VARCHAR) <> 'nan' AND latitude BETWEEN -90 AND 90
+             AND CAST(longitude AS VARCHAR) <> 'nan' AND longitude BETWEEN -180 AND 180),
 p AS (SELECT *, lag(session_id) OVER w AS previous_session_id, lag(event_time) OVER w AS previous_time,
              lag(latitude) OVER w AS lat, lag(longitude) OVER w AS lon
       FROM s WINDOW w AS (PARTITION BY user_id ORDER BY event_time, session_id NULLS FIRST, latitude, longitude)),
