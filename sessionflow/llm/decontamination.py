@@ -114,7 +114,7 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, keep: list[str] |
     again from a work table that also holds what was found so far.
     """
     spark = documents.sparkSession
-    keep = [c for c in (documents.columns if keep is None else keep) if c not in ("n_words", "n_hit", "item_ids")]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in ("n_words", "n_hit", "item_ids")]
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text")
     )

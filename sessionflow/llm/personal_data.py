@@ -102,7 +102,7 @@ def spans_sql(kind: Kind) -> str:
 
 def find_personal_data(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``documents`` with an array of spans for each kind, named by it; null texts are empty."""
-    keep = [c for c in (documents.columns if keep is None else keep) if c not in {kind.name for kind in KINDS}]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in {kind.name for kind in KINDS}]
     text = F.coalesce("text", F.lit(""))
     text = F.when(F.contains(text, F.lit(MARK)), F.translate(text, MARK, MARK_IN_TEXT)).otherwise(text)
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), text.alias("text"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sessionflow.llm.texts import add_columns
 from sessionflow.sources.tables import read_table, work_dir
 
-ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Strings to test: long enough for the tests to tell keys from names.
@@ -138,7 +138,7 @@ def find_secrets(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     random strings are added where they overlap none, parts of strings where the whole isn't random. Texts are read once; what was found
     goes through a work table.
     """
-    keep = [c for c in (documents.columns if keep is None else keep) if c != "secrets"]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() != "secrets"]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text")
     path = work_dir(documents.sparkSession, "secrets")
     add_columns(rows, _scan, FOUND, ["row"]).write.parquet(path)

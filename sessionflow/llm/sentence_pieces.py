@@ -288,7 +288,7 @@ def encode(documents: DataFrame, model_file: str, keep: list[str] | None = None,
     ones once.
     """
     spark = documents.sparkSession
-    keep = [c for c in (documents.columns if keep is None else keep) if c != "ids"]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() != "ids"]
     with open(model_file, "rb") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text")

@@ -48,7 +48,7 @@ def add_columns(documents: DataFrame, compute: Callable[..., Sequence[pa.Array]]
     is replaced by it.
     """
     new = StructType.fromDDL(added)
-    keep = [c for c in (documents.columns if keep is None else keep) if c not in new.names]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in {name.lower() for name in new.names}]
     rows = documents.select(*[F.col(f"`{c}`") for c in [*keep, *using, text]])
     schema = StructType([*rows.schema.fields[: len(keep)], *new.fields])
 

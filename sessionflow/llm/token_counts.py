@@ -59,7 +59,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, counts_path: str, ke
     add_columns(new, count, "n_tokens long", ["digest"]).select(
         "digest", F.lit(version).alias("tokenizer"), "n_tokens"
     ).write.mode("append").parquet(counts_path)
-    keep = [c for c in (documents.columns if keep is None else keep) if c not in ("n_bytes", "n_tokens")]
+    keep = [c for c in (documents.columns if keep is None else keep) if c.lower() not in ("n_bytes", "n_tokens")]
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("digest")
     )

@@ -135,3 +135,11 @@ def test_personal_data_in_very_long_texts(documents):
     assert time.monotonic() - started < 60
     assert [len(r.email) for r in got] == [0, 0, 100_000, 0, 2] and [len(r.ip) for r in got] == [0, 0, 0, 125_000, 2]
     assert got[2].email[-1][:2] == (699_993, 699_999) and [x[:2] for x in got[4].email + got[4].ip] == [(0, 5), (5, 11), (12, 19), (20, 27)]
+
+
+def test_added_columns_replace_those_spelled_in_capitals(spark, scratch):
+    # A made-up credential, and two letters that only look like those of a keyword.
+    rows = spark.createDataFrame([("password: hunter22", 1, 2), ("ſecret=hunter22", 1, 2)], "text string, SECRETS int, Email int")
+    found = find_personal_data(find_secrets(rows))
+    found.write.parquet(f"{scratch}/found")
+    assert {r.text[0]: len(r.secrets) for r in found.collect()} == {"p": 1, "ſ": 0}
