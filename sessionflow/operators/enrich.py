@@ -60,13 +60,16 @@ def lookup_country(sessions: DataFrame, geo: DataFrame, lat: str = "latitude", l
     four-decimal keys of (lat, lon) against the lookup; ``Unknown`` on a miss.
 
     Row count is preserved: keys are unique on the lookup side. Pass ``prepared`` (the
-    output of ``prepare_geo``) to reuse one sized lookup across several joins.
+    output of ``prepare_geo``) to reuse one sized lookup across several joins. A lookup of
+    several versions (``LookupVersions.match``) is also matched on ``lookup_version``.
     """
     g = prepared if prepared is not None else prepare_geo(geo, geo_max_keys)
     keyed = sessions.withColumn("_k_lat", join_key(quantize(F.col(lat)))).withColumn(
         "_k_lon", join_key(quantize(F.col(lon)))
     )
     cond = (F.col("_k_lat") == F.col("_g_lat")) & (F.col("_k_lon") == F.col("_g_lon"))
+    if "_g_version" in g.columns:
+        cond = cond & (F.col("lookup_version") == F.col("_g_version"))
     joined = keyed.join(g, cond, "left")
     return joined.select(
         *[c for c in sessions.columns if c not in ("place_id", "country", "country_code")],

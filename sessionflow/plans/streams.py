@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow.operators.enrich import prepare_geo
 from sessionflow.operators.messages import ANALYTICS_SCHEMA, ARCHIVE_COLUMNS, SESSION_COLUMNS
 from sessionflow.operators.rollups import ROLLUP_SCHEMA, summarize_spans
+from sessionflow.operators.senders import heavy_senders
 from sessionflow.plans.archive_reports import backfill_days, read_analytics
 from sessionflow.sources.dated_table import DatedTable
 from sessionflow.sources.geo import read_geo
@@ -91,6 +93,14 @@ def latest_user_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("user_id", "session_id", "device_type", "country", "status", "event_time", "msg_offset")
 
 
+def heavy_senders_stream(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Users who send at least ``share`` of the raw messages, listed anew after each micro-batch.
+    The stream's state is one sketch, however many users there are."""
+    base = work_dir(spark, "heavy-senders")
+    J.await_stream(J.start_aggregate(heavy_senders(read_topic(spark, _raw(data_dir), stream=True), share), f"{base}/senders", f"{base}/_checkpoint"))
+    return J.latest_per_key(spark.read.parquet(f"{base}/senders"), []).select(F.inline("senders"), "total").select("user_id", "messages", "total")
+
+
 def live_timeseries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute session counts by status, kept up to date from the processed topic."""
     base = work_dir(spark, "live-minutes")
@@ -173,6 +183,6 @@ def dedupe_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [
     "analytics_rollup_stream", "archive_enriched_stream", "dedupe_session_stream", "enrich_session_stream", "fan_out_enriched_stream",
-    "ingest_analytics_stream", "latest_user_session_stream", "live_breakdown_stream", "live_timeseries_stream",
+    "heavy_senders_stream", "ingest_analytics_stream", "latest_user_session_stream", "live_breakdown_stream", "live_timeseries_stream",
     "maintain_analytics_table", "run_session_stages", "stream_batch_audit",
 ]

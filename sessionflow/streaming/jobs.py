@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,8 @@ from sessionflow.operators.messages import (
 )
 from sessionflow.operators.rollups import ROLLUP_SCHEMA, daily_rollup, timed_messages
 from sessionflow.sources.dated_table import DatedTable
-from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, spread, stream_id
+from sessionflow.sources.lookup_versions import LookupVersions
+from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, read_appended, spread, stream_id
 from sessionflow.sources.topics import TOPIC_SCHEMA, print_records, read_topic, write_topic
 
 # Schema of the processed topic's JSON messages, as the enrichment writes them.
@@ -51,6 +52,7 @@ ARCHIVE_TABLE_SCHEMA = "msg_offset BIGINT, " + (
 )
 QUARANTINE_SCHEMA = "msg_offset BIGINT, msg_partition INT, msg_time TIMESTAMP, value STRING, reason STRING"
 AUDIT_SCHEMA = "batch_id BIGINT, rows_in BIGINT, rows_out BIGINT, rows_bad BIGINT"
+ATTEMPT_SCHEMA = "batch_id BIGINT, attempt INT, outcome STRING, error STRING, rows_in BIGINT, rows_out BIGINT"
 
 # Name of the observed input metrics of the enrichment stream.
 INPUT_METRICS = "enrich_input"
@@ -70,14 +72,23 @@ def decode_enriched(topic: DataFrame) -> DataFrame:
     return parsed.select("msg_offset", "_e.*")
 
 
+def _with_version(extras: Column, version: Column) -> Column:
+    """``extras`` with the lookup's version in place of any incoming field of that name."""
+    others = F.map_filter(extras, lambda name, _: name != "lookup_version")
+    return F.map_concat(others, F.create_map(
+        F.lit("lookup_version"), F.coalesce(version.cast("variant"), F.parse_json(F.lit("null")))))
+
+
 class EnrichBatch:
     """``foreachBatch`` body of the enrichment stage.
 
     Per micro-batch: write enriched JSON messages with their extra fields to the
     processed topic, quarantine invalid messages with their reason, and optionally
     append enriched rows to an archive table, append an audit row and print a console
-    tap. Every write is replay-safe. With ``on_error="fail"`` a batch holding an invalid
-    message fails the query instead.
+    tap. Every write is replay-safe. The processed topic comes last, so that it gets nothing
+    of a batch that fails. With ``on_error="fail"`` a batch holding an invalid message fails
+    the query instead. ``geo`` is a prepared lookup, or one that changes (``LookupVersions``):
+    then messages carry their ``lookup_version`` as an extra field.
 
     With ``cache_batch`` (the default) the validated batch is persisted once and every
     sink reads it, so the source is read and parsed once per batch. Without it each sink
@@ -85,10 +96,10 @@ class EnrichBatch:
     for cheap-to-read file topics whose parsed rows are bulky to cache.
     """
 
-    def __init__(self, geo: DataFrame, topic_path: str | None, quarantine_path: str,
+    def __init__(self, geo: DataFrame | LookupVersions, topic_path: str | None, quarantine_path: str,
                  topic_fmt: str = "parquet", archive_path: str | None = None, audit_path: str | None = None,
                  tap: bool = False, on_error: str = "quarantine", accept: Sequence[str] = HOME_MARKET,
-                 cache_batch: bool = True):
+                 cache_batch: bool = True, count_rows: bool = False):
         if on_error not in ("quarantine", "fail"):
             raise ValueError("on_error must be 'quarantine' or 'fail'")
         self.geo = geo
@@ -101,8 +112,10 @@ class EnrichBatch:
         self.on_error = on_error
         self.accept = tuple(accept)
         self.cache_batch = cache_batch
+        self.count_rows = count_rows
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> int | None:
+        """Write one batch; returns its number of enriched rows with ``count_rows``."""
         checked = validate_sessions(extra_fields(spread(batch.select(*TOPIC_SCHEMA.fieldNames()))))
         # Only quarantined messages need their text again.
         staged = checked.withColumn("value", F.when(~F.col("valid"), F.col("value")))
@@ -115,12 +128,12 @@ class EnrichBatch:
                 if first:
                     raise ValueError(f"invalid session message at offset {first[0]['msg_offset']}: "
                                      f"{first[0]['reason']}")
-            good = staged.where(F.col("valid")).drop("reason", "valid", "corrupt")
-            enriched = enrich_sessions(good, None, self.accept, prepared=self.geo,
+            good, geo = staged.where(F.col("valid")).drop("reason", "valid", "corrupt"), self.geo
+            if isinstance(geo, LookupVersions):
+                good, geo = geo.match(good)
+                good = good.withColumn("_extras", _with_version(F.col("_extras"), F.col("lookup_version")))
+            enriched = enrich_sessions(good, None, self.accept, prepared=geo,
                                        keep=("msg_offset", "msg_partition", "msg_time"))
-            if self.topic_path is not None:
-                write_topic(encode_sessions(enriched), self.topic_path, fmt=self.topic_fmt,
-                            batch_id=batch_id, writer_id=stream_id(batch.sparkSession))
             self.quarantine(bad, batch_id)
             if self.archive is not None:
                 self.archive(enriched.select("msg_offset", *SESSION_COLUMNS), batch_id)
@@ -131,21 +144,68 @@ class EnrichBatch:
                     F.count_if(~F.col("valid")).cast("bigint").alias("rows_bad"),
                 )
                 self.audit(counts.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "*"), batch_id)
+            if self.topic_path is not None:
+                write_topic(encode_sessions(enriched), self.topic_path, fmt=self.topic_fmt,
+                            batch_id=batch_id, writer_id=stream_id(batch.sparkSession))
             if self.tap:
                 print_records(enriched.select("msg_offset", *SESSION_COLUMNS))
+            return staged.where(F.col("valid")).count() if self.count_rows else None
         finally:
             if self.cache_batch:
                 staged.unpersist()
 
 
-def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str, checkpoint: str,
+class RetriedBatch:
+    """``foreachBatch`` body that rides out failed writes of another one, ``body``, which must
+    be safe to repeat, and records each attempt with its error in a table at ``path``.
+
+    After ``failures`` failed attempts at a batch, the next failure stops the stream with its
+    error. A restarted stream tries the batch anew and counts its attempts on. ``rows_out``
+    of a committed attempt is what ``body`` returns, the number of rows it wrote.
+    """
+
+    def __init__(self, body: Callable[[DataFrame, int], int | None], path: str, failures: int = 2):
+        self.body, self.path, self.failures = body, path, failures
+        self.append = ReplaySafeAppend(path, schema=ATTEMPT_SCHEMA, partition_by=("attempt",))
+        self.restarted = True
+
+    def _failed_before(self, spark: SparkSession, batch_id: int) -> int:
+        """Failed attempts at a batch by earlier runs, which only the first batch of a run can have."""
+        if not self.restarted:
+            return 0
+        self.restarted = False
+        stored = read_appended(spark, self.path, ["writer_id", "batch_id", "outcome"], "writer_id STRING, batch_id BIGINT, outcome STRING")
+        own = (F.col("writer_id") == stream_id(spark)) & (F.col("batch_id") == batch_id)
+        return stored.where(own & (F.col("outcome") == "failed")).count()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, rows_in = batch.sparkSession, batch.count()
+        before = self._failed_before(spark, batch_id)
+        for failed in range(self.failures + 1):
+            problem, rows_out = None, 0
+            try:
+                rows_out = self.body(batch, batch_id)
+            except Exception as error:
+                problem = error
+            outcome = "committed" if problem is None else "failed"
+            attempt = (batch_id, before + failed + 1, outcome, None if problem is None else str(problem), rows_in, rows_out)
+            self.append(spark.createDataFrame([attempt], ATTEMPT_SCHEMA).coalesce(1), batch_id)
+            if problem is None:
+                return
+        raise problem
+
+
+def start_enrich(spark: SparkSession, source: str, geo: DataFrame | LookupVersions, out_dir: str, checkpoint: str,
                  source_fmt: str = "parquet", topic_fmt: str = "parquet", available_now: bool = True,
                  trigger_interval: str = "1 second", archive: bool = False, audit: bool = False,
                  tap: bool = False, on_error: str = "quarantine",
-                 source_options: dict[str, str] | None = None, cache_batch: bool = True) -> StreamingQuery:
+                 source_options: dict[str, str] | None = None, cache_batch: bool = True,
+                 failures: int | None = None) -> StreamingQuery:
     """Start the enrichment stage: raw topic ``source`` to the processed topic
     ``out_dir/topic``, quarantine ``out_dir/quarantine`` (plus ``out_dir/archive`` and
-    ``out_dir/audit`` when asked). ``geo`` should be a prepared lookup (``prepare_geo``)."""
+    ``out_dir/audit`` when asked). ``geo`` should be a prepared lookup (``prepare_geo``) or
+    ``LookupVersions``. With ``failures``, so many failed writes of a batch are ridden out and
+    every attempt is recorded in ``out_dir/attempts`` (``RetriedBatch``)."""
     stream = read_topic(spark, source, stream=True, fmt=source_fmt, options=source_options)
     # Per-batch input counts in the query's progress (``observedMetrics``) for monitoring.
     stream = stream.observe(INPUT_METRICS, F.count(F.lit(1)).alias("rows_in"),
@@ -155,8 +215,10 @@ def start_enrich(spark: SparkSession, source: str, geo: DataFrame, out_dir: str,
         archive_path=f"{out_dir}/archive" if archive else None,
         audit_path=f"{out_dir}/audit" if audit else None,
         tap=tap, on_error=on_error,
-        cache_batch=cache_batch,
+        cache_batch=cache_batch, count_rows=failures is not None,
     )
+    if failures is not None:
+        body = RetriedBatch(body, f"{out_dir}/attempts", failures)
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()
@@ -349,7 +411,7 @@ def first_arrivals(raw: DataFrame, geo: DataFrame, accept: Sequence[str] = HOME_
 
 
 __all__ = [
-    "ArchiveBatch", "ChangelogSink", "EnrichBatch", "IngestBatch", "SchemaMismatch", "await_stream",
+    "ArchiveBatch", "ChangelogSink", "EnrichBatch", "IngestBatch", "RetriedBatch", "SchemaMismatch", "await_stream",
     "country_status_counts", "decode_enriched", "first_arrivals", "greatest_per_key", "latest_per_key", "latest_sessions", "minute_status_counts",
     "start_aggregate", "start_archive", "start_enrich", "start_ingest", "start_rollup",
 ]
