@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.json_fields import is_object, json_text_only, parse_object_map
 from sessionflow.functions.times import utc_hour_start, utc_text_to_instant
+from sessionflow.operators.archive_care import differing_sessions
 from sessionflow.operators.enrich import lookup_country, status_of
 from sessionflow.operators.messages import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, archive_rows, enriched_fields, parse_messages
 from sessionflow.sources.geo import read_geo
@@ -166,3 +167,8 @@ def processing_freshness(spark: SparkSession, data_dir: str, accuracy: int = 10_
         F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max(lag).alias("max_delay"))
     return agg.select("hour_start", "messages", F.col("_q")[0].alias("p50_delay"),
                       F.col("_q")[1].alias("p90_delay"), "max_delay")
+
+
+def archive_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the processed topic that the archive lacks or holds with other values."""
+    return differing_sessions(processed(spark, data_dir), read_table(spark, data_dir, "session_archive"))
