@@ -66,10 +66,15 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, counts_path: str, ke
     return rows.join(counted(), "digest").select("row.*", "n_bytes", "n_tokens")
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Bytes and byte-level BPE tokens of every document, and whether it exceeds the context length."""
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, counts_path: str | None = None
+) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and whether it exceeds the context length.
+
+    Name a lasting ``counts_path`` to encode only texts that no earlier run has counted there.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = count_tokens(
-        read_table(spark, data_dir, "documents"), tokenizer_file, work_dir(spark, "token-counts"), keep=["doc_id"]
+        read_table(spark, data_dir, "documents"), tokenizer_file, counts_path or work_dir(spark, "token-counts"), keep=["doc_id"]
     )
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

@@ -4,12 +4,14 @@ The expected spans, words and groups are found text by text with simple patterns
 """
 
 import hashlib
+import os
 import re
 import string
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from sessionflow.llm.decontamination import document_contamination
 from sessionflow.llm.exact_dedup import document_copies
@@ -18,6 +20,7 @@ from sessionflow.llm.licenses import document_licenses
 from sessionflow.llm.near_duplicates import document_near_duplicates
 from sessionflow.llm.personal_data import document_personal_data
 from sessionflow.llm.secrets import document_secrets
+from sessionflow.llm.token_counts import document_token_counts, read_counts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -190,3 +193,14 @@ def test_near_duplicates(spark, folder, rows):
         for run in sets[i]:
             holders[run].append(i)
     compare(document_near_duplicates(spark, folder), [(i, len(s), find(i)) for i, s in sets.items()], ["n_shingles", "component_id"])
+
+
+def test_token_counts(spark, folder, rows, scratch):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = []
+    for r in rows:
+        n = len(library.encode(r.text or "", add_special_tokens=False).ids)
+        expected.append((r.doc_id, len((r.text or "").encode()), n, n > 1024))
+    for _ in range(2):  # the second run finds every count in the table
+        compare(document_token_counts(spark, folder, counts_path=f"{scratch}/counts"), expected, ["n_bytes", "n_tokens", "over_limit"])
+    assert read_counts(spark, f"{scratch}/counts").count() == len({r.text or "" for r in rows})
