@@ -17,6 +17,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 # The six fields a session event is made of.
 CORE_FIELDS = ("session_id", "user_id", "device_type", "latitude", "longitude", "timestamp")
@@ -137,6 +138,25 @@ def json_text_only(v: Column) -> Column:
     return F.when(is_json_text(v), F.try_variant_get(v, "$", "string"))
 
 
+def json_typed(v: Column, wanted: DataType) -> Column:
+    """A variant as text, whole number, list or object of such, as ``wanted`` says.
+
+    A value of another JSON type is null, in its own place only.
+    """
+    kind = json_type(v)
+    if isinstance(wanted, StringType):
+        return json_text_only(v)
+    if isinstance(wanted, LongType):
+        return F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
+    if isinstance(wanted, ArrayType):
+        items = F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda x: json_typed(x, wanted.elementType))
+        return F.when(kind.startswith("ARRAY"), items)
+    if isinstance(wanted, StructType):
+        fields = [json_typed(F.try_variant_get(v, f"$['{f.name}']", "variant"), f.dataType).alias(f.name) for f in wanted]
+        return F.when(kind.startswith("OBJECT"), F.struct(*fields))
+    raise TypeError(f"JSON fields can't be read as {wanted.simpleString()}")
+
+
 def json_kind(v: Column) -> Column:
     """JSON type name of a variant as JSON itself names it: object, array, string,
     number, boolean or null."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sessionflow.functions.json_fields import (
     CORE_FIELDS,
@@ -20,6 +21,7 @@ from sessionflow.functions.json_fields import (
     json_kind_code,
     json_text,
     json_text_only,
+    json_typed,
     parse_object,
     parse_object_map,
     NUMBER,
@@ -323,14 +325,16 @@ ARCHIVE_SCHEMA = (
 ARCHIVE_COLUMNS = SESSION_COLUMNS
 
 
-def archive_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def archive_rows(messages: DataFrame, added: StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Processed-topic messages to archive rows, and the unparseable messages.
 
     Rows: every message that is one JSON object; text fields as text (a number as its
     decimal text), coordinates as DOUBLE (else null), ``timestamp`` forced to text.
-    Extra fields are dropped. Quarantine: topic columns plus ``reason``.
+    Extra fields are dropped, except for those of ``added``, read by ``json_typed``.
+    Quarantine: topic columns plus ``reason``.
     """
-    parsed = parse_messages(messages, SESSION_COLUMNS)
+    added = added or StructType()
+    parsed = parse_messages(messages, [*SESSION_COLUMNS, *added.names])
     ok = is_object(F.col(_PARSED))
     rows = parsed.where(ok).select(
         *[c for c in messages.columns if c != "value"],
@@ -338,6 +342,7 @@ def archive_rows(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[_number(c).alias(c) for c in ("latitude", "longitude")],
         json_text(_field("timestamp")).alias("timestamp"),
         *[json_text(_field(c)).alias(c) for c in ENRICHED_FIELDS],
+        *[json_typed(_field(f.name), f.dataType).alias(f.name) for f in added],
     )
     bad = parsed.where(~ok).select(*messages.columns, F.lit("not_object").alias("reason"))
     return rows, bad

@@ -21,7 +21,7 @@ from sessionflow.operators.senders import heavy_senders
 from sessionflow.plans.archive_reports import backfill_days, read_analytics
 from sessionflow.sources.dated_table import DatedTable
 from sessionflow.sources.geo import read_geo
-from sessionflow.sources.tables import read_appended, read_table, table_path, work_dir
+from sessionflow.sources.tables import ReplaySafeAppend, ensure_table, read_appended, read_table, table_path, work_dir
 from sessionflow.sources.topics import read_topic
 from sessionflow.streaming import jobs as J
 
@@ -55,6 +55,22 @@ def archive_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select("msg_offset", *ARCHIVE_COLUMNS)
 
 
+# Fields that producers have come to send besides a session's own.
+ADDED_FIELDS = "referrer STRING, user_agent STRING, place_label STRING, app STRUCT<version: STRING, build: BIGINT, tags: ARRAY<BIGINT>>"
+
+
+def archive_evolve_schema(spark: SparkSession, data_dir: str, added: str = ADDED_FIELDS) -> DataFrame:
+    """An archive table that holds the session archive, gets columns for ``added`` message
+    fields, and goes on being fed from the processed topic; returns the table."""
+    base = work_dir(spark, "evolve")
+    path, table = f"{base}/archive", f"sessionflow_archive.evolved_{base.rsplit('-', 1)[-1]}"
+    ensure_table(spark, table, J.ARCHIVE_TABLE_SCHEMA + ", writer_id STRING, batch_id BIGINT", path, ("writer_id", "batch_id"))
+    held = read_table(spark, data_dir, "session_archive").select(F.lit(None).cast("long").alias("msg_offset"), *ARCHIVE_COLUMNS)
+    ReplaySafeAppend(path, "load", J.ARCHIVE_TABLE_SCHEMA, table=table)(held, 0)
+    J.await_stream(J.start_archive(spark, _processed(data_dir), path, f"{base}/quarantine", f"{base}/_checkpoint", table=table, added=added))
+    return spark.table(table).drop("msg_offset", "writer_id", "batch_id")
+
+
 def ingest_analytics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the processed topic into a date-partitioned analytics table; returns it."""
     base = work_dir(spark, "ingest")
@@ -182,7 +198,7 @@ def dedupe_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "analytics_rollup_stream", "archive_enriched_stream", "dedupe_session_stream", "enrich_session_stream", "fan_out_enriched_stream",
+    "analytics_rollup_stream", "archive_enriched_stream", "archive_evolve_schema", "dedupe_session_stream", "enrich_session_stream", "fan_out_enriched_stream",
     "heavy_senders_stream", "ingest_analytics_stream", "latest_user_session_stream", "live_breakdown_stream", "live_timeseries_stream",
     "maintain_analytics_table", "run_session_stages", "stream_batch_audit",
 ]

@@ -120,6 +120,18 @@ def ensure_table(spark: SparkSession, name: str, schema: str | StructType, locat
         raise SchemaMismatch(f"table {name} exists with another schema: " + "; ".join(problems))
 
 
+def add_table_columns(spark: SparkSession, name: str, added: StructType) -> None:
+    """Give the catalog table ``name`` the columns of ``added`` that it lacks; they are null in
+    the rows it holds. A column it has with another type is an error."""
+    existing = spark.table(name).schema
+    problems = _schema_fits(existing, StructType([f for f in added if f.name in existing.names]))
+    if problems:
+        raise SchemaMismatch(f"table {name} can't take the new columns: " + "; ".join(problems))
+    new = StructType([f for f in added if f.name not in existing.names])
+    if new.names:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({new.toDDL()})")
+
+
 def stream_id(spark: SparkSession) -> str:
     """The id of the stream whose micro-batch is being written, as its checkpoint holds it.
 

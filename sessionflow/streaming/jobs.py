@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from sessionflow.functions.json_fields import is_object, json_text_only
 from sessionflow.functions.times import utc_minute_start, utc_text_to_instant
@@ -36,7 +37,7 @@ from sessionflow.operators.messages import (
 from sessionflow.operators.rollups import ROLLUP_SCHEMA, daily_rollup, timed_messages
 from sessionflow.sources.dated_table import DatedTable
 from sessionflow.sources.lookup_versions import LookupVersions
-from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, ensure_table, read_appended, spread, stream_id
+from sessionflow.sources.tables import ReplaySafeAppend, SchemaMismatch, add_table_columns, ensure_table, read_appended, spread, stream_id
 from sessionflow.sources.topics import TOPIC_SCHEMA, print_records, read_topic, write_topic
 
 # Schema of the processed topic's JSON messages, as the enrichment writes them.
@@ -228,26 +229,35 @@ class ArchiveBatch:
     """``foreachBatch`` body of the archive stage: processed messages to archive rows
     appended once per batch; unparseable messages to quarantine."""
 
-    def __init__(self, archive_path: str, quarantine_path: str, table: str | None = None):
-        self.archive = ReplaySafeAppend(archive_path, schema=ARCHIVE_TABLE_SCHEMA, table=table)
+    def __init__(self, archive_path: str, quarantine_path: str, table: str | None = None, added: StructType | None = None):
+        self.added = added or StructType()
+        schema = StructType([*StructType.fromDDL(ARCHIVE_TABLE_SCHEMA), *self.added])
+        self.archive = ReplaySafeAppend(archive_path, schema=schema, table=table)
         self.quarantine = ReplaySafeAppend(quarantine_path, schema=QUARANTINE_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows, bad = archive_rows(spread(batch.select(*TOPIC_SCHEMA.fieldNames())))
-        self.archive(rows.select("msg_offset", *ARCHIVE_COLUMNS), batch_id)
+        rows, bad = archive_rows(spread(batch.select(*TOPIC_SCHEMA.fieldNames())), self.added)
+        self.archive(rows.select("msg_offset", *ARCHIVE_COLUMNS, *self.added.names), batch_id)
         self.quarantine(bad, batch_id)
 
 
 def start_archive(spark: SparkSession, source: str, archive_path: str, quarantine_path: str, checkpoint: str,
                   table: str | None = None, source_fmt: str = "parquet", available_now: bool = True,
-                  trigger_interval: str = "10 seconds") -> StreamingQuery:
+                  trigger_interval: str = "10 seconds", added: str | None = None) -> StreamingQuery:
     """Start the archive stage. With ``table`` (``namespace.name``) the archive is also
-    registered in the catalog, namespace included, on first use and reused afterwards."""
+    registered in the catalog, namespace included, on first use and reused afterwards.
+
+    ``added`` declares further message fields to archive, such as ``referrer STRING``. The
+    table gets the columns it lacks; rows archived before have null there.
+    """
+    fields = StructType.fromDDL(added) if added else None
     if table is not None:
         ensure_table(spark, table, ARCHIVE_TABLE_SCHEMA + ", writer_id STRING, batch_id BIGINT", archive_path,
                      partition_by=("writer_id", "batch_id"))
+        if fields is not None:
+            add_table_columns(spark, table, fields)
     stream = read_topic(spark, source, stream=True, fmt=source_fmt)
-    body = ArchiveBatch(archive_path, quarantine_path, table)
+    body = ArchiveBatch(archive_path, quarantine_path, table, fields)
     w = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger_interval)
     return w.start()

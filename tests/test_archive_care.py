@@ -9,11 +9,14 @@ import re
 import pytest
 
 from helpers import assert_same_rows
-from oracle import number, parse, text
+from oracle import archive_row, number, parse, text
 from sessionflow.operators.archive_care import differing_sessions, forget_inactive
 from sessionflow.operators.messages import ARCHIVE_SCHEMA
 from sessionflow.plans.processed_topic import archive_topic_reconciliation
+from sessionflow.plans.streams import archive_evolve_schema
 from sessionflow.plans.user_reports import forget_inactive_users
+from sessionflow.sources.tables import SchemaMismatch
+from sessionflow.streaming import jobs as J
 
 VALUES = ("user_id", "device_type", "latitude", "longitude", "timestamp", "country", "country_code", "status")
 SESSION = {"user_id": "u", "device_type": None, "latitude": 1.0, "longitude": float("nan"), "timestamp": "t", "country": "c", "country_code": "cc", "status": "s"}
@@ -93,3 +96,47 @@ def test_erasures_are_recorded_and_leave_no_copy(spark, scratch):
     spark.createDataFrame([], "user_id string, timestamp string").write.parquet(f"{scratch}/empty")
     forget_inactive(spark, f"{scratch}/empty")
     assert spark.read.parquet(f"{scratch}/empty").count() == 0
+
+
+def _text(x):
+    return x if isinstance(x, str) else None
+
+
+def _whole(x):
+    return x if isinstance(x, int) and not isinstance(x, bool) else None
+
+
+def _new_fields(o):
+    app, tags = o.get("app"), None
+    if isinstance(app, dict):
+        tags = app.get("tags")
+        app = (_text(app.get("version")), _whole(app.get("build")), tuple(map(_whole, tags)) if isinstance(tags, list) else None)
+    else:
+        app = None
+    return (*[_text(o.get(c)) for c in ("referrer", "user_agent", "place_label")], app)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_archive_takes_in_new_fields(spark, data_root, which):
+    read = lambda name: spark.read.parquet(f"{data_root}/{which}/{name}.parquet").collect()
+    sent = [(*archive_row(r)[1:], *_new_fields(parse(r.value))) for r in read("enriched_messages") if archive_row(r)]
+    assert any(r[-1] for r in sent) or any(r[-4] for r in sent)
+    assert_same_rows(archive_evolve_schema(spark, f"{data_root}/{which}").collect(), [*[(*r, *[None] * 4) for r in read("session_archive")], *sent])
+
+
+def test_new_fields_of_other_types_are_null_in_their_place(spark, scratch):
+    apps = [{"version": 1, "build": 2.0, "tags": [1, "2", None, 3]}, {}, [], "app", {"version": "é", "build": 7, "tags": []}]
+    values = [(i, 0, datetime.datetime(2026, 3, 1), json.dumps({"app": app, "referrer": app})) for i, app in enumerate(apps)]
+    spark.createDataFrame(values, "msg_offset long, msg_partition int, msg_time timestamp, value string").write.parquet(f"{scratch}/in")
+    table = "sessionflow_test_ns.evolving"
+
+    def run(added):
+        J.await_stream(J.start_archive(spark, f"{scratch}/in", f"{scratch}/archive", f"{scratch}/bad", f"{scratch}/ck", table=table, added=added))
+
+    for _ in range(2):
+        run("referrer STRING, app STRUCT<version: STRING, build: BIGINT, tags: ARRAY<BIGINT>>")
+        rows = spark.table(table).orderBy("msg_offset").collect()
+        assert [r.app and tuple(r.app) for r in rows] == [(None, None, [1, None, None, 3]), (None, None, None), None, None, ("é", 7, [])]
+        assert [r.referrer for r in rows] == [None, None, None, "app", None]
+    with pytest.raises(SchemaMismatch):
+        run("referrer BIGINT")
