@@ -6,6 +6,7 @@ and n-grams are 64-bit hashes; equal words have equal hashes everywhere.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+#: Bytes whose words are hashed together, and the number whose powers tell a word's letters apart by place.
+HASHED_BYTES = 1 << 16
+BASE = 0xD6E8FEB86659FD93
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,26 +86,41 @@ ALPHANUMERIC = letter_codes([*range(48, 58), *range(65, 91), *range(97, 123), *r
 SPACED = letter_codes([b for b in range(256) if b != 32 and not 9 <= b <= 13])
 
 
+@functools.lru_cache(1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ``BASE`` and of its inverse, modulo 2 ** 64."""
+    powers = np.full((2, size), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+    powers[:, 0] = 1
+    return tuple(np.cumprod(powers, axis=1))
+
+
 def hash_words(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, text after text, and the bounds of each text's words."""
+    """The hash of every word, text after text, and the bounds of each text's words.
+
+    A word's hash is the sum of its letters' codes, each times a power of ``BASE``: the
+    difference of two running sums. These are taken over few texts at a time, as the
+    numbers then stay in the processor's cache.
+    """
     data, ends = text_bytes(texts)
-    code = codes[data]
-    inside = code != 0
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    begins = ends[:-1][ends[:-1] < ends[1:]]
-    first[begins] = inside[begins]
-    starts = np.flatnonzero(first)
-    bounds = np.searchsorted(starts, ends)
-    if not len(starts):
-        return np.empty(0, np.uint64), bounds
-    code = code[starts[0] :]
-    starts = starts - starts[0]
-    sizes = np.diff(np.append(starts, len(code)))
-    place = np.arange(len(code)) - np.repeat(starts, sizes)
-    powers = np.full(sizes.max(), 0xD6E8FEB86659FD93, np.uint64)
-    powers[0] = 1
-    return mix(np.add.reduceat(code * np.cumprod(powers)[place], starts)), bounds
+    hashes, bounds = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    start = found = 0
+    while start < len(texts):
+        end = max(int(np.searchsorted(ends, ends[start] + HASHED_BYTES, side="right")) - 1, start + 1)
+        code, part = codes[data[ends[start] : ends[end]]], ends[start : end + 1] - ends[start]
+        inside = code != 0
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= ~inside[:-1]
+        last[:-1] &= ~inside[1:]
+        # A word also begins and ends with its text.
+        begins, stops = part[:-1][part[:-1] < part[1:]], part[1:][part[:-1] < part[1:]] - 1
+        first[begins], last[stops] = inside[begins], inside[stops]
+        starts = np.flatnonzero(first)
+        up, down = _powers(HASHED_BYTES) if len(code) <= HASHED_BYTES else _powers.__wrapped__(len(code))
+        sums = np.append(np.uint64(0), np.cumsum(code * up[: len(code)]))
+        hashes.append(mix((sums[1:][last] - sums[starts]) * down[starts]))
+        bounds.append(np.searchsorted(starts, part[1:]) + found)
+        start, found = end, found + len(starts)
+    return np.concatenate(hashes), np.concatenate(bounds)
 
 
 def word_grams(words: np.ndarray, size: int) -> np.ndarray:

@@ -1,13 +1,16 @@
 """Exact and near duplicates against brute force over small made-up texts."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from sessionflow.llm.components import components
 from sessionflow.llm.exact_dedup import build_slots, find_slots, group_texts, index_texts, text_digests
 from sessionflow.llm.near_duplicates import _shared_places, near_duplicates
+from sessionflow.llm.texts import SPACED, hash_words
 
 
 def test_every_digest_has_its_own_slot():
@@ -84,3 +87,14 @@ def test_places_of_sets_seen_by_two_tasks_stay_apart(spark):
     shared = _shared_places(spark.createDataFrame(sets * 2, "set_key long, own_part int, places array<long>")).collect()
     assert sorted((r.set_key, r.n) for r in shared) == [(1, 1), (2, 1), (3, 1), (4, 1)]
     assert len({r.place for r in shared}) == 2
+
+
+def test_words_are_hashed_in_little_memory():
+    texts = ["some words and more " * 50] * 2000 + ["x" * 200_000, None, "some", "more"]
+    tracemalloc.start()
+    words, bounds = hash_words(pa.array(texts), SPACED)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    assert np.diff(bounds).tolist() == [200] * 2000 + [1, 0, 1, 1]
+    assert len(set(words.tolist())) == 5 and (words[:400_000:4] == words[-2]).all() and (words[3:400_000:4] == words[-1]).all()
