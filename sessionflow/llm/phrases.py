@@ -10,15 +10,15 @@ Tasks learn which phrases have reached the threshold from a table of fixed size.
 a number for each of ``CELLS`` hash values: the scan from which phrases with that hash may
 be extended. Where hashes meet, a phrase is counted that need not have been; none is lost.
 
-Up to here phrases are 64-bit hashes, as most of them turn out to be rare. A last scan spells
-out those that may be frequent and counts them by their words, which decides.
+Phrases are counted as 64-bit hashes, as most of them turn out to be rare. A last scan spells
+out the frequent ones, which each task does once, not wherever they occur.
 """
 
 from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,9 @@ NEVER = 255
 #: All bytes but the space and the line feed, which stand between words of prepared texts.
 WORDS = letter_codes([b for b in range(256) if b not in (10, 32)])
 COUNTS = "phrase long, since int, size int, n long"
-NAMES = "lang string, phrase string, n long"
+NAMES = "phrase long, lang string, name string"
+#: Cells of a task's table of phrases that it has spelled out.
+NAMED_BITS = 22
 
 
 def _plain_bytes() -> np.ndarray:
@@ -123,19 +125,27 @@ def count_slice(seeds: pa.Array, texts: pa.Array, ready: np.ndarray, scan: int,
         ], names=["phrase", "since", "size", "n"])
 
 
-def name_slice(langs: pa.Array, seeds: pa.Array, texts: pa.Array, frequent: np.ndarray, most_words: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of some prepared texts that may be frequent, spelled out, with their counts (``NAMES``)."""
-    data, bounds = text_bytes(texts)
-    ends = np.flatnonzero((data == 10) | (data == 32))
-    starts = np.append(0, ends[:-1] + 1)
-    for size, phrases, since in find_phrases(seeds, texts, frequent, most_words):
-        due = np.flatnonzero((since != NEVER) & (frequent[_cells(phrases)] != NEVER))
-        _, first, counts = np.unique(phrases[due], return_index=True, return_counts=True)
-        first = due[first]
-        yield pa.RecordBatch.from_arrays([
-            langs.take(pa.array(np.searchsorted(bounds, starts[first], side="right") - 1)),
-            _strings(data, starts[first], ends[first + size - 1]), pa.array(counts),
-        ], names=["lang", "phrase", "n"])
+def name_phrases(slices: Iterable[pa.RecordBatch], frequent: np.ndarray, most_words: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of prepared texts (``lang, seed, plain``) that may be frequent, spelled out (``NAMES``).
+
+    A table of fixed size holds the last phrase of each cell. Those that share a cell may come again.
+    """
+    named = np.zeros(1 << NAMED_BITS, np.uint64)
+    named[0] = ~named[0]  # The first cell's phrases begin with zeros; as yet it has none of them.
+    for langs, seeds, texts in (part.columns for part in slices):
+        data, bounds = text_bytes(texts)
+        ends = np.flatnonzero((data == 10) | (data == 32))
+        starts = np.append(0, ends[:-1] + 1)
+        for size, phrases, since in find_phrases(seeds, texts, frequent, most_words):
+            due = np.flatnonzero((since != NEVER) & (frequent[_cells(phrases)] != NEVER))
+            due = due[named[phrases[due] >> np.uint64(64 - NAMED_BITS)] != phrases[due]]
+            found, first = np.unique(phrases[due], return_index=True)
+            named[found >> np.uint64(64 - NAMED_BITS)] = found
+            first = due[first]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found.view(np.int64)), langs.take(pa.array(np.searchsorted(bounds, starts[first], side="right") - 1)),
+                _strings(data, starts[first], ends[first + size - 1]),
+            ], names=["phrase", "lang", "name"])
 
 
 def _marked(phrases: DataFrame) -> np.ndarray:
@@ -150,14 +160,12 @@ def _marked(phrases: DataFrame) -> np.ndarray:
 
 
 def _scan(texts: DataFrame, table: np.ndarray, read: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> tuple[DataFrame, Broadcast]:
-    """What ``read`` makes of slices of the texts and ``table``, which is shipped compressed."""
+    """What ``read`` makes of each task's slices of the texts and ``table``, which is shipped compressed."""
     shipped = texts.sparkSession.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.frombuffer(zlib.decompress(shipped.value), np.uint8)
-        for batch in batches:
-            for part in text_slices(batch):
-                yield from read(*part.columns, known)
+        yield from read((part for batch in batches for part in text_slices(batch)), known)
 
     return texts.mapInArrow(run, schema), shipped
 
@@ -177,7 +185,9 @@ def count_phrases(texts: DataFrame, folder: str, least_count: int = LEAST_COUNT,
     ready, scan, last = np.full(CELLS, NEVER, np.uint8), 0, 0
     while scan < last + shards:
         shard = texts.filter(F.col("shard") == scan % shards).select("seed", "plain")
-        count = lambda seeds, plain, known, scan=scan: count_slice(seeds, plain, known, scan, shards, most_words)
+        count = lambda slices, known, scan=scan: (
+            counts for part in slices for counts in count_slice(*part.columns, known, scan, shards, most_words)
+        )
         counts, shipped = _scan(shard, ready, count, COUNTS)
         if scan:
             unfinished = spark.read.parquet(f"{folder}/hashes/scan={scan - 1}").filter(F.col("since") + shards > scan)
@@ -194,8 +204,9 @@ def count_phrases(texts: DataFrame, folder: str, least_count: int = LEAST_COUNT,
     complete = spark.read.parquet(f"{folder}/hashes").filter((F.col("since") + shards - 1 == F.col("scan")) & (F.col("n") >= least_count))
     frequent = np.full(CELLS, NEVER, np.uint8)
     frequent[_marked(complete)] = 0
-    names, shipped = _scan(texts.select("lang", "seed", "plain"), frequent, functools.partial(name_slice, most_words=most_words), NAMES)
-    names.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count).write.parquet(f"{folder}/phrases")
+    names, shipped = _scan(texts.select("lang", "seed", "plain"), frequent, functools.partial(name_phrases, most_words=most_words), NAMES)
+    named = names.join(complete.select("phrase", "n"), "phrase").dropDuplicates(["phrase"])
+    named.select("lang", F.col("name").alias("phrase"), "n").write.parquet(f"{folder}/phrases")
     shipped.destroy()
     return spark.read.parquet(f"{folder}/phrases")
 

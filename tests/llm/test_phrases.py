@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from sessionflow.llm.phrases import collocations
+from sessionflow.llm.phrases import CELLS, collocations, name_phrases
 
 
 def _expected(rows, least, most_phrases):
@@ -43,3 +45,10 @@ def test_all_counts_and_ranks(spark, odd_texts, shards):
 
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_a_task_spells_out_each_phrase_once():
+    part = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "seed": [7, 7], "plain": ["red cat sat\n", "red cat\n"]})
+    named = pa.Table.from_batches(name_phrases([part] * 20, np.zeros(CELLS, np.uint8), 3))
+    assert sorted(named["name"].to_pylist()) == ["cat", "cat sat", "red", "red cat", "red cat sat", "sat"]
+    assert len(set(named["phrase"].to_pylist())) == 6 and set(named["lang"].to_pylist()) == {"en"}
