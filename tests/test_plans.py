@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 
+from sessionflow.operators.messages import extra_fields, validate_sessions
 from sessionflow.plans import archive_reports as ar
 from sessionflow.plans import raw_topic as rt
 
@@ -49,3 +50,9 @@ def test_breakdown_combines_before_the_exchange(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert plan.count("HashAggregate") == 2
+
+
+def test_messages_are_parsed_where_spark_shares_repeated_parts(spark, small_dir):
+    checked = validate_sessions(extra_fields(rt.messages(spark, small_dir)))
+    generators = [line for line in _plan(checked.where("valid")).splitlines() if "Generate " in line]
+    assert len(generators) == 2 and not any("from_json" in line or "schema_of_variant" in line for line in generators)
