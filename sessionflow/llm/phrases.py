@@ -10,8 +10,9 @@ Tasks learn which phrases have reached the threshold from a table of fixed size.
 a number for each of ``CELLS`` hash values: the scan from which phrases with that hash may
 be extended. Where hashes meet, a phrase is counted that need not have been; none is lost.
 
-Phrases are counted as 64-bit hashes, as most of them turn out to be rare. A last scan spells
-out the frequent ones, which each task does once, not wherever they occur.
+Phrases are counted as 64-bit hashes, as most of them turn out to be rare. The frequent ones are
+spelled out last: first those that a small part of the texts holds, then from more texts those
+still missing. So a phrase is spelled out a few times, however many tasks come across it.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ COUNTS = "phrase long, since int, size int, n long"
 NAMES = "phrase long, lang string, name string"
 #: Cells of a task's table of phrases that it has spelled out.
 NAMED_BITS = 22
+#: Of 64 texts, those read by the end of each turn of spelling out phrases.
+TURNS = (1, 8, 64)
+MISSING, NAMED = 0, 1
 
 
 def _plain_bytes() -> np.ndarray:
@@ -126,9 +130,9 @@ def count_slice(seeds: pa.Array, texts: pa.Array, ready: np.ndarray, scan: int,
 
 
 def name_phrases(slices: Iterable[pa.RecordBatch], frequent: np.ndarray, most_words: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of prepared texts (``lang, seed, plain``) that may be frequent, spelled out (``NAMES``).
+    """The phrases of prepared texts (``lang, seed, plain``) that may be frequent and ``MISSING``, spelled out (``NAMES``).
 
-    A table of fixed size holds the last phrase of each cell. Those that share a cell may come again.
+    ``frequent`` says of each cell whether its frequent phrases are ``MISSING`` or ``NAMED``, or that it has none (``NEVER``). A table of fixed size holds the last phrase of each cell. Those that share a cell may come again.
     """
     named = np.zeros(1 << NAMED_BITS, np.uint64)
     named[0] = ~named[0]  # The first cell's phrases begin with zeros; as yet it has none of them.
@@ -137,7 +141,7 @@ def name_phrases(slices: Iterable[pa.RecordBatch], frequent: np.ndarray, most_wo
         ends = np.flatnonzero((data == 10) | (data == 32))
         starts = np.append(0, ends[:-1] + 1)
         for size, phrases, since in find_phrases(seeds, texts, frequent, most_words):
-            due = np.flatnonzero((since != NEVER) & (frequent[_cells(phrases)] != NEVER))
+            due = np.flatnonzero((since != NEVER) & (frequent[_cells(phrases)] == MISSING))
             due = due[named[phrases[due] >> np.uint64(64 - NAMED_BITS)] != phrases[due]]
             found, first = np.unique(phrases[due], return_index=True)
             named[found >> np.uint64(64 - NAMED_BITS)] = found
@@ -171,9 +175,34 @@ def _scan(texts: DataFrame, table: np.ndarray, read: Callable[..., Iterator[pa.R
 
 
 def store_texts(texts: DataFrame, folder: str, shards: int) -> DataFrame:
-    """``texts`` as a table in ``folder``, dealt to shards."""
-    texts.withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(folder)
-    return texts.sparkSession.read.schema("lang string, seed long, plain string, words long, shard int").parquet(folder)
+    """``texts`` as a table in ``folder``, dealt to shards and, at random, to the ``turn`` in which they are read for names."""
+    row = F.monotonically_increasing_id()
+    place = F.pmod(F.xxhash64(row), F.lit(TURNS[-1]))
+    dealt = texts.withColumns({"shard": row % shards, "place": place})
+    turn = sum((F.col("place") >= end).cast("int") for end in TURNS[:-1])
+    dealt.withColumn("turn", turn).drop("place").write.partitionBy("shard").parquet(folder)
+    return texts.sparkSession.read.schema("lang string, seed long, plain string, words long, turn int, shard int").parquet(folder)
+
+
+def spell_out(texts: DataFrame, counts: DataFrame, folder: str, most_words: int) -> DataFrame:
+    """``lang, phrase, n`` of the frequent phrases whose hashes (``phrase``) and ``n`` are ``counts``, kept in ``folder``.
+
+    Each turn reads other texts (``store_texts``), and only for phrases that those before did not hold.
+    """
+    spark, missing = texts.sparkSession, counts
+    frequent = np.full(CELLS, NEVER, np.uint8)
+    for turn in range(len(TURNS)):
+        cells = _marked(missing)
+        if turn and not len(cells):
+            break
+        frequent[frequent == MISSING] = NAMED
+        frequent[cells] = MISSING
+        part = texts.filter(F.col("turn") == turn).select("lang", "seed", "plain")
+        names, shipped = _scan(part, frequent, functools.partial(name_phrases, most_words=most_words), NAMES)
+        names.dropDuplicates(["phrase"]).join(missing, "phrase").write.parquet(f"{folder}/turn={turn}")
+        shipped.destroy()
+        missing = counts.join(spark.read.parquet(folder), "phrase", "left_anti")
+    return spark.read.parquet(folder).select("lang", F.col("name").alias("phrase"), "n")
 
 
 def count_phrases(texts: DataFrame, folder: str, least_count: int = LEAST_COUNT, most_words: int = MOST_WORDS, shards: int = SHARDS) -> DataFrame:
@@ -202,13 +231,8 @@ def count_phrases(texts: DataFrame, folder: str, least_count: int = LEAST_COUNT,
         if len(new):
             ready[new], last = scan, scan
     complete = spark.read.parquet(f"{folder}/hashes").filter((F.col("since") + shards - 1 == F.col("scan")) & (F.col("n") >= least_count))
-    frequent = np.full(CELLS, NEVER, np.uint8)
-    frequent[_marked(complete)] = 0
-    names, shipped = _scan(texts.select("lang", "seed", "plain"), frequent, functools.partial(name_phrases, most_words=most_words), NAMES)
-    named = names.join(complete.select("phrase", "n"), "phrase").dropDuplicates(["phrase"])
-    named.select("lang", F.col("name").alias("phrase"), "n").write.parquet(f"{folder}/phrases")
-    shipped.destroy()
-    return spark.read.parquet(f"{folder}/phrases")
+    complete.select("phrase", "n").write.parquet(f"{folder}/frequent")
+    return spell_out(texts, spark.read.parquet(f"{folder}/frequent"), f"{folder}/phrases", most_words)
 
 
 def without_parts(phrases: DataFrame) -> DataFrame:

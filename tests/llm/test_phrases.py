@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sessionflow.llm import phrases
 from sessionflow.llm.phrases import CELLS, collocations, name_phrases
 
 
@@ -52,3 +53,34 @@ def test_a_task_spells_out_each_phrase_once():
     named = pa.Table.from_batches(name_phrases([part] * 20, np.zeros(CELLS, np.uint8), 3))
     assert sorted(named["name"].to_pylist()) == ["cat", "cat sat", "red", "red cat", "red cat sat", "sat"]
     assert len(set(named["phrase"].to_pylist())) == 6 and set(named["lang"].to_pylist()) == {"en"}
+
+
+def test_phrases_in_many_tasks_are_spelled_out_a_few_times(spark, monkeypatch):
+    spelled, scan = [], phrases._scan
+
+    def watched(texts, table, read, schema):
+        found, shipped = scan(texts, table, read, schema)
+        if schema == phrases.NAMES:
+            spelled.append(found.count())
+        return found, shipped
+
+    monkeypatch.setattr(phrases, "_scan", watched)
+    # Words made up for the test: each of 100 is in 60 texts, and all 40 tasks see most of them.
+    random.seed(5)
+    words = [f"w{i}" for i in range(100)] * 60
+    random.shuffle(words)
+    texts = [(". ".join(words[i : i + 3]), "en") for i in range(0, len(words), 3)]
+    rows = spark.createDataFrame(texts, "text string, lang string").repartition(40)
+    folder = phrases.work_dir(spark, "phrases-test")
+    stored = phrases.store_texts(phrases.prepare_texts(rows), f"{folder}/texts", 2)
+    with_small_tasks = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {key: spark.conf.get(key) for key in with_small_tasks}
+    for key, value in with_small_tasks.items():
+        spark.conf.set(key, value)
+    try:
+        counts = phrases.count_phrases(stored, f"{folder}/counts", 50, 2, 2).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(tuple(r) for r in counts) == sorted(("en", f"w{i}", 60) for i in range(100))
+    assert sum(spelled) < 1000
